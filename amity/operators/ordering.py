@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.session import checkpoint_folder
+
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows of ``order`` with ``position`` 1..k (int).
@@ -33,13 +35,18 @@ def with_position(df: DataFrame, order: list[Column], n_partitions: int | None =
     """Add ``position`` (bigint, 1..n) following ``order`` over all rows.
 
     ``order`` must be total. A range exchange splits the rows into sorted,
-    contiguous ranges; ``monotonically_increasing_id`` then counts rows in
-    each range in sorted order (its low 33 bits) and a small per-range count
-    table gives each range its offset.
+    contiguous ranges, checkpointed to the shared checkpoint folder;
+    ``monotonically_increasing_id`` then counts rows in each range in sorted
+    order (its low 33 bits) and a small per-range count table gives each
+    range its offset.
     """
     spark = df.sparkSession
+    checkpoint_folder(spark)
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The range bounds come from a sample whose rows depend on shuffle-read
+    # order, so the sorted ranges are checkpointed once: the per-range counts
+    # and the numbering then read the very same partitions.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
