@@ -36,5 +36,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder`` with its declared schema, spread
+    over the cluster when its files are fewer than the cores."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that is narrower than the cluster over all cores.
+
+    A large table arrives in many files and splits, and is returned as is.
+    A table held in a few unsplittable files would otherwise run all parsing
+    and partial aggregation in a few tasks; it is redistributed round-robin
+    (a cheap shuffle of the raw rows) before the heavy per-row work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
