@@ -62,7 +62,7 @@ def parse_mdy_date(c: Column | str) -> Column:
 
 def format_avg(c: Column | str) -> Column:
     """Four decimals, rounded half to even, without thousands separators."""
-    return F.format_number(_col(c), "0.0000")
+    return F.call_function("format_number", _col(c), F.lit("0.0000"))
 
 
 def join_ids(c: Column | str, sep: str) -> Column:
