@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import ages, common, graph, metrics, quality
+from amity.operators import ages, common, graph, iterative, metrics, quality
 from amity.plans.inputs import Tables
 from amity.session import new_scratch_path
 from amity.sources import adjacency, feed as feed_src, profiles as prof
@@ -282,3 +282,31 @@ def adjacency_feed_diff(spark: SparkSession, folder: str) -> DataFrame:
     return quality.edge_set_diff(
         adjacency.adjacency_edges(t.adjacency_lines()), feed_src.distinct_edges(t.feed())
     )
+
+
+# Iterative graph algorithms ----------------------------------------------------
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every linked user, labelled by its smallest user id."""
+    return iterative.connected_components(_feed_index(Tables(spark, folder)))
+
+
+def hop_distances(spark: SparkSession, folder: str, source: int = 3) -> DataFrame:
+    """Fewest friendship hops from ``source`` to every reachable user."""
+    return iterative.hop_distances(_feed_index(Tables(spark, folder)), source)
+
+
+def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every linked user (damping 0.85)."""
+    return iterative.pagerank(_feed_index(Tables(spark, folder)))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of every linked user."""
+    return iterative.core_numbers(_feed_index(Tables(spark, folder)))
+
+
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities found by ten rounds of label propagation."""
+    return iterative.label_propagation(_feed_index(Tables(spark, folder)))

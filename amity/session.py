@@ -52,3 +52,17 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, prefix: str) -> str:
     """A fresh, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_folder(spark).rstrip('/')}/amity-{prefix}-{uuid.uuid4().hex}"
+
+
+def materialize(df, prefix: str):
+    """Write ``df`` as a Parquet table under the checkpoint folder and read
+    it back.
+
+    Used between rounds of iterative jobs: like a checkpoint it cuts the
+    lineage and survives lost executors, and in addition the optimizer's
+    size estimate restarts from the real file size instead of compounding
+    over the rounds' joins.
+    """
+    path = new_scratch_path(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
