@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.common import EdgeIndex
+from amity.operators.graph import friend_pairs
+from amity.operators.metrics import link_edges
 from amity.operators.ordering import with_position
 from amity.operators.skew import lookup_join
 
@@ -94,3 +96,46 @@ def youngest_circles(report_rows: DataFrame, k: int = 15) -> DataFrame:
         (F.count(F.lit(1)).over(w_all) + 1 - rank_low).cast("int").alias("position"),
         "user_id", "address", "n_friends", "avg_age",
     )
+
+
+QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+
+
+def approx_avg_age_quantiles(report_rows: DataFrame, qs: list[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """``q, value``: approximate quantiles of ``avg_age`` over the report.
+
+    ``percentile_approx`` keeps a mergeable summary per task, returns values
+    that occur in the data, and with ``accuracy`` 10000 is off by at most
+    1/10000 of the rows in rank.
+    """
+    values = report_rows.agg(F.percentile_approx("avg_age", qs, accuracy).alias("v"))
+    return values.select(
+        F.posexplode("v").alias("i", "value")
+    ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "value")
+
+
+def impute_birth_years(index: EdgeIndex, profiles: DataFrame, holdout: Column | None = None) -> DataFrame:
+    """``user_id, predicted_birth_year`` for profiled users with a two-way
+    friend whose birth date is missing or held out.
+
+    The prediction is the median birth year of the user's labelled friends
+    (a mergeable approximate median, so a hub's friends are summarized in
+    every map task), or the median of all labelled users when no friend is
+    labelled. ``holdout`` marks users whose dates are neither labels nor
+    features (by default, ids divisible by 5).
+    """
+    held = holdout if holdout is not None else (F.col("user_id") % 5 == 0)
+    labelled = profiles.where(F.col("dob").isNotNull() & ~held).select(
+        "user_id", F.year("dob").alias("year")
+    )
+    # A single number, so it travels as a literal.
+    global_median = labelled.agg(F.percentile_approx("year", 0.5, 10_000)).first()[0]
+    links = link_edges(friend_pairs(index.edges))
+    with_year = lookup_join(links, "dst", labelled, "user_id", ["year"], list(index.hot), ["src"])
+    by_friends = with_year.groupBy(F.col("src").alias("user_id")).agg(
+        F.percentile_approx("year", 0.5, 10_000).alias("friend_median")
+    )
+    targets = profiles.where(F.col("dob").isNull() | held).select("user_id").join(by_friends, "user_id")
+    return targets.select(
+        "user_id", F.coalesce("friend_median", F.lit(global_median)).cast("int").alias("predicted_birth_year")
+    )

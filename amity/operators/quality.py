@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.graph import pair_flags
-from amity.sources.feed import usable
+from amity.sources.feed import usable, usable_rows
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -97,3 +97,28 @@ def friendless_profiles(edges: DataFrame, current: DataFrame) -> DataFrame:
     """Users with a current profile who are in no edge."""
     in_edges = edges.select(F.explode(F.array("src", "dst")).alias("user_id"))
     return current.join(in_edges, "user_id", "left_anti").select("user_id", "name", "city")
+
+
+def daily_new_friendships(feed: DataFrame) -> DataFrame:
+    """Per UTC day of ``recorded_at``: pairs whose first counted row falls on
+    that day, and the day's late rows.
+
+    A usable row counts when it was loaded before its day's start plus three
+    days; later rows are late. A pair is unordered; its first time is the
+    earliest ``recorded_at`` among its counted rows. Days with usable rows
+    but no new pair report zero.
+    """
+    day = F.to_date("recorded_at")
+    rows = usable_rows(feed).select(
+        F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"),
+        "recorded_at", day.alias("day"),
+        (F.col("loaded_at") < F.to_timestamp(day) + F.expr("INTERVAL 3 DAYS")).alias("counted"),
+    )
+    first = (
+        rows.where("counted").groupBy("lo", "hi").agg(F.min("recorded_at").alias("first"))
+        .groupBy(F.to_date("first").alias("day")).agg(F.count(F.lit(1)).alias("new_pairs"))
+    )
+    late = rows.groupBy("day").agg(F.count_if(~F.col("counted")).alias("late_rows"))
+    return late.join(first, "day", "left").select(
+        "day", F.coalesce("new_pairs", F.lit(0)).alias("new_pairs"), "late_rows"
+    )

@@ -310,3 +310,23 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities found by ten rounds of label propagation."""
     return iterative.label_propagation(_feed_index(Tables(spark, folder)))
+
+
+# Activity, estimates and predictions ------------------------------------------
+
+
+def daily_new_friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """New friendships and late rows per day of the feed."""
+    return quality.daily_new_friendships(Tables(spark, folder).feed())
+
+
+def approx_friend_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of the friend age report's averages."""
+    t = Tables(spark, folder)
+    return ages.approx_avg_age_quantiles(ages.friend_age_rows(_text_index(t), _current(t)))
+
+
+def birth_year_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted birth years of profiled users whose date is missing or held out."""
+    t = Tables(spark, folder)
+    return ages.impute_birth_years(_feed_index(t), _current(t))
