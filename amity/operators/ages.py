@@ -31,27 +31,37 @@ def with_age(profiles: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return profiles.withColumn("age_days", F.datediff(F.lit(as_of), F.col("dob")))
 
 
-def friend_ages(index: EdgeIndex, profiles: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def friend_ages(
+    index: EdgeIndex, profiles: DataFrame, as_of: dt.date = DEFAULT_AS_OF, unknown_age: str = "zero"
+) -> DataFrame:
     """``user_id, age_days``: one row per edge ``s -> d``, keyed by the listed
-    user ``d`` and carrying the lister's age (0 when unknown).
+    user ``d`` and carrying the lister's age.
 
-    Hub listers are looked up map-side (see ``lookup_join``)."""
+    A lister without a profile or a readable birth date counts with age 0
+    (``unknown_age="zero"``) or is left out (``unknown_age="skip"``). Hub
+    listers are looked up map-side (see ``lookup_join``)."""
+    if unknown_age not in ("zero", "skip"):
+        raise ValueError("unknown_age must be 'zero' or 'skip'")
     ages = with_age(profiles, as_of).select("user_id", "age_days")
     joined = lookup_join(
         index.edges, "src", ages, "user_id", ["age_days"],
         hot_ids=list(index.hot), spread_by=["dst"],
     )
+    if unknown_age == "skip":
+        joined = joined.where(F.col("age_days").isNotNull())
     return joined.select(
         F.col("dst").alias("user_id"), F.coalesce("age_days", F.lit(0)).alias("age_days")
     )
 
 
-def avg_friend_age(index: EdgeIndex, profiles: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def avg_friend_age(
+    index: EdgeIndex, profiles: DataFrame, as_of: dt.date = DEFAULT_AS_OF, unknown_age: str = "zero"
+) -> DataFrame:
     """``user_id, n_friends, age_sum, avg_age`` per listed user.
 
     ``count`` and ``sum`` are combinable, so a hub's listers are pre-summed
     in every map task before the shuffle."""
-    agg = friend_ages(index, profiles, as_of).groupBy("user_id").agg(
+    agg = friend_ages(index, profiles, as_of, unknown_age).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_friends"), F.sum("age_days").alias("age_sum")
     )
     years = F.expr("age_sum div 365")

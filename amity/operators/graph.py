@@ -81,6 +81,15 @@ def one_way_edges(feed: DataFrame) -> DataFrame:
     )
 
 
+def one_way(edges: DataFrame) -> DataFrame:
+    """``src, dst`` edges of any edge set whose reverse edge is missing."""
+    flags = pair_flags(edges).where(F.col("ab") != F.col("ba"))
+    return flags.select(
+        F.when(F.col("ab"), F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
+        F.when(F.col("ab"), F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
+    )
+
+
 def to_adjacency(feed: DataFrame) -> DataFrame:
     """One distinct, ascending friend list per listing user.
 

@@ -50,12 +50,17 @@ def _entries(line: Column) -> Column:
     return F.split(F.get(_fields(line), 1), ",", -1)
 
 
-def adjacency_edges(lines: DataFrame) -> DataFrame:
+def adjacency_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     """The clean set of directed edges ``src, dst`` of adjacency lines.
 
     ``lines`` needs a ``line`` column. Each edge appears once however many
     lines or files list it; self-loops are dropped; one-way edges are kept.
+    With ``strict`` the job fails on the first line with extra tab fields or
+    a bad user, and on any entry that is not an id; blank and friendless
+    lines are still skipped.
     """
+    if strict:
+        lines = lines.where(_strict_check(F.col("line")))
     users = lines.select(_user(F.col("line")).alias("src"), F.col("line")).where(
         F.col("src").isNotNull()
     )
@@ -66,6 +71,18 @@ def adjacency_edges(lines: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
+def _strict_check(line: Column) -> Column:
+    """True for lines acceptable in strict mode; raises on the others."""
+    parts = _fields(line)
+    friendless = (F.size(parts) == 1) | (F.length(F.btrim(F.get(parts, 1), F.lit(" \t\r\n"))) == 0)
+    user_ok = parse_id(F.get(parts, 0)).isNotNull()
+    entries_ok = F.forall(_entries(line), lambda e: parse_id(e).isNotNull())
+    ok = is_blank(line) | (user_ok & ((F.size(parts) == 1) | ((F.size(parts) == 2) & (friendless | entries_ok))))
+    return F.when(ok, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed adjacency line: "), line))
+    )
+
+
 def read_adjacency(lines: DataFrame) -> DataFrame:
     """One merged friend list per user: ``user_id, friends`` (ascending).
 

@@ -46,14 +46,22 @@ def _parts():
     return F.split(F.col("line"), ",", -1)
 
 
-def parse_profiles(lines: DataFrame) -> DataFrame:
+def parse_profiles(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Typed rows, one per valid line; repeated users are all kept.
 
     Headers and lines with nine or eleven fields are dropped. ``dob`` is null
     unless field 9 is month/day/four-digit year naming a real day.
-    Carries every column of ``lines`` except ``line``.
+    Carries every column of ``lines`` except ``line``. With ``strict`` the
+    job fails on any non-blank line that is not a valid profile.
     """
     parts = _parts()
+    if strict:
+        valid = is_blank("line") | ((F.size(parts) == 10) & parse_id(F.get(parts, 0)).isNotNull())
+        lines = lines.where(
+            F.when(valid, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed profile line: "), F.col("line")))
+            )
+        )
     keep = [c for c in lines.columns if c != "line"]
     typed = lines.select(
         *keep,

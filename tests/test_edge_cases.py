@@ -96,3 +96,28 @@ def test_hub_star_with_ring(spark):
     counts = common.common_friend_counts_for(graph.friend_pairs(index.edges), index)
     hist = {r.n_common: r["count"] for r in counts.groupBy("n_common").count().collect()}
     assert hist == {2: n, 1: n}
+
+
+def test_strict_parsing_raises_on_malformed_lines(spark):
+    import pytest
+    ok = adjacency_df(spark, ["", "6", "6\t", "1\t2,3", "2\t1"])
+    assert adjacency_edges(ok, strict=True).count() == 3
+    for bad in (["1\t2\t3"], ["a\t1"], ["1\t2,x"]):
+        with pytest.raises(Exception):
+            adjacency_edges(adjacency_df(spark, bad), strict=True).collect()
+    with pytest.raises(Exception):
+        parse_profiles(profile_df(spark, ["1,Bo,x,2 Elm St,Boise,ID,x,x,x"]), strict=True).collect()
+    assert parse_profiles(profile_df(spark, ["", GOLDEN_PROFILES[0]]), strict=True).count() == 1
+
+
+def test_unknown_age_skip(spark):
+    from fixtures import GOLDEN_ADJACENCY
+    index = common.index_edges(adjacency_edges(adjacency_df(spark, GOLDEN_ADJACENCY)))
+    profiles = current_profiles(profile_df(spark, GOLDEN_PROFILES))
+    row = ages.avg_friend_age(index, profiles, unknown_age="skip").where("user_id = 7").collect()[0]
+    assert (row.n_friends, row.avg_age) == (1, 28.0)
+
+
+def test_one_way_on_text_edges(spark):
+    edges = adjacency_edges(adjacency_df(spark, ["1\t2,3", "2\t1,3", "3\t1"]))
+    assert [(r.src, r.dst) for r in graph.one_way(edges).collect()] == [(2, 3)]
