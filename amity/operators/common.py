@@ -129,15 +129,10 @@ def orient_hot_pairs(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     )
 
 
-def shared_members(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
-    """``user_a, user_b, member``: one row per ``w`` that both users list.
-
-    ``pairs`` holds ``user_a < user_b`` (any pairs, friends or not, each
-    once). Pairs sharing nobody produce no row.
-    """
-    edges = index.edges
-    as_xw = edges.select(F.col("src").alias("x"), F.col("dst").alias("w"))
-
+def wedge_candidates(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+    """``x, y, w``: every friend ``w`` of each pair's expansion end ``x``,
+    to be checked against the other end ``y``."""
+    as_xw = index.edges.select(F.col("src").alias("x"), F.col("dst").alias("w"))
     # Expansion from a cold x: its edges are never those of a hot user, so
     # no key of this shuffled join repeats more than a cold degree.
     cand_cold = orient_pairs(pairs, index).join(as_xw.where(~index.is_hot("x")), "x")
@@ -146,14 +141,19 @@ def shared_members(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     cand_hot = as_xw.where(index.is_hot("x")).join(
         F.broadcast(orient_hot_pairs(pairs, index)), "x"
     )
-    candidates = cand_cold.unionByName(cand_hot)
+    return cand_cold.unionByName(cand_hot)
+
+
+def check_candidates(candidates: DataFrame, index: EdgeIndex) -> DataFrame:
+    """Keep the candidates whose ``y`` lists ``w``, as ``user_a, user_b, member``.
 
-    # Check y -> w with a semi-join on (y, w); each key holds one edge.
-    # A key repeats once per candidate x, at most min(deg y, deg w) times;
-    # when both are hub accounts adaptive execution splits that partition
-    # of the streamed side across tasks.
+    A semi-join on (y, w); each key holds one edge. A key repeats once per
+    candidate x, at most min(deg y, deg w) times; when both are hub accounts
+    adaptive execution splits that partition of the streamed side across
+    tasks.
+    """
     checked = candidates.join(
-        edges.select(F.col("src").alias("y"), F.col("dst").alias("w")), ["y", "w"], "left_semi"
+        index.edges.select(F.col("src").alias("y"), F.col("dst").alias("w")), ["y", "w"], "left_semi"
     )
     return checked.select(
         F.least("x", "y").alias("user_a"),
@@ -162,6 +162,15 @@ def shared_members(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     )
 
 
+def shared_members(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+    """``user_a, user_b, member``: one row per ``w`` that both users list.
+
+    ``pairs`` holds ``user_a < user_b`` (any pairs, friends or not, each
+    once). Pairs sharing nobody produce no row.
+    """
+    return check_candidates(wedge_candidates(pairs, index), index)
+
+
 def common_friend_lists(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     """``user_a, user_b, common``: ascending shared ids, ``[]`` when none.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import ages, common, graph, iterative, metrics, quality
+from amity.operators import ages, approx, common, graph, iterative, metrics, quality
 from amity.plans.inputs import Tables
 from amity.session import new_scratch_path
 from amity.sources import adjacency, feed as feed_src, profiles as prof
@@ -330,3 +330,18 @@ def birth_year_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted birth years of profiled users whose date is missing or held out."""
     t = Tables(spark, folder)
     return ages.impute_birth_years(_feed_index(t), _current(t))
+
+
+def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of triangles of the two-way graph."""
+    return approx.approx_triangle_count(_feed_index(Tables(spark, folder)))
+
+
+def approx_pair_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated friend-list overlap of every two-way pair."""
+    return approx.approx_pair_jaccard(_feed_index(Tables(spark, folder)))
+
+
+def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of users within two links of every linked user."""
+    return approx.approx_two_hop_reach(_feed_index(Tables(spark, folder)))

@@ -31,3 +31,51 @@ def test_birth_year_imputation_beats_the_median_on_holdout(spark):
     assert holdout and mae <= 0.8 * base
     # Every user with a missing date and a friend is predicted.
     assert all(u in pred for u, d in dob.items() if d is None and u in pred) and len(pred) > len(holdout)
+
+
+def _links(where):
+    import duckdb
+
+    rows = duckdb.sql(
+        f"SELECT DISTINCT src, dst FROM read_parquet('{where}/friend_edges.parquet') "
+        "WHERE dst IS NOT NULL AND src <> dst"
+    ).fetchall()
+    edges = set(rows)
+    adj = {}
+    for a, b in edges:
+        if (b, a) in edges:
+            adj.setdefault(a, set()).add(b)
+    return adj
+
+
+def test_triangle_estimate_within_five_percent(spark):
+    where = folder("sf0.01")
+    exact = queries.graph_summary(spark, where).collect()[0].n_triangles
+    est = queries.approx_triangle_count(spark, where).collect()[0].n_triangles_estimate
+    assert abs(est - exact) <= 0.05 * exact
+
+
+def test_jaccard_estimates_close(spark):
+    where = folder("sf0.01")
+    exact = {(r.user_a, r.user_b): r.jaccard or 0.0 for r in queries.pair_jaccard(spark, where).collect()}
+    est = {(r.user_a, r.user_b): r.jaccard_estimate for r in queries.approx_pair_jaccard(spark, where).collect()}
+    assert set(est) == set(exact)
+    errors = [abs(est[k] - exact[k]) for k in exact]
+    assert all(0.0 <= v <= 1.0 for v in est.values())
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    assert max(errors) <= 0.2
+
+
+def test_two_hop_reach_estimates_close(spark):
+    where = folder("sf0.01")
+    adj = _links(where)
+    exact = {}
+    for u, friends in adj.items():
+        reach = set(friends)
+        for v in friends:
+            reach |= adj[v]
+        reach.discard(u)
+        exact[u] = len(reach)
+    est = {r.user_id: r.n_reach_estimate for r in queries.approx_two_hop_reach(spark, where).collect()}
+    assert set(est) == set(exact)
+    assert max(abs(est[u] - exact[u]) / exact[u] for u in exact) <= 0.05
