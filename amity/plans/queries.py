@@ -307,6 +307,11 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return iterative.core_numbers(_feed_index(Tables(spark, folder)))
 
 
+def edge_trussness(spark: SparkSession, folder: str) -> DataFrame:
+    """Truss number of every link of the two-way graph."""
+    return iterative.edge_trussness(_feed_index(Tables(spark, folder)))
+
+
 def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities found by ten rounds of label propagation."""
     return iterative.label_propagation(_feed_index(Tables(spark, folder)))

@@ -92,3 +92,22 @@ def test_label_propagation_labels_every_user_with_a_member_id(graph_case):
     got = {r.user_id: r.community_id for r in iterative.label_propagation(index, rounds=5).collect()}
     assert set(got) == set(adj)
     assert set(got.values()) <= set(adj)
+
+
+def test_edge_trussness(graph_case):
+    index, adj = graph_case
+    links = {(a, b) for a in adj for b in adj[a] if a < b}
+
+    def support(e, alive):
+        a, b = e
+        return sum(1 for w in adj[a] & adj[b]
+                   if (min(a, w), max(a, w)) in alive and (min(b, w), max(b, w)) in alive)
+
+    alive, truss, k = set(links), {}, 2
+    while alive:
+        weakest = min(alive, key=lambda e: (support(e, alive), e))
+        k = max(k, support(weakest, alive) + 2)
+        truss[weakest] = k
+        alive.remove(weakest)
+    got = {(r.user_a, r.user_b): r.truss for r in iterative.edge_trussness(index).collect()}
+    assert got == truss
