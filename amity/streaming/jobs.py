@@ -203,3 +203,87 @@ def read_degrees(spark: SparkSession, deltas_path: str) -> DataFrame:
     return spark.read.parquet(deltas_path).groupBy("user_id").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("out_degree", "in_degree", "friend_count")]
     )
+
+
+def _pairs_of(edges: DataFrame) -> DataFrame:
+    """Two-way pairs ``user_a < user_b`` of a distinct edge set."""
+    e = edges.select("src", "dst")
+    return e.alias("f").join(
+        e.alias("r"), (F.col("f.src") == F.col("r.dst")) & (F.col("f.dst") == F.col("r.src"))
+    ).where(F.col("f.src") < F.col("f.dst")).select(
+        F.col("f.src").alias("user_a"), F.col("f.dst").alias("user_b")
+    )
+
+
+def track_common_counts(
+    spark: SparkSession, source: str, edges_path: str, deltas_path: str, checkpoint: str,
+    once: bool = True, files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep the shared-friend count of every two-way pair current as feed
+    files arrive.
+
+    Streaming state drops repeated edges, so a batch holds only new edges.
+    For a pair that was already two-way, each new shared friend ``w`` adds
+    one: a new edge ``s -> w`` credits every partner ``x`` of ``s`` that lists
+    ``w`` (once, when both ``s -> w`` and ``x -> w`` are new). A pair that
+    becomes two-way in the batch gets its whole count, expanded from the
+    user with the shorter list. Counts are the sums of the stored deltas.
+    """
+    reader = spark.readStream.schema(FRIEND_EDGES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    new_edges = usable_rows(reader.parquet(source)).select("src", "dst").dropDuplicates(["src", "dst"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        b = batch.select("src", "dst")
+        try:
+            old = spark.read.parquet(edges_path).where(F.col("batch_id") < batch_id).select("src", "dst")
+        except AnalysisException:
+            # No batch has been stored yet.
+            old = spark.createDataFrame([], "src bigint, dst bigint")
+        now = old.unionByName(b)
+        old_pairs = _pairs_of(old)
+        partners = old_pairs.select(F.col("user_a").alias("s"), F.col("user_b").alias("x")).unionByName(
+            old_pairs.select(F.col("user_b").alias("s"), F.col("user_a").alias("x"))
+        )
+        # New shared friends of pairs that were already two-way.
+        cand = b.select(F.col("src").alias("s"), F.col("dst").alias("w")).join(partners, "s")
+        listed = cand.join(now.select(F.col("src").alias("x"), F.col("dst").alias("w")), ["x", "w"], "left_semi")
+        both_new = listed.join(
+            b.select(F.col("src").alias("x"), F.col("dst").alias("w"), F.lit(True).alias("x_new")), ["x", "w"], "left"
+        )
+        credited = both_new.where(F.col("x_new").isNull() | (F.col("s") < F.col("x"))).select(
+            F.least("s", "x").alias("user_a"), F.greatest("s", "x").alias("user_b"), F.lit(1).cast("long").alias("n")
+        )
+        # Pairs that became two-way in this batch: their whole count.
+        fresh = _pairs_of(now).join(old_pairs, ["user_a", "user_b"], "left_anti")
+        ends = fresh.select(F.explode(F.array("user_a", "user_b")).alias("src")).distinct()
+        outs = now.join(ends, "src", "left_semi").groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+        o = (
+            fresh.join(outs.select(F.col("src").alias("user_a"), F.col("d").alias("da")), "user_a", "left")
+            .join(outs.select(F.col("src").alias("user_b"), F.col("d").alias("db")), "user_b", "left")
+        )
+        a_low = F.coalesce("da", F.lit(0)) <= F.coalesce("db", F.lit(0))
+        oriented = o.select(
+            "user_a", "user_b",
+            F.when(a_low, F.col("user_a")).otherwise(F.col("user_b")).alias("x"),
+            F.when(a_low, F.col("user_b")).otherwise(F.col("user_a")).alias("y"),
+        )
+        members = oriented.join(now.select(F.col("src").alias("x"), F.col("dst").alias("w")), "x").join(
+            now.select(F.col("src").alias("y"), F.col("dst").alias("w")), ["y", "w"], "left_semi"
+        )
+        whole = fresh.select("user_a", "user_b", F.lit(0).cast("long").alias("n")).unionByName(
+            members.select("user_a", "user_b", F.lit(1).cast("long").alias("n"))
+        )
+        deltas = credited.unionByName(whole).groupBy("user_a", "user_b").agg(F.sum("n").alias("n_common"))
+        deltas.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
+        b.write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
+
+    return _start(new_edges.writeStream.foreachBatch(apply), checkpoint, once)
+
+
+def read_common_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
+    """The count table: the sum of all batches' deltas per pair."""
+    return spark.read.parquet(deltas_path).groupBy("user_a", "user_b").agg(
+        F.sum("n_common").cast("long").alias("n_common")
+    )

@@ -49,3 +49,12 @@ def streaming_user_degrees(spark: SparkSession, folder: str) -> DataFrame:
         spark, jobs.table_files(folder, "friend_edges"), f"{root}/edges", f"{root}/deltas", f"{root}/checkpoint"
     ).awaitTermination()
     return jobs.read_degrees(spark, f"{root}/deltas")
+
+
+def streaming_common_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared-friend counts of two-way pairs kept current from the feed."""
+    root = new_scratch_path(spark, "common-counts")
+    jobs.track_common_counts(
+        spark, jobs.table_files(folder, "friend_edges"), f"{root}/edges", f"{root}/deltas", f"{root}/checkpoint"
+    ).awaitTermination()
+    return jobs.read_common_counts(spark, f"{root}/deltas")

@@ -88,3 +88,30 @@ def test_adjacency_ingest_dedupes_across_files(spark, scratch):
         q.awaitTermination()
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/edges").collect()) == [(1, 2), (1, 3), (2, 1), (3, 1)]
     assert [r.reason for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad_user"]
+
+
+def test_common_counts_resume_and_match_batch(spark, scratch):
+    import random
+
+    from amity.operators import common
+    from amity.sources.feed import distinct_edges
+    from amity.operators.graph import friend_pairs
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        a, b = rng.randrange(1, 30), rng.randrange(1, 30)
+        rows.append((a, b, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i + 1)))
+        if rng.random() < 0.7:
+            rows.append((b, a, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i + 2)))
+    src = f"{scratch}/in"
+    for j, start in enumerate(range(0, len(rows), 120)):
+        spark.createDataFrame(rows[start:start + 120], SCHEMA).coalesce(1).write.parquet(
+            f"{src}/friend_edges-{j:04d}.parquet")
+        if j == 1:
+            args = (spark, jobs.table_files(src, "friend_edges"), f"{scratch}/edges", f"{scratch}/deltas", f"{scratch}/ck")
+            jobs.track_common_counts(*args, files_per_batch=1).awaitTermination()
+    jobs.track_common_counts(*args, files_per_batch=1).awaitTermination()
+    index = common.index_edges(distinct_edges(spark.createDataFrame(rows, SCHEMA)))
+    want = rows_of(common.common_friend_counts_for(friend_pairs(index.edges), index))
+    assert rows_of(jobs.read_common_counts(spark, f"{scratch}/deltas")) == want
