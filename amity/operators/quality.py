@@ -12,6 +12,16 @@ from amity.sources.feed import usable, usable_rows
 DAY_MICROS = 86_400 * 1_000_000
 
 
+def utc_day_number(ts: str):
+    """Days since 1970-01-01 of a timestamp's UTC calendar date, whatever
+    the session time zone."""
+    return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int")
+
+
+def utc_date(ts: str):
+    return F.date_from_unix_date(utc_day_number(ts))
+
+
 def _delay_micros():
     return F.unix_micros("loaded_at") - F.unix_micros("recorded_at")
 
@@ -51,7 +61,7 @@ def feed_lateness_report(feed: DataFrame) -> DataFrame:
     """Per UTC load day: rows loaded, rows over 24 hours late, and the
     largest delay in whole seconds (fractions dropped)."""
     delay = _delay_micros()
-    return feed.groupBy(F.to_date("loaded_at").alias("load_day")).agg(
+    return feed.groupBy(utc_date("loaded_at").alias("load_day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay > DAY_MICROS).alias("n_late"),
         F.max(F.expr("(unix_micros(loaded_at) - unix_micros(recorded_at)) div 1000000")).alias("max_delay_seconds"),
@@ -108,15 +118,16 @@ def daily_new_friendships(feed: DataFrame) -> DataFrame:
     earliest ``recorded_at`` among its counted rows. Days with usable rows
     but no new pair report zero.
     """
-    day = F.to_date("recorded_at")
+    day = utc_day_number("recorded_at")
+    closes = (day.cast("long") + 3) * F.lit(DAY_MICROS)
     rows = usable_rows(feed).select(
         F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"),
-        "recorded_at", day.alias("day"),
-        (F.col("loaded_at") < F.to_timestamp(day) + F.expr("INTERVAL 3 DAYS")).alias("counted"),
+        "recorded_at", F.date_from_unix_date(day).alias("day"),
+        (F.unix_micros("loaded_at") < closes).alias("counted"),
     )
     first = (
         rows.where("counted").groupBy("lo", "hi").agg(F.min("recorded_at").alias("first"))
-        .groupBy(F.to_date("first").alias("day")).agg(F.count(F.lit(1)).alias("new_pairs"))
+        .groupBy(utc_date("first").alias("day")).agg(F.count(F.lit(1)).alias("new_pairs"))
     )
     late = rows.groupBy("day").agg(F.count_if(~F.col("counted")).alias("late_rows"))
     return late.join(first, "day", "left").select(

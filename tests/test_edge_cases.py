@@ -121,3 +121,21 @@ def test_unknown_age_skip(spark):
 def test_one_way_on_text_edges(spark):
     edges = adjacency_edges(adjacency_df(spark, ["1\t2,3", "2\t1,3", "3\t1"]))
     assert [(r.src, r.dst) for r in graph.one_way(edges).collect()] == [(2, 3)]
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    from amity.operators import quality
+
+    t = dt.datetime(2024, 3, 1, 23, 30)
+    rows = [(1, 2, t, t + dt.timedelta(hours=1)), (2, 1, t, t + dt.timedelta(days=4))]
+    feed = spark.createDataFrame(rows, "src bigint, dst bigint, recorded_at timestamp, loaded_at timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = feed  # the same instants, read under another zone
+        days = {r.load_day: r.n_rows for r in quality.feed_lateness_report(shifted).collect()}
+        new = [(r.day, r.new_pairs, r.late_rows) for r in quality.daily_new_friendships(shifted).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == {dt.date(2024, 3, 2): 1, dt.date(2024, 3, 5): 1}
+    assert new == [(dt.date(2024, 3, 1), 1, 1)]
