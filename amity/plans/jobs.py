@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from amity.operators import ages, common
 from amity.operators.graph import to_adjacency
 from amity.plans.inputs import adjacency_lines, profile_lines
-from amity.sources.adjacency import adjacency_edges
-from amity.sources.profiles import current_profiles
+from amity.sources.adjacency import adjacency_edges, adjacency_rejects
+from amity.sources.feed import distinct_edges, edge_set
+from amity.sources.profiles import current_profiles, profile_rejects
 from amity.sources.reports import write_report
+from amity.sources.tables import FRIEND_EDGES, spread
+
 
 def pair_order() -> list:
     return [F.asc("user_a"), F.asc("user_b")]
@@ -111,7 +114,89 @@ def export_adjacency_text(feed: DataFrame, out_path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, keys: list[str] | None = None) -> None:
-    """Store a result as a Parquet table, clustered by its key columns so
-    lookups by key read few files. Fails if the path exists."""
-    out = df.repartition(*[F.col(k) for k in keys]) if keys else df
+    """Store a result as a Parquet table; fails if the path exists.
+
+    Rows are sorted by their key columns inside each partition, so Parquet's
+    per-row-group minimum and maximum let readers skip by key. There is no
+    repartition by key, which would write a hub's rows into one file.
+    """
+    out = df.sortWithinPartitions(*keys) if keys else df
     out.write.mode("errorifexists").parquet(path)
+
+
+def feed_rows(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Feed rows from a Parquet table or folder, with the declared schema."""
+    return spread(spark.read.schema(FRIEND_EDGES).parquet(feed_path))
+
+
+def run_adjacency_to_edges(spark: SparkSession, adjacency_path: str, out_path: str) -> DataFrame:
+    """Store the clean directed edges of adjacency files as an edge table."""
+    edges = adjacency_edges(adjacency_lines(spark, adjacency_path))
+    write_table(edges, out_path, keys=["src"])
+    return edges
+
+
+def run_adjacency_quarantine(spark: SparkSession, adjacency_path: str, out_path: str) -> DataFrame:
+    """Store the adjacency lines that yield no friend, with their reason."""
+    rejects = adjacency_rejects(adjacency_lines(spark, adjacency_path))
+    write_table(rejects, out_path)
+    return rejects
+
+
+def run_profile_quarantine(spark: SparkSession, profile_path: str, out_path: str) -> DataFrame:
+    """Store the profile lines that are not valid profiles, with their reason."""
+    rejects = profile_rejects(profile_lines(spark, profile_path))
+    write_table(rejects, out_path)
+    return rejects
+
+
+def run_current_profiles(spark: SparkSession, profile_path: str, out_path: str) -> DataFrame:
+    """Store the current profile of every user, clustered by ``user_id``."""
+    current = current_profiles(profile_lines(spark, profile_path))
+    write_table(current, out_path, keys=["user_id"])
+    return current
+
+
+def run_edge_set(spark: SparkSession, feed_path: str, out_path: str) -> DataFrame:
+    """Store the feed's distinct directed edges with their first times."""
+    edges = edge_set(feed_rows(spark, feed_path))
+    write_table(edges, out_path, keys=["src"])
+    return edges
+
+
+def run_edge_common_friend_counts(spark: SparkSession, feed_path: str, out_path: str) -> DataFrame:
+    """Store the shared-friend count of every two-way pair of the feed."""
+    index = common.index_edges(distinct_edges(feed_rows(spark, feed_path)))
+    counts = common.common_friend_counts_for(common.friend_pairs(index.edges), index)
+    write_table(counts, out_path, keys=["user_a"])
+    return counts
+
+
+def update_common_friends_table(
+    spark: SparkSession, feed_path: str, table_path: str, cutoff: dt.datetime
+) -> DataFrame:
+    """Add to a stored common-friends table the pairs whose lists are new or
+    changed by feed rows loaded at or after ``cutoff``.
+
+    The table keeps one folder per update (``version=<cutoff>``); a reader
+    takes each pair's row from the latest version that holds it, so an
+    update writes only the changed rows.
+    """
+    feed = feed_rows(spark, feed_path)
+    now_index = common.index_edges(distinct_edges(feed))
+    old_index = common.index_edges(distinct_edges(feed.where(F.col("loaded_at") < F.lit(cutoff))))
+    now = common.common_friend_lists(common.friend_pairs(now_index.edges), now_index)
+    before = common.common_friend_lists(common.friend_pairs(old_index.edges), old_index)
+    changed = common.changed_rows(now, before)
+    version = cutoff.strftime("%Y%m%dT%H%M%S")
+    changed.write.mode("errorifexists").parquet(f"{table_path}/version={version}")
+    return changed
+
+
+def read_common_friends_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of a stored common-friends table."""
+    versions = spark.read.parquet(table_path)
+    latest = versions.groupBy("user_a", "user_b").agg(
+        F.max(F.struct(F.col("version").cast("string").alias("v"), "common")).alias("r")
+    )
+    return latest.select("user_a", "user_b", F.col("r.common").alias("common"))

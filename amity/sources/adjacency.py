@@ -18,17 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.text import is_blank, parse_id
-from amity.sources.tables import ADJACENCY_LINES
+from amity.sources.tables import ADJACENCY_LINES, numbered_text_lines
 
 
 def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read adjacency-list text files into ``file_name, line`` rows.
+    """Read adjacency-list text files into ``line_id, file_name, line_no,
+    line`` rows (see ``numbered_text_lines``).
 
     ``path`` may be a file, a folder or a glob. Lines keep a trailing CR.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
+    return numbered_text_lines(spark, path).drop("loaded_at")
 
 
 def read_adjacency_table(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.text import is_blank, parse_id, parse_mdy_date
-from amity.sources.tables import PROFILE_LINES
+from amity.sources.tables import PROFILE_LINES, numbered_text_lines
 
 # Names of the ten comma-separated fields, in file order.
 PROFILE_FIELDS = [
@@ -30,16 +30,13 @@ def read_profile_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_profile_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read profile text files into ``file_name, loaded_at, line`` rows.
+    """Read profile text files into ``line_id, file_name, line_no,
+    loaded_at, line`` rows (see ``numbered_text_lines``).
 
     ``loaded_at`` is the file's modification time, so later delta files win
     when profiles are merged.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        F.col("value").alias("line"),
-    )
+    return numbered_text_lines(spark, path)
 
 
 def _parts():

@@ -7,7 +7,8 @@ pruning and filter push-down at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # One row per friend-list entry as delivered by the feed.
 FRIEND_EDGES = "src bigint, dst bigint, recorded_at timestamp, loaded_at timestamp"
@@ -53,3 +54,28 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_id, file_name, line_no, loaded_at, line`` rows.
+
+    A file's lines are ordered by the offset of the split that holds them,
+    then by their position within the split, and numbered from 1 per file
+    (one window per file, so a file is numbered by one task). ``loaded_at``
+    is the file's modification time; ``line_id`` is a hash of file and line
+    number.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    numbered = raw.withColumn(
+        "line_no",
+        F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_pos")).cast("long"),
+    )
+    return numbered.select(
+        F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "loaded_at", "line"
+    )
