@@ -4,7 +4,7 @@ WITH u AS (
   FROM friend_edges WHERE dst IS NOT NULL AND src <> dst
 ),
 c AS (
-  SELECT *, loaded_at < CAST(day AS TIMESTAMPTZ) + INTERVAL 3 DAY AS counted FROM u
+  SELECT *, loaded_at < timezone('UTC', CAST(day AS TIMESTAMP)) + INTERVAL 3 DAY AS counted FROM u
 ),
 firsts AS (
   SELECT CAST(timezone('UTC', min(recorded_at)) AS DATE) AS day FROM c WHERE counted GROUP BY lo, hi
