@@ -105,7 +105,9 @@ def missing_profile_friends(edges: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def friendless_profiles(edges: DataFrame, current: DataFrame) -> DataFrame:
     """Users with a current profile who are in no edge."""
-    in_edges = edges.select(F.explode(F.array("src", "dst")).alias("user_id"))
+    # Distinct ids first (partial aggregation), so a hub is one row, not a
+    # tenth of the anti-join's build side.
+    in_edges = edges.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
     return current.join(in_edges, "user_id", "left_anti").select("user_id", "name", "city")
 
 
