@@ -287,3 +287,76 @@ def read_common_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
     return spark.read.parquet(deltas_path).groupBy("user_a", "user_b").agg(
         F.sum("n_common").cast("long").alias("n_common")
     )
+
+
+def _daily_rows(feed: DataFrame) -> DataFrame:
+    day = F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("int")
+    closes = (day.cast("long") + 3) * F.lit(86_400_000_000)
+    return usable_rows(feed).select(
+        F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"),
+        "recorded_at", "loaded_at", F.date_from_unix_date(day).alias("day"),
+        (F.unix_micros("loaded_at") < closes).alias("counted"),
+    )
+
+
+def read_daily_state(spark: SparkSession, state_path: str, before_batch: int | None = None) -> DataFrame:
+    """``day, new_pairs, late_rows`` from the stored state (all batches, or
+    those before ``before_batch``)."""
+    def part(name: str) -> DataFrame:
+        df = spark.read.parquet(f"{state_path}/{name}")
+        return df if before_batch is None else df.where(F.col("batch_id") <= before_batch)
+
+    firsts = part("firsts").groupBy("lo", "hi").agg(F.min("first").alias("first"))
+    new = firsts.groupBy(
+        F.date_from_unix_date(F.floor(F.unix_micros("first") / F.lit(86_400_000_000)).cast("int")).alias("day")
+    ).agg(F.count(F.lit(1)).alias("new_pairs"))
+    days = part("days").groupBy("day").agg(F.sum("late_rows").cast("long").alias("late_rows"))
+    return days.join(new, "day", "left").select(
+        "day", F.coalesce("new_pairs", F.lit(0)).alias("new_pairs"), "late_rows"
+    )
+
+
+def track_daily_friendships(
+    spark: SparkSession, source: str, state_path: str, emitted_path: str, checkpoint: str,
+    once: bool = True, files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Count new friendships per UTC day from the feed stream.
+
+    Each batch stores, one folder per batch, the earliest counted time of
+    every pair it saw, its late rows per day and its latest ``loaded_at``
+    (the clock). Then every day whose window (day start plus three days) the
+    clock has passed, and that was not emitted before, is appended once to
+    ``emitted_path`` with the counts known at that moment. Late rows keep
+    arriving after a day is emitted; ``read_daily_state`` gives the counts
+    over everything stored.
+    """
+    reader = spark.readStream.schema(FRIEND_EDGES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(source)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = _daily_rows(batch)
+        rows.where("counted").groupBy("lo", "hi").agg(F.min("recorded_at").alias("first")) \
+            .write.mode("overwrite").parquet(f"{state_path}/firsts/batch_id={batch_id}")
+        rows.groupBy("day").agg(F.count_if(~F.col("counted")).alias("late_rows")) \
+            .write.mode("overwrite").parquet(f"{state_path}/days/batch_id={batch_id}")
+        batch.agg(F.max("loaded_at").alias("clock")) \
+            .write.mode("overwrite").parquet(f"{state_path}/clock/batch_id={batch_id}")
+        clock = spark.read.parquet(f"{state_path}/clock").where(F.col("batch_id") <= batch_id) \
+            .agg(F.max("clock")).first()[0]
+        if clock is None:
+            return
+        state = read_daily_state(spark, state_path, batch_id)
+        closed = state.where(
+            (F.unix_date("day").cast("long") + 3) * F.lit(86_400_000_000) <= F.unix_micros(F.lit(clock))
+        )
+        try:
+            done = spark.read.parquet(emitted_path).where(F.col("batch_id") < batch_id).select("day")
+            closed = closed.join(done, "day", "left_anti")
+        except AnalysisException:
+            # Nothing emitted yet.
+            pass
+        closed.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
+
+    return _start(feed.writeStream.foreachBatch(apply), checkpoint, once)

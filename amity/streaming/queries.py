@@ -58,3 +58,12 @@ def streaming_common_friend_counts(spark: SparkSession, folder: str) -> DataFram
         spark, jobs.table_files(folder, "friend_edges"), f"{root}/edges", f"{root}/deltas", f"{root}/checkpoint"
     ).awaitTermination()
     return jobs.read_common_counts(spark, f"{root}/deltas")
+
+
+def daily_new_friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """New friendships and late rows per UTC day, counted from the feed stream."""
+    root = new_scratch_path(spark, "daily-friendships")
+    jobs.track_daily_friendships(
+        spark, jobs.table_files(folder, "friend_edges"), f"{root}/state", f"{root}/emitted", f"{root}/checkpoint"
+    ).awaitTermination()
+    return jobs.read_daily_state(spark, f"{root}/state")

@@ -115,3 +115,31 @@ def test_common_counts_resume_and_match_batch(spark, scratch):
     index = common.index_edges(distinct_edges(spark.createDataFrame(rows, SCHEMA)))
     want = rows_of(common.common_friend_counts_for(friend_pairs(index.edges), index))
     assert rows_of(jobs.read_common_counts(spark, f"{scratch}/deltas")) == want
+
+
+def test_daily_friendships_emit_closed_days_once(spark, scratch):
+    from amity.operators.quality import daily_new_friendships
+
+    day = dt.datetime(2024, 5, 1)
+    rows = [
+        (1, 2, day + dt.timedelta(hours=1), day + dt.timedelta(hours=2)),
+        (2, 1, day + dt.timedelta(hours=1), day + dt.timedelta(hours=3)),
+        (3, 4, day + dt.timedelta(days=1), day + dt.timedelta(days=1, hours=1)),
+        # Late: loaded more than three days after its day began.
+        (5, 6, day + dt.timedelta(hours=5), day + dt.timedelta(days=4)),
+        (7, 8, day + dt.timedelta(days=7), day + dt.timedelta(days=7, hours=1)),
+        (1, 2, day - dt.timedelta(days=1), day + dt.timedelta(days=9)),
+    ]
+    src = f"{scratch}/in"
+    for j, chunk in enumerate([rows[:3], rows[3:5], rows[5:]]):
+        spark.createDataFrame(chunk, SCHEMA).coalesce(1).write.parquet(f"{src}/friend_edges-{j:04d}.parquet")
+        if j == 0:
+            args = (spark, jobs.table_files(src, "friend_edges"), f"{scratch}/state", f"{scratch}/out", f"{scratch}/ck")
+            jobs.track_daily_friendships(*args, files_per_batch=1).awaitTermination()
+    jobs.track_daily_friendships(*args, files_per_batch=1).awaitTermination()
+    want = rows_of(daily_new_friendships(spark.createDataFrame(rows, SCHEMA)))
+    assert rows_of(jobs.read_daily_state(spark, f"{scratch}/state")) == want
+    emitted = [r.day for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(emitted) == sorted(set(emitted))
+    # The last clock is May 10: May 8 closes on May 11 and stays open.
+    assert dt.date(2024, 5, 1) in emitted and dt.date(2024, 5, 8) not in emitted
