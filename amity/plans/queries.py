@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import ages, approx, common, graph, iterative, metrics, quality
+from amity.operators import ages, approx, common, graph, iterative, metrics, quality, reach
 from amity.plans.inputs import Tables
 from amity.session import new_scratch_path
 from amity.sources import adjacency, feed as feed_src, profiles as prof
@@ -350,3 +350,8 @@ def approx_pair_jaccard(spark: SparkSession, folder: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of users within two links of every linked user."""
     return approx.approx_two_hop_reach(_feed_index(Tables(spark, folder)))
+
+
+def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of users within two links of every linked user."""
+    return reach.two_hop_reach(_feed_index(Tables(spark, folder)))

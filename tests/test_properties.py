@@ -63,3 +63,24 @@ def test_triangles_sum_and_partition_independence(spark):
     a = sorted(tuple(r) for r in common.common_friend_lists(graph.friend_pairs(index.edges), index).collect())
     b = sorted(tuple(r) for r in common.common_friend_lists(graph.friend_pairs(wide.edges), wide).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("hot_bits", [0, 2, 16])
+def test_two_hop_reach_equals_brute_force(spark, hot_bits):
+    from amity.operators.reach import two_hop_reach
+
+    edges = random_graph(11, n=90, p=0.05, hub_share=0.7)
+    adj = {}
+    for a, b in edges:
+        if (b, a) in edges:
+            adj.setdefault(a, set()).add(b)
+    want = {}
+    for u, friends in adj.items():
+        reach = set(friends)
+        for v in friends:
+            reach |= adj[v]
+        reach.discard(u)
+        want[u] = (len(friends), len(reach))
+    index = common.index_edges(feed_df(spark, sorted(edges)).select("src", "dst"))
+    got = {r.user_id: (r.n_friends, r.n_reach) for r in two_hop_reach(index, hot_bits).collect()}
+    assert got == want
