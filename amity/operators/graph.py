@@ -42,20 +42,6 @@ def pair_flags(edges: DataFrame, with_times: bool = False) -> DataFrame:
     return rows.groupBy(a.alias("user_a"), b.alias("user_b")).agg(*aggs)
 
 
-def flags_to_edges(flags: DataFrame) -> DataFrame:
-    """Directed edges ``src, dst`` recovered from pair flags (each once)."""
-    return flags.select(
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(F.col("ab"), F.struct(F.col("user_a").alias("src"), F.col("user_b").alias("dst"))),
-                    F.when(F.col("ba"), F.struct(F.col("user_b").alias("src"), F.col("user_a").alias("dst"))),
-                )
-            )
-        ).alias("e")
-    ).select("e.src", "e.dst")
-
-
 def friend_pairs(edges: DataFrame) -> DataFrame:
     """Unordered pairs ``user_a < user_b`` listed in both directions."""
     return pair_flags(edges).where(F.col("ab") & F.col("ba")).select("user_a", "user_b")

@@ -21,9 +21,6 @@ PROFILE_FIELDS = [
     "state", "field_6", "field_7", "field_8", "dob",
 ]
 
-CURRENT_PROFILE_COLUMNS = ["user_id", "name", "street", "city", "state", "dob", "updated_at"]
-
-
 def read_profile_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of profile lines with its declared schema."""
     return spark.read.schema(PROFILE_LINES).parquet(path)
