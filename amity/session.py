@@ -54,15 +54,22 @@ def new_scratch_path(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/amity-{prefix}-{uuid.uuid4().hex}"
 
 
-def materialize(df, prefix: str):
+def materialize(df, prefix: str, metric=None):
     """Write ``df`` as a Parquet table under the checkpoint folder and read
     it back.
 
     Used between rounds of iterative jobs: like a checkpoint it cuts the
     lineage and survives lost executors, and in addition the optimizer's
     size estimate restarts from the real file size instead of compounding
-    over the rounds' joins.
+    over the rounds' joins. With ``metric`` (an aggregate column) the value
+    is gathered while writing, without a second job, and returned as well.
     """
+    from pyspark.sql import Observation
+
     path = new_scratch_path(df.sparkSession, prefix)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if metric is None:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    seen = Observation(prefix)
+    df.observe(seen, metric.alias("m")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), seen.get["m"]
