@@ -73,3 +73,41 @@ def materialize(df, prefix: str, metric=None):
     seen = Observation(prefix)
     df.observe(seen, metric.alias("m")).write.parquet(path)
     return df.sparkSession.read.parquet(path), seen.get["m"]
+
+
+class StoredRounds:
+    """Holds the current table of an iterative job in the scratch folder.
+
+    ``store`` writes the next round's table and then deletes the one it
+    replaces, so a long loop keeps two tables on shared storage, not one per
+    round. Only folders written by the same object are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.spark = spark
+        self.prefix = prefix
+        self._path: str | None = None
+
+    def store(self, df, metric=None):
+        """Write ``df``, drop the previous table, and return the stored one
+        (with the value of the aggregate ``metric`` when given)."""
+        from pyspark.sql import Observation
+
+        path = new_scratch_path(self.spark, self.prefix)
+        seen = None
+        if metric is not None:
+            seen = Observation(self.prefix)
+            df = df.observe(seen, metric.alias("m"))
+        df.write.parquet(path)
+        self.drop()
+        self._path = path
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        return stored if seen is None else (stored, seen.get["m"])
+
+    def drop(self) -> None:
+        """Delete the table held now; frames reading it become invalid."""
+        if self._path is not None:
+            jvm = self.spark.sparkContext._jvm
+            where = jvm.org.apache.hadoop.fs.Path(self._path)
+            where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+            self._path = None
