@@ -16,18 +16,23 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from array import array
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 
+# Texts coded at a time, so a task holds few ids and decoded texts at once.
+TEXTS_AT_A_TIME = 200
+
 # Fragments a task remembers; beyond this it starts again from none. The
 # result does not depend on it.
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_FRAGMENTS = 120_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -56,28 +61,53 @@ def token_bytes(spec: dict) -> list[bytes]:
     return [out.get(i, b"") for i in range(max(out) + 1)]
 
 
-def cut_characters(tokens: list[bytes]) -> str:
-    """White-space characters that no token holds right after a visible
-    byte: the second halves of the pairs that mark certain cuts."""
-    blank = b" \t\n\v\f\r"
+def certain_cuts(tokens: list[bytes]) -> str:
+    """A pattern that matches one fragment, up to the next certain cut.
+
+    Cuts lie before a space or line break, after a visible character of one
+    or two bytes whose last byte no token holds right before that space or
+    line break.
+    """
     inside = {pair for t in tokens for pair in zip(t, t[1:])}
-    visible = [b for b in range(0x21, 0x100)]
-    return "".join(chr(w) for w in blank if not any((b, w) in inside for b in visible))
+    short = [c for c in map(chr, range(0x21, 0x800)) if not c.isspace()]
+    ends = {c: c.encode()[-1] for c in short}
+    blanks = [w for w in " \n" if any((b, ord(w)) not in inside for b in ends.values())]
+    if not blanks:
+        return "(?s:.+)"
+    before = "".join(re.escape(c) for c in short if all((ends[c], ord(w)) not in inside for w in blanks))
+    cut = "".join(blanks)
+    return rf"(?s:.)(?:[^{cut}]+|(?<![{before}])[{cut}])*+"
+
+
+# How a byte-level vocabulary of this kind splits text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_ranks(spec: dict, tokens: list[bytes]) -> dict[bytes, int]:
+    """Each ordinary token's id, which must also be its place in the order
+    of merging."""
+    model = spec["model"]
+    made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if made != sorted(made):
+        raise ValueError("the vocabulary is not numbered in the order of its merges")
+    special = {t["id"] for t in spec["added_tokens"]}
+    return {t: i for i, t in enumerate(tokens) if t and i not in special}
 
 
 class FragmentEncoder:
     """Encodes texts fragment by fragment, remembering the fragments."""
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        cut = re.escape(cut_characters(token_bytes(json.loads(tokenizer_json))))
-        # A fragment runs up to the next cut character after a visible one.
-        self.fragments = re.compile(rf"(?s:.)(?:[^{cut}]+|(?<=\s)[{cut}])*+" if cut else r"(?s:.+)").findall
+        import tiktoken
+
+        spec = json.loads(tokenizer_json)
+        tokens = token_bytes(spec)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        encoding = tiktoken.Encoding(
+            "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(spec, tokens), special_tokens=special
+        )
+        self.ids = partial(encoding.encode, allowed_special="all")
+        self.fragments = re.compile(certain_cuts(tokens)).findall
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[bytes]:
@@ -87,8 +117,8 @@ class FragmentEncoder:
             if len(self.known) > REMEMBERED_FRAGMENTS:
                 self.known = {}
                 new = list(set(parts))
-            for part, enc in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(enc.ids, np.int32).tobytes()
+            for part in new:
+                self.known[part] = array("i", self.ids(part)).tobytes()
         return list(map(self.known.__getitem__, parts))
 
     def encode(self, text: str) -> bytes:
@@ -105,21 +135,62 @@ def _token_bytes(tokenizer_json: str) -> list[bytes]:
     return token_bytes(json.loads(tokenizer_json))
 
 
-def encode(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
-    """``array<int>`` of the ids of each whole text; null encodes as empty.
+def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """``docs`` with the ids of each whole text as ``array<int>`` in the
+    column ``ids``, which replaces any of that name. Null encodes as empty.
 
     Texts holding a special token's string get that token's id, as the
     tokenizer does by default.
     """
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def ids(texts: pa.Array) -> pa.Array:
+    def coded(batches):
         enc = _encoder(shared.value)
-        coded = [enc.encode(t) if t else b"" for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int64).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        for part in _slices(batches):
+            found = [enc.encode(t) if t else b"" for t in part.column(text).to_pylist()]
+            ends = np.cumsum([0, *(len(c) // 4 for c in found)], dtype=np.int32)
+            flat = pa.array(np.frombuffer(b"".join(found), np.int32))
+            yield _with_column(part, ids, pa.ListArray.from_arrays(pa.array(ends), flat))
+
+    return docs.mapInArrow(coded, _schema_with(docs, ids, T.ArrayType(T.IntegerType())))
+
 
-    return F.arrow_udf(ids, "array<int>")(text)
+def decode(docs: DataFrame, tokenizer_json: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """``docs`` with the text that each ``array<int>`` stands for in the
+    column ``text``, which replaces any of that name.
+
+    Special tokens are written out, bytes that are no valid UTF-8 become
+    U+FFFD, and null decodes as empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def texts(batches):
+        look = _token_bytes(shared.value).__getitem__
+        for part in _slices(batches):
+            lists = part.column(ids)
+            flat = lists.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            found = [b"".join(map(look, flat[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            yield _with_column(part, text, pa.array(found, pa.string()))
+
+    return docs.mapInArrow(texts, _schema_with(docs, text, T.StringType()))
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+            yield batch.slice(start, TEXTS_AT_A_TIME)
+
+
+def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    kept = [i for i, n in enumerate(batch.schema.names) if n != name]
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(i) for i in kept), values], [*(batch.schema.names[i] for i in kept), name]
+    )
+
+
+def _schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([*(f for f in df.schema if f.name != name), T.StructField(name, kind)])
 
 
 def count_tokens(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
@@ -128,24 +199,6 @@ def count_tokens(spark: SparkSession, text: Column, tokenizer_json: str) -> Colu
 
     def lengths(texts: pa.Array) -> pa.Array:
         enc = _encoder(shared.value)
-        return pa.array([sum(map(len, enc.pieces(t))) // 4 if t else 0 for t in texts.to_pylist()], pa.int64())
+        return pa.array([len(enc.encode(t.as_py() or "")) // 4 for t in texts], pa.int64())
 
     return F.arrow_udf(lengths, "bigint")(text)
-
-
-def decode(spark: SparkSession, ids: Column, tokenizer_json: str) -> Column:
-    """The text of each ``array<int>`` of ids, special tokens included; bytes
-    that are no valid UTF-8 become U+FFFD, and null decodes as empty."""
-    shared = spark.sparkContext.broadcast(tokenizer_json)
-
-    def texts(coded: pa.Array) -> pa.Array:
-        look = _token_bytes(shared.value).__getitem__
-        flat, ends = coded.flatten().to_numpy(zero_copy_only=False), np.cumsum(
-            [0, *(coded.value_lengths().fill_null(0).to_pylist())]
-        )
-        return pa.array(
-            [b"".join(map(look, flat[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])],
-            pa.string(),
-        )
-
-    return F.arrow_udf(texts, "string")(ids)

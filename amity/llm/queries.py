@@ -6,23 +6,24 @@ the whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import bpe, lengths
+from amity.llm import bpe, lengths, quality, toxicity
+from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table
+from amity.session import materialize
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text
     decoded from them, to compare encodings without storing them."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     tokenizer = bpe.read_tokenizer()
-    coded = docs.select("doc_id", bpe.encode(spark, F.col("text"), tokenizer).alias("ids"))
-    return coded.select("doc_id", "ids", bpe.decode(spark, F.col("ids"), tokenizer).alias("decoded")).select(
+    return bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -31,4 +32,34 @@ def token_length_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens at, above and cut at every document length."""
     docs = read_corpus_table(spark, folder, "documents")
     n = bpe.count_tokens(spark, F.col("text"), bpe.read_tokenizer())
-    return lengths.limit_totals(lengths.length_histogram(docs, n))
+    # Stored, as the totals read the histogram twice and encoding is slow.
+    return lengths.limit_totals(materialize(lengths.length_histogram(docs, n), "lengths"))
+
+
+# A document scores as toxic from here on, and as good from here on.
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
+
+def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score. A third of the documents is never
+    used for learning."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    weights = toxicity.train(docs, read_corpus_table(spark, folder, "labels"), held_out)
+    return _scored(docs, held_out, toxicity.score(spark, F.col("text"), weights), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score. A fifth of the documents is never
+    used for learning."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    pulls = quality.train(docs, read_corpus_table(spark, folder, "labels"), held_out)
+    return _scored(docs, held_out, quality.score(spark, F.col("text"), pulls), GOOD_FROM)

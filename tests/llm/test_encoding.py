@@ -38,17 +38,16 @@ def test_ids_and_round_trip(spark, plain):
     tok = bpe.read_tokenizer()
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     rows = (
-        df.withColumn("ids", bpe.encode(spark, F.col("text"), tok))
+        bpe.decode(bpe.encode(df, tok), tok)
         .withColumn("n", bpe.count_tokens(spark, F.col("text"), tok))
-        .withColumn("back", bpe.decode(spark, F.col("ids"), tok))
         .collect()
     )
     assert len(rows) == len(TEXTS)
     for r in rows:
         want = plain.encode(r.text or "", add_special_tokens=False).ids
-        assert r.ids == want
+        assert r.token_ids == want
         assert r.n == len(want)
-        assert r.back == plain.decode(want, skip_special_tokens=False) == (r.text or "")
+        assert r.decoded == plain.decode(want, skip_special_tokens=False) == (r.text or "")
 
 
 def test_random_strings_encode_as_the_whole_text(plain):
@@ -65,11 +64,19 @@ def test_random_strings_encode_as_the_whole_text(plain):
 
 def test_incomplete_bytes_decode_as_the_tokenizer_does(spark, plain):
     ids = plain.encode("中\U0001f600", add_special_tokens=False).ids
-    df = spark.createDataFrame([(ids[:1],), (ids[1:],), ([],), (None,)], "ids array<int>")
-    got = [r[0] for r in df.select(bpe.decode(spark, F.col("ids"), bpe.read_tokenizer())).collect()]
+    df = spark.createDataFrame([(ids[:1],), (ids[1:],), ([],), (None,)], "token_ids array<int>")
+    got = [r.decoded for r in bpe.decode(df, bpe.read_tokenizer()).collect()]
     assert got == [plain.decode(ids[:1]), plain.decode(ids[1:]), "", ""]
 
 
+def test_columns_of_the_same_name_are_replaced(spark):
+    df = spark.createDataFrame([(1, "a b", "x", 7)], "doc_id long, text string, decoded string, token_ids int")
+    tok = bpe.read_tokenizer()
+    (row,) = bpe.decode(bpe.encode(df, tok), tok).collect()
+    assert row.decoded == row.text == "a b" and len(row.token_ids) == 2
+    assert bpe.decode(bpe.encode(df.limit(0), tok), tok).count() == 0
+
+
 def test_length_totals(spark):
     sizes = [0, 0, 3, 3, 3, 10, 5000, 5000, 9000, None]
     df = spark.createDataFrame([(s,) for s in sizes], "n_tokens long")
