@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import bpe, lengths, quality, toxicity
+from amity.llm import bpe, decontamination, lengths, quality, sharding, toxicity
 from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table
 from amity.session import materialize
@@ -63,3 +63,38 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5, 0)
     pulls = quality.train(docs, read_corpus_table(spark, folder, "labels"), held_out)
     return _scored(docs, held_out, quality.score(spark, F.col("text"), pulls), GOOD_FROM)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that ten-word runs of benchmark items cover."""
+    found = decontamination.contamination(
+        read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of even counts, copies together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_corpus_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text, F.crc32(text)).alias("link"),
+    )
+    return sharding.even_shards(docs).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

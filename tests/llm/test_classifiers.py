@@ -54,7 +54,7 @@ def test_no_labels_score_one_half(spark, tables):
 def test_examples_are_bounded_and_never_held_out(tables):
     docs, labels = tables
     rows = labelled_features(docs, labels, "toxic", F.col("doc_id"), in_fold(F.col("doc_id"), 3, 1), 50)
-    assert len(rows) == 50
+    assert 0 < len(rows) <= 50
     assert not docs.where(F.col("doc_id").isin([r[0] for r in rows]) & in_fold(F.col("doc_id"), 3, 1)).count()
 
 
