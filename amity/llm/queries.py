@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import bpe, decontamination, lengths, quality, sharding, toxicity
+from amity.llm import bpe, decontamination, lengths, personal, quality, sharding, toxicity
 from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table
 from amity.session import materialize
@@ -98,3 +98,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what strict
+    patterns find, and all spans as ``kind:start:end``."""
+    found = personal.find_personal_data(read_corpus_table(spark, folder, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    of_kind = lambda i: F.size(F.filter(strict, lambda s: s["kind_no"] == i))
+    names = F.array(*map(F.lit, personal.KINDS))
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", names[s["kind_no"]], s["start"], s["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        *(of_kind(i).cast("long").alias(f"n_{k}") for i, k in enumerate(personal.KINDS)),
+        F.sha2(written(strict), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )

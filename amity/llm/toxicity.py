@@ -105,7 +105,7 @@ def fit(
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "toxic", max_examples: int = 8000
+    docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "toxic", max_examples: int = 5000
 ) -> SparseWeights:
     """Fit on up to ``max_examples`` labelled documents that are not held
     out. ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id`` and
