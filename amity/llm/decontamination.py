@@ -19,12 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.llm.tables import sent_if_small
 from amity.session import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Tables of up to this many rows of a few numbers each are sent to every
-# task; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -37,10 +35,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
-def _sent_if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 @dataclass
 class ItemWindows:
     """The windows of all items: ``terms`` has a row per window and place,
@@ -87,7 +81,7 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> PositionalIndex:
         F.posexplode(F.concat(words(F.col("text")), F.array(F.lit("")))).alias("pos", "word"),
     )
     stored = materialize(
-        tokens.join(_sent_if_small(wanted), "word", "left_semi").select(
+        tokens.join(sent_if_small(wanted), "word", "left_semi").select(
             "doc", "doc_id", "pos", F.xxhash64("word").alias("term")
         ),
         "postings",
@@ -120,7 +114,7 @@ def phrase_matches(index: PositionalIndex, windows: ItemWindows) -> DataFrame:
     ranked = materialize(_ranked_terms(index, windows), "terms")
     first = ranked.where("rank <= 2").select("term", "win", "n", "place", "rank")
     agreed = (
-        index.postings.join(_sent_if_small(first), "term")
+        index.postings.join(sent_if_small(first), "term")
         .where(F.col("pos") >= F.col("place"))
         .groupBy("doc", "win", "n", (F.col("pos") - F.col("place")).alias("start"))
         .agg(F.bit_or(F.col("rank")).alias("ranks"))
@@ -128,10 +122,10 @@ def phrase_matches(index: PositionalIndex, windows: ItemWindows) -> DataFrame:
         .select("doc", "win", "start")
     )
     agreed = materialize(agreed, "starts")
-    due = agreed.join(_sent_if_small(ranked), "win").select(
+    due = agreed.join(sent_if_small(ranked), "win").select(
         "doc", "win", "start", "n", "place", "term", (F.col("start") + F.col("place")).alias("pos")
     )
-    near = index.postings.join(_sent_if_small(agreed.select("doc").distinct()), "doc", "left_semi")
+    near = index.postings.join(sent_if_small(agreed.select("doc").distinct()), "doc", "left_semi")
     places = F.bit_or(F.expr("shiftleft(1L, place)"))
     return (
         due.join(near, ["doc", "pos", "term"])
@@ -163,7 +157,7 @@ def proximity_matches(index: PositionalIndex, items: DataFrame, distance: int, t
     # Two places at most ``distance`` apart lie in the same or in adjoining
     # stretches of that length.
     stretch = F.floor(F.col("pos") / max(distance, 1))
-    seen = index.postings.join(_sent_if_small(rare), "term")
+    seen = index.postings.join(sent_if_small(rare), "term")
     rarest = seen.where("rank = 1").select(
         "doc", "item_id", "due", F.col("pos").alias("at"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("part")
     )
@@ -201,7 +195,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFra
     named = (
         found.select("doc", "win")
         .distinct()
-        .join(_sent_if_small(windows.items), "win")
+        .join(sent_if_small(windows.items), "win")
         .groupBy("doc")
         .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     )

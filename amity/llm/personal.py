@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.llm.tables import sent_if_small
 from amity.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -285,8 +286,8 @@ def masked(docs: DataFrame) -> DataFrame:
         ),
     )
     rest = F.substring(text, F.element_at("_reach", -1) + 1, F.length(text))
-    ready = spans.select("doc", by_start.alias("_spans")).select(F.col("doc").alias("_doc"), "_spans", reach.alias("_reach"))
+    ready = materialize(spans.select("doc", by_start.alias("_spans")).select(F.col("doc").alias("_doc"), "_spans", reach.alias("_reach")), "masks")
     new_text = F.when(F.col("_spans").isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return docs.join(ready, F.xxhash64("doc_id", "text") == F.col("_doc"), "left").select(
+    return docs.join(sent_if_small(ready, 200_000), F.xxhash64("doc_id", "text") == F.col("_doc"), "left").select(
         *(new_text.alias("text") if c == "text" else docs[c] for c in docs.columns)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import bpe, decontamination, lengths, ngrams, personal, quality, sharding, toxicity
+from amity.llm import bpe, decontamination, lengths, ngrams, personal, quality, sharding, toxicity, vectors
 from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table
 from amity.session import materialize
@@ -121,3 +121,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates by runs of five words."""
     return ngrams.near_duplicates(read_corpus_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of near-duplicates by cosine."""
+    return vectors.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"))
