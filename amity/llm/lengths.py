@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lengths are summed in ranges of this many, so no task holds all of them.
-LENGTH_RANGE = 4096
+LENGTH_RANGE = 256
 
 
 def length_histogram(docs: DataFrame, length: Column) -> DataFrame:

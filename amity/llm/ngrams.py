@@ -31,18 +31,23 @@ _words = re.compile(r"\w+").findall
 _odd = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def ngram_set(text: str | None, n: int) -> np.ndarray:
-    """Sorted hashes of a text's distinct runs of ``n`` words. A text with
-    fewer words has one run, of all its words; one without words has none."""
+def ngram_sequence(text: str | None, n: int) -> np.ndarray:
+    """Hashes of a text's runs of ``n`` words, in order. A text with fewer
+    words has one run, of all its words; one without words has none."""
     words = _words((text or "").lower())
     h = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
     if not len(h):
         return h
     n = min(n, len(h))
-    runs_ = np.zeros(len(h) - n + 1, np.uint64)
+    grams = np.zeros(len(h) - n + 1, np.uint64)
     for k in range(n):
-        runs_ = runs_ * np.uint64(0x9E3779B97F4A7C15) + h[k : k + len(runs_)]
-    return np.unique(runs_ ^ (runs_ >> np.uint64(29)))
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + h[k : k + len(grams)]
+    return grams ^ (grams >> np.uint64(29))
+
+
+def ngram_set(text: str | None, n: int) -> np.ndarray:
+    """Sorted hashes of a text's distinct runs of ``n`` words."""
+    return np.unique(ngram_sequence(text, n))
 
 
 def minhash(grams: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import bpe, decontamination, lengths, ngrams, personal, quality, sharding, toxicity, vectors
+from amity.llm import bpe, decontamination, lengths, ngrams, passages, personal, quality, sharding, toxicity, vectors
 from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table
 from amity.session import materialize
@@ -126,3 +126,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's group of near-duplicates by cosine."""
     return vectors.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that other documents repeat."""
+    return passages.repeated_passages(read_corpus_table(spark, folder, "documents"))
