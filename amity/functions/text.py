@@ -37,11 +37,6 @@ def is_blank(c: Column | str) -> Column:
     return F.length(_trim(c)) == 0
 
 
-def is_id_text(c: Column | str) -> Column:
-    """True when the trimmed text is one or more ASCII digits."""
-    return _trim(c).rlike(ID_PATTERN)
-
-
 def parse_id(c: Column | str) -> Column:
     """The id value of an id text, leading zeros ignored; null otherwise.
 

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.common import EdgeIndex
-from amity.operators.graph import friend_pairs
 from amity.operators.metrics import link_edges
 from amity.operators.ordering import with_position
 from amity.operators.skew import lookup_join
+from amity.session import materialize
 
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
 
@@ -45,7 +45,7 @@ def friend_ages(
     ages = with_age(profiles, as_of).select("user_id", "age_days")
     joined = lookup_join(
         index.edges, "src", ages, "user_id", ["age_days"],
-        hot_ids=list(index.hot), spread_by=["dst"],
+        hot_ids=list(index.hot),
     )
     if unknown_age == "skip":
         joined = joined.where(F.col("age_days").isNotNull())
@@ -71,7 +71,9 @@ def avg_friend_age(
 def friend_age_rows(index: EdgeIndex, profiles: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Report rows without positions: ``user_id, address, n_friends, avg_age``.
 
-    Users without a current profile are dropped by the inner join."""
+    Users without a current profile are dropped by the inner join. The
+    profiles are stored first, as ages and addresses both read them."""
+    profiles = materialize(profiles, "profiles")
     addresses = profiles.select(
         "user_id", F.concat_ws(",", "street", "city", "state").alias("address")
     )
@@ -140,8 +142,8 @@ def impute_birth_years(index: EdgeIndex, profiles: DataFrame, holdout: Column |
     )
     # A single number, so it travels as a literal.
     global_median = labelled.agg(F.percentile_approx("year", 0.5, 10_000)).first()[0]
-    links = link_edges(friend_pairs(index.edges))
-    with_year = lookup_join(links, "dst", labelled, "user_id", ["year"], list(index.hot), ["src"])
+    links = link_edges(index.friends)
+    with_year = lookup_join(links, "dst", labelled, "user_id", ["year"], list(index.hot))
     by_friends = with_year.groupBy(F.col("src").alias("user_id")).agg(
         F.percentile_approx("year", 0.5, 10_000).alias("friend_median")
     )

@@ -1,8 +1,7 @@
 """Estimates from compact or sampled summaries of the friendship graph.
 
-* Triangles: every wedge candidate of the link graph (see
-  ``amity.operators.common``) is kept with probability ``p`` by a hash of
-  its three users, checked, and the count scaled by ``1 / p``.
+* Triangles: a hash picks a fixed share of the links, and the triangles on
+  these are counted and scaled.
 * Pair overlap: each user's friend list is summarized by a bottom-k
   sketch, the ``k`` least hashes of its friends.
 * Two-hop reach: each user's list plus the user is summarized by a
@@ -16,11 +15,9 @@ from pyspark.sql import functions as F
 
 from amity.operators.common import (
     EdgeIndex,
-    check_candidates,
     index_edges,
-    wedge_candidates,
+    shared_members,
 )
-from amity.operators.graph import friend_pairs
 from amity.operators.metrics import link_edges
 from amity.operators.ordering import top_k_per_group
 from amity.operators.skew import lookup_join
@@ -28,25 +25,18 @@ from amity.operators.skew import lookup_join
 _HASH_RANGE = 1 << 30
 
 
-def approx_triangle_count(index: EdgeIndex, target_checks: int = 200_000, max_rate: float = 0.5) -> DataFrame:
+def approx_triangle_count(index: EdgeIndex, rate: float = 0.25) -> DataFrame:
     """``n_triangles_estimate``: triangles of the link graph, estimated from
-    hash-sampled wedge checks.
+    the share ``rate`` of its links.
 
-    The sampling rate is ``min(max_rate, target_checks / candidates)``, so
-    the expected number of checked wedges stays near ``target_checks``
-    however large the graph; each triangle is found once per side, three
-    times in all.
+    Every triangle is found once from each of its three sides. Only the
+    triangles on the links that a hash picks are looked for, so the work
+    shrinks by ``rate``.
     """
-    links = index_edges(link_edges(friend_pairs(index.edges)), hot_users=len(index.hot) or 256)
-    candidates = wedge_candidates(friend_pairs(links.edges), links)
-    n = candidates.count()
-    if n == 0:
-        return links.edges.sparkSession.createDataFrame([(0.0,)], "n_triangles_estimate double")
-    rate = min(max_rate, target_checks / n)
-    keep = F.pmod(F.xxhash64("x", "y", "w"), F.lit(_HASH_RANGE)) < F.lit(int(rate * _HASH_RANGE))
-    found = check_candidates(candidates.where(keep), links)
-    exact_rate = int(rate * _HASH_RANGE) / _HASH_RANGE
-    return found.agg((F.count(F.lit(1)) / F.lit(exact_rate) / 3).alias("n_triangles_estimate"))
+    links = index_edges(link_edges(index.friends), hot_users=len(index.hot) or 256)
+    picked = F.pmod(F.xxhash64("user_a", "user_b"), F.lit(_HASH_RANGE)) < F.lit(int(rate * _HASH_RANGE))
+    found = shared_members(index.friends.where(picked), links)
+    return found.agg((F.count(F.lit(1)) / F.lit(rate) / 3).alias("n_triangles_estimate"))
 
 
 def bottom_k_sketches(edges: DataFrame, k: int = 256) -> DataFrame:
@@ -75,12 +65,12 @@ def approx_pair_jaccard(index: EdgeIndex, k: int = 256) -> DataFrame:
     list sizes. Hub sketches are looked up map-side.
     """
     sketches = bottom_k_sketches(index.edges, k)
-    pairs = friend_pairs(index.edges)
+    pairs = index.friends
     hot = list(index.hot)
     a = lookup_join(pairs, "user_a", sketches.withColumnRenamed("sk", "sa").withColumnRenamed("d", "da"),
-                    "user_id", ["sa", "da"], hot, ["user_b"])
+                    "user_id", ["sa", "da"], hot)
     ab = lookup_join(a, "user_b", sketches.withColumnRenamed("sk", "sb").withColumnRenamed("d", "db"),
-                     "user_id", ["sb", "db"], hot, ["user_a"])
+                     "user_id", ["sb", "db"], hot)
     union_k = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, k)
     both = F.size(F.array_intersect(union_k, F.array_intersect("sa", "sb")))
     j = (both / F.size(union_k)).cast("double")
@@ -98,12 +88,12 @@ def approx_two_hop_reach(index: EdgeIndex, lg_k: int = 14) -> DataFrame:
     user, who is then subtracted. Sketch building and union are mergeable
     aggregates, so a hub's rows are pre-merged in every map task.
     """
-    links = link_edges(friend_pairs(index.edges))
+    links = link_edges(index.friends)
     members = links.select(F.col("src").alias("v"), F.col("dst").alias("m")).unionByName(
         links.select(F.col("src").alias("v"), F.col("src").alias("m")).distinct()
     )
     sketches = members.groupBy("v").agg(F.hll_sketch_agg("m", lg_k).alias("sk"))
     per_link = lookup_join(links, "dst", sketches.withColumnRenamed("v", "user_id"), "user_id", ["sk"],
-                           list(index.hot), ["src"])
+                           list(index.hot))
     reach = per_link.groupBy(F.col("src").alias("user_id")).agg(F.hll_union_agg("sk").alias("sk"))
     return reach.select("user_id", (F.hll_sketch_estimate("sk") - 1).cast("double").alias("n_reach_estimate"))

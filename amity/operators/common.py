@@ -26,7 +26,9 @@ hot user:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from amity.operators.graph import friend_pairs
 from amity.operators.ordering import top_k
 from amity.operators.skew import lookup_join
-from amity.session import checkpoint_folder
+from amity.session import checkpoint_folder, materialize
 
 DEFAULT_HOT_USERS = 256
 
@@ -59,6 +61,11 @@ class EdgeIndex:
     degrees: DataFrame
     hot: dict[int, int]
 
+    @cached_property
+    def friends(self) -> DataFrame:
+        """The two-way pairs ``user_a < user_b``, grouped and stored once."""
+        return materialize(friend_pairs(self.edges), "pairs")
+
     def hot_degree(self, c: Column | str) -> Column:
         """The degree of a hot user, null for every other user."""
         if not self.hot:
@@ -204,13 +211,13 @@ def common_friend_counts_for(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
 def common_friends(edges: DataFrame, hot_users: int = DEFAULT_HOT_USERS) -> DataFrame:
     """For every two-way pair of a distinct edge set, the friends both list."""
     index = index_edges(edges, hot_users)
-    return common_friend_lists(friend_pairs(index.edges), index)
+    return common_friend_lists(index.friends, index)
 
 
 def common_friend_counts(edges: DataFrame, hot_users: int = DEFAULT_HOT_USERS) -> DataFrame:
     """For every two-way pair of a distinct edge set, how many both list."""
     index = index_edges(edges, hot_users)
-    return common_friend_counts_for(friend_pairs(index.edges), index)
+    return common_friend_counts_for(index.friends, index)
 
 
 def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -235,7 +242,7 @@ def profile_details(members: DataFrame, profiles: DataFrame, index: EdgeIndex) -
     """
     looked = lookup_join(
         members, "member", profiles, "user_id", ["name", "city"],
-        hot_ids=list(index.hot), spread_by=["user_a", "user_b"],
+        hot_ids=list(index.hot),
     )
     item = F.when(
         F.col("name").isNotNull(),
@@ -249,7 +256,7 @@ def profile_details(members: DataFrame, profiles: DataFrame, index: EdgeIndex) -
 def all_pair_details(index: EdgeIndex, profiles: DataFrame) -> DataFrame:
     """For every two-way pair sharing someone, name and city of each shared
     friend with a current profile."""
-    members = shared_members(friend_pairs(index.edges), index)
+    members = shared_members(index.friends, index)
     return profile_details(members, profiles, index)
 
 
@@ -267,14 +274,19 @@ def pair_friend_details(edges: DataFrame, profiles: DataFrame, user_a: int, user
         F.bool_or(F.col("src") == lo).alias("by_lo"),
         F.bool_or(F.col("src") == hi).alias("by_hi"),
     )
-    named = listed.join(profiles.select("user_id", "name", "city"), "user_id", "left")
     shared = F.col("by_lo") & F.col("by_hi")
     link = ((F.col("user_id") == hi) & F.col("by_lo")) | ((F.col("user_id") == lo) & F.col("by_hi"))
-    item = F.when(shared & F.col("name").isNotNull(), F.struct("user_id", "name", "city"))
-    one = named.agg(
-        F.count_if(link).alias("n_links"),
-        F.count_if(shared).alias("n_members"),
-        F.array_sort(F.collect_list(item)).alias("details"),
+    # The semi-join on the profiles' grouping key moves below their
+    # deduplication, so only lines of shared friends are deduplicated.
+    named = profiles.join(listed.where(shared), "user_id", "left_semi").where(F.col("name").isNotNull())
+    item = F.struct("user_id", "name", "city")
+    rows = named.select(F.lit(False).alias("link"), F.lit(False).alias("shared"), item.alias("item")).unionByName(
+        listed.select(link.alias("link"), shared.alias("shared")), allowMissingColumns=True
+    )
+    one = rows.agg(
+        F.count_if("link").alias("n_links"),
+        F.count_if("shared").alias("n_members"),
+        F.array_sort(F.collect_list("item")).alias("details"),
     )
     return one.where((F.col("n_links") == 2) & (F.col("n_members") > 0)).select(
         F.lit(lo).alias("user_a"), F.lit(hi).alias("user_b"), "details"
@@ -291,24 +303,6 @@ def _request_pairs(requests: DataFrame) -> DataFrame:
     )
 
 
-def _link_flags(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """``user_a, user_b, ab, ba``: which directions of each pair are edges."""
-    e = edges.select("src", "dst", F.lit(True).alias("_e"))
-    fwd = pairs.join(
-        e.select(F.col("src").alias("user_a"), F.col("dst").alias("user_b"), F.col("_e").alias("ab")),
-        ["user_a", "user_b"], "left",
-    )
-    both = fwd.join(
-        e.select(F.col("dst").alias("user_a"), F.col("src").alias("user_b"), F.col("_e").alias("ba")),
-        ["user_a", "user_b"], "left",
-    )
-    return both.select(
-        "user_a", "user_b",
-        F.coalesce("ab", F.lit(False)).alias("ab"),
-        F.coalesce("ba", F.lit(False)).alias("ba"),
-    )
-
-
 def batch_pair_details(requests: DataFrame, index: EdgeIndex, profiles: DataFrame) -> DataFrame:
     """Answer every look-up request whose users list each other and share
     someone: ``request_id, user_a, user_b, details``.
@@ -317,7 +311,7 @@ def batch_pair_details(requests: DataFrame, index: EdgeIndex, profiles: DataFram
     pair asked many times costs one expansion."""
     req = _request_pairs(requests).where(F.col("lo").isNotNull())
     pairs = req.select(F.col("lo").alias("user_a"), F.col("hi").alias("user_b")).distinct()
-    friends = _link_flags(pairs, index.edges).where(F.col("ab") & F.col("ba")).select("user_a", "user_b")
+    friends = pairs.join(index.friends, ["user_a", "user_b"], "left_semi")
     details = profile_details(shared_members(friends, index), profiles, index)
     return req.join(
         details.withColumnRenamed("user_a", "lo").withColumnRenamed("user_b", "hi"), ["lo", "hi"]
@@ -336,21 +330,51 @@ def pair_lookup_counts(requests: DataFrame, index: EdgeIndex) -> DataFrame:
         .distinct()
     )
     counts = common_friend_counts_for(pairs, index)
-    flags = _link_flags(pairs, index.edges)
-    answers = counts.join(flags, ["user_a", "user_b"]).select(
+    friends = index.friends.withColumn("linked", F.lit(True))
+    answers = counts.join(friends, ["user_a", "user_b"], "left").select(
         F.col("user_a").alias("lo"), F.col("user_b").alias("hi"),
-        (F.col("ab") & F.col("ba")).alias("are_friends"), "n_common",
+        F.coalesce("linked", F.lit(False)).alias("are_friends"), "n_common",
     )
     return req.join(answers, ["lo", "hi"], "left").select(
         "request_id", "user_a", "user_b", "are_friends", "n_common"
     )
 
 
-def changed_rows(now: DataFrame, before: DataFrame) -> DataFrame:
-    """Rows of ``now`` whose pair is absent from ``before`` or whose
-    ``common`` list differs; one shuffle-join on the pair key."""
-    old = before.select("user_a", "user_b", F.col("common").alias("_old"))
-    joined = now.join(old, ["user_a", "user_b"], "left")
-    return joined.where(
-        F.col("_old").isNull() | (F.col("_old") != F.col("common"))
-    ).select("user_a", "user_b", "common")
+def changed_common_friends(
+    edges: DataFrame, cutoff: dt.datetime, hot_users: int = DEFAULT_HOT_USERS
+) -> DataFrame:
+    """``user_a, user_b, common`` for the two-way pairs that are new, or
+    whose common friends changed, through edges first loaded at or after
+    ``cutoff``.
+
+    ``edges`` is an edge set with ``first_loaded_at``. Edges are only ever
+    added, so a pair can differ only if one of its users lists someone new:
+    these pairs alone are expanded, once, and kept if they are new or share
+    someone over a new edge.
+    """
+    stored = materialize(
+        edges.select("src", "dst", (F.col("first_loaded_at") >= F.lit(cutoff)).alias("is_new")), "edges"
+    )
+    index = index_edges(stored, hot_users)
+    new = stored.where("is_new").select("src", "dst", "is_new")
+    listing = new.select(F.col("src").alias("id")).distinct()
+    touched = materialize(
+        index.friends.join(listing, F.col("user_a") == F.col("id"), "left_semi").unionByName(
+            index.friends.join(listing, F.col("user_b") == F.col("id"), "left_semi")
+        ).distinct(),
+        "touched",
+    )
+    over = lambda a, b, name: new.select(F.col("src").alias(a), F.col("dst").alias(b), F.col("is_new").alias(name))
+    pairs = touched.join(over("user_a", "user_b", "n1"), ["user_a", "user_b"], "left").join(
+        over("user_b", "user_a", "n2"), ["user_a", "user_b"], "left"
+    ).withColumn("member", F.lit(None).cast("bigint"))
+    members = shared_members(touched, index).join(over("user_a", "member", "n1"), ["user_a", "member"], "left").join(
+        over("user_b", "member", "n2"), ["user_b", "member"], "left"
+    )
+    return (
+        pairs.unionByName(members)
+        .groupBy("user_a", "user_b")
+        .agg(F.array_sort(F.collect_list("member")).alias("common"), F.max(F.coalesce("n1", "n2")).alias("changed"))
+        .where("changed")
+        .drop("changed")
+    )

@@ -18,7 +18,6 @@ from amity.operators.common import (
     index_edges,
     shared_members,
 )
-from amity.operators.graph import friend_pairs
 from amity.operators.ordering import top_k_per_group
 from amity.operators.skew import lookup_join
 
@@ -37,14 +36,14 @@ def link_edges(pairs: DataFrame) -> DataFrame:
 
 def link_index(index: EdgeIndex) -> tuple[DataFrame, EdgeIndex]:
     """Two-way pairs of an edge set and an index over the link graph."""
-    pairs = friend_pairs(index.edges)
+    pairs = index.friends
     return pairs, index_edges(link_edges(pairs), hot_users=len(index.hot) or 256)
 
 
 def user_clustering(index: EdgeIndex) -> DataFrame:
     """``user_id, degree, triangles, clustering`` for every linked user."""
     pairs, links = link_index(index)
-    tri = shared_members(friend_pairs(links.edges), links).groupBy(
+    tri = shared_members(links.friends, links).groupBy(
         F.col("member").alias("user_id")
     ).agg(F.count(F.lit(1)).alias("triangles"))
     # Degrees in the link graph count both directions of every link.
@@ -64,8 +63,8 @@ def graph_summary(index: EdgeIndex) -> DataFrame:
     wedges = F.col("degree") * (F.col("degree") - 1) / 2
     return per_user.agg(
         F.count(F.lit(1)).alias("n_users"),
-        (F.sum("degree") / 2).cast("long").alias("n_pairs"),
-        (F.sum("triangles") / 3).cast("long").alias("n_triangles"),
+        F.coalesce((F.sum("degree") / 2).cast("long"), F.lit(0)).alias("n_pairs"),
+        F.coalesce((F.sum("triangles") / 3).cast("long"), F.lit(0)).alias("n_triangles"),
         F.sum(wedges).alias("_wedges"),
         F.avg("clustering").alias("avg_clustering"),
     ).select(
@@ -91,13 +90,13 @@ def pair_jaccard(index: EdgeIndex) -> DataFrame:
     lists: ``out(a) + out(b) - n_common - 2``. Out-degrees of hub users are
     looked up map-side.
     """
-    counts = common_friend_counts_for(friend_pairs(index.edges), index)
+    counts = common_friend_counts_for(index.friends, index)
     outs = out_degrees(index.edges)
     hot = list(index.hot)
     with_a = lookup_join(counts, "user_a", outs.withColumnRenamed("out_degree", "out_a"),
-                         "user_id", ["out_a"], hot, ["user_b"])
+                         "user_id", ["out_a"], hot)
     with_b = lookup_join(with_a, "user_b", outs.withColumnRenamed("out_degree", "out_b"),
-                         "user_id", ["out_b"], hot, ["user_a"])
+                         "user_id", ["out_b"], hot)
     union = F.col("out_a") + F.col("out_b") - F.col("n_common") - 2
     return with_b.select(
         "user_a", "user_b", "n_common", union.alias("n_union"),
@@ -108,7 +107,7 @@ def pair_jaccard(index: EdgeIndex) -> DataFrame:
 
 def closest_friends(index: EdgeIndex, k: int = 5) -> DataFrame:
     """Each user's ``k`` two-way friends sharing the most listed friends."""
-    counts = common_friend_counts_for(friend_pairs(index.edges), index)
+    counts = common_friend_counts_for(index.friends, index)
     both = counts.select(
         F.explode(
             F.array(
@@ -130,11 +129,11 @@ def same_city_share(index: EdgeIndex, profiles: DataFrame) -> DataFrame:
     """Share of each profiled user's two-way friends who live in their city.
 
     Cities match after trimming white space and ignoring letter case."""
-    links = link_edges(friend_pairs(index.edges))
+    links = link_edges(index.friends)
     cities = profiles.select("user_id", _city_key("city").alias("city"))
     hot = list(index.hot)
     with_v = lookup_join(links, "dst", cities.withColumnRenamed("city", "city_v"),
-                         "user_id", ["city_v"], hot, ["src"])
+                         "user_id", ["city_v"], hot)
     with_u = lookup_join(with_v, "src", cities.withColumn("has_u", F.lit(True)).withColumnRenamed("city", "city_u"),
                          "user_id", ["city_u", "has_u"], hot, ["dst"])
     per_user = with_u.where(F.col("has_u")).groupBy(F.col("src").alias("user_id")).agg(

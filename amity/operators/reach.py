@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.common import EdgeIndex, index_edges
-from amity.operators.graph import friend_pairs
 from amity.operators.metrics import link_edges
 from amity.operators.skew import lookup_join
 
@@ -35,7 +34,7 @@ def two_hop_reach(index: EdgeIndex, hot_bits: int = MAX_HOT_BITS) -> DataFrame:
     """``user_id, n_friends, n_reach`` for every user with a two-way friend."""
     if not 0 <= hot_bits <= MAX_HOT_BITS:
         raise ValueError(f"hot_bits must be between 0 and {MAX_HOT_BITS}")
-    links = index_edges(link_edges(friend_pairs(index.edges)), hot_users=hot_bits)
+    links = index_edges(link_edges(index.friends), hot_users=hot_bits)
     spark = links.edges.sparkSession
     hot = list(links.hot)
     bit_of = {h: 1 << i for i, h in enumerate(hot)}
@@ -80,8 +79,8 @@ def two_hop_reach(index: EdgeIndex, hot_bits: int = MAX_HOT_BITS) -> DataFrame:
     distinct = members.groupBy("user_id", "w").agg(F.lit(1).alias("_one")).drop("_one")
     t_of = masks.select(F.col("user_id").alias("w_id"), F.col("t").alias("t_w"))
     s_of = masks.select(F.col("user_id").alias("u_id"), F.col("s").alias("s_u"))
-    tagged = lookup_join(distinct, "w", t_of, "w_id", ["t_w"], hot, ["user_id"])
-    tagged = lookup_join(tagged, "user_id", s_of, "u_id", ["s_u"], hot, ["w"])
+    tagged = lookup_join(distinct, "w", t_of, "w_id", ["t_w"], hot)
+    tagged = lookup_join(tagged, "user_id", s_of, "u_id", ["s_u"], hot)
     outside = tagged.where(F.coalesce("t_w", F.lit(0)).bitwiseAND(F.col("s_u")) == 0)
     cold_part = outside.groupBy("user_id").agg(F.count(F.lit(1)).alias("b"))
 

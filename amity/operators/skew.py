@@ -6,21 +6,16 @@ lookup below splits the keys into a bounded set of known hot keys and the
 rest:
 
 * rows with a hot key get their values from the lookup rows of the hot keys
-  only, broadcast (at most ``len(hot_ids)`` rows) and joined map-side;
-* for the shuffled join those rows carry a negative, never-matching key
-  spread over ``SPREAD`` values by a hash of other columns, so they scatter
-  over all tasks instead of landing on one.
-
-Ids are positive, so a negative key never matches a lookup row.
+  only, broadcast (at most ``len(hot_ids)`` rows) and joined map-side; they
+  and their values never enter a shuffle;
+* the other rows take the shuffled join, on keys of bounded frequency.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPREAD = 4096
-
 
 def lookup_join(
     df: DataFrame,
@@ -29,30 +24,22 @@ def lookup_join(
     lookup_key: str,
     values: list[str],
     hot_ids: list[int],
-    spread_by: list[str],
 ) -> DataFrame:
     """Left-join ``values`` of ``lookup`` onto ``df`` where ``df[key]`` equals
     ``lookup[lookup_key]``; ``lookup`` must be unique on its key.
 
     ``hot_ids`` are the keys expected to be frequent in ``df`` (a bounded
-    list); ``spread_by`` are columns of ``df`` hashed to scatter their rows.
+    list).
     """
-    vals = lookup.select(F.col(lookup_key).alias("_lk"), *values)
+    names = {v: f"_v_{v}" for v in values}
+    vals = lookup.select(F.col(lookup_key).alias("_lk"), *(F.col(v).alias(n) for v, n in names.items()))
+    match = F.col(key) == F.col("_lk")
+    out = [*map(F.col, df.columns), *(F.col(n).alias(v) for v, n in names.items())]
     if not hot_ids:
-        return df.join(vals, df[key] == F.col("_lk"), "left").drop("_lk")
+        return df.join(vals, match, "left").select(*out)
 
-    hot = F.col(key).isin(hot_ids)
-    hot_vals = vals.where(F.col("_lk").isin(hot_ids)).select(
-        F.col("_lk").alias("_hk"), *[F.col(v).alias(f"_h_{v}") for v in values]
-    )
+    hot = F.coalesce(F.col(key).isin(hot_ids), F.lit(False))
     # Bounded by len(hot_ids) rows, so the broadcast is safe at any scale.
-    with_hot = df.join(F.broadcast(hot_vals), F.col(key) == F.col("_hk"), "left")
-    scatter: Column = -1 - F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD))
-    joined = with_hot.withColumn(
-        "_jk", F.when(hot, scatter).otherwise(F.col(key))
-    ).join(vals, F.col("_jk") == F.col("_lk"), "left")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[F.coalesce(F.col(f"_h_{v}"), F.col(v)).alias(v) for v in values],
-    )
-    return out
+    hot_vals = F.broadcast(vals.where(F.col("_lk").isin(hot_ids)))
+    with_hot = df.where(hot).join(hot_vals, match, "left").select(*out)
+    return with_hot.unionByName(df.where(~hot).join(vals, match, "left").select(*out))

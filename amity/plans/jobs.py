@@ -17,8 +17,8 @@ from amity.plans.inputs import adjacency_lines, profile_lines
 from amity.sources.adjacency import adjacency_edges, adjacency_rejects
 from amity.sources.feed import distinct_edges, edge_set
 from amity.sources.profiles import current_profiles, profile_rejects
-from amity.sources.reports import write_report
-from amity.sources.tables import FRIEND_EDGES, spread
+from amity.sources.reports import read_report, write_report
+from amity.sources.tables import FRIEND_EDGES
 
 
 def pair_order() -> list:
@@ -34,7 +34,7 @@ def run_common_friends(spark: SparkSession, adjacency_path: str, out_path: str)
     """Write the common-friends report: ``a,b<TAB>c1, c2`` per two-way pair,
     ordered by ``user_a`` then ``user_b``."""
     index = text_edge_index(spark, adjacency_path)
-    result = common.common_friend_lists(common.friend_pairs(index.edges), index)
+    result = common.common_friend_lists(index.friends, index)
     write_report(result, out_path, "common_friends", order=pair_order())
     return result
 
@@ -43,9 +43,9 @@ def run_top_pairs(spark: SparkSession, adjacency_path: str, out_path: str, k: in
     """Write every pair's shared-friend count to ``<out>/temp`` and the top
     ``k`` lines, in order, to ``<out>/final``."""
     index = text_edge_index(spark, adjacency_path)
-    counts = common.common_friend_counts_for(common.friend_pairs(index.edges), index)
+    counts = common.common_friend_counts_for(index.friends, index)
     write_report(counts, f"{out_path}/temp", "pair_counts")
-    top = common.top_pairs(counts, k)
+    top = common.top_pairs(read_report(spark, f"{out_path}/temp", "pair_counts"), k)
     write_report(top, f"{out_path}/final", "pair_counts", order=[F.asc("position")], single_file=True)
     return top
 
@@ -126,7 +126,7 @@ def write_table(df: DataFrame, path: str, keys: list[str] | None = None) -> None
 
 def feed_rows(spark: SparkSession, feed_path: str) -> DataFrame:
     """Feed rows from a Parquet table or folder, with the declared schema."""
-    return spread(spark.read.schema(FRIEND_EDGES).parquet(feed_path))
+    return spark.read.schema(FRIEND_EDGES).parquet(feed_path)
 
 
 def run_adjacency_to_edges(spark: SparkSession, adjacency_path: str, out_path: str) -> DataFrame:
@@ -167,7 +167,7 @@ def run_edge_set(spark: SparkSession, feed_path: str, out_path: str) -> DataFram
 def run_edge_common_friend_counts(spark: SparkSession, feed_path: str, out_path: str) -> DataFrame:
     """Store the shared-friend count of every two-way pair of the feed."""
     index = common.index_edges(distinct_edges(feed_rows(spark, feed_path)))
-    counts = common.common_friend_counts_for(common.friend_pairs(index.edges), index)
+    counts = common.common_friend_counts_for(index.friends, index)
     write_table(counts, out_path, keys=["user_a"])
     return counts
 
@@ -183,11 +183,7 @@ def update_common_friends_table(
     update writes only the changed rows.
     """
     feed = feed_rows(spark, feed_path)
-    now_index = common.index_edges(distinct_edges(feed))
-    old_index = common.index_edges(distinct_edges(feed.where(F.col("loaded_at") < F.lit(cutoff))))
-    now = common.common_friend_lists(common.friend_pairs(now_index.edges), now_index)
-    before = common.common_friend_lists(common.friend_pairs(old_index.edges), old_index)
-    changed = common.changed_rows(now, before)
+    changed = common.changed_common_friends(edge_set(feed), cutoff)
     version = cutoff.strftime("%Y%m%dT%H%M%S")
     changed.write.mode("errorifexists").parquet(f"{table_path}/version={version}")
     return changed

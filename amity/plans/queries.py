@@ -56,13 +56,13 @@ def adjacency_to_edges(spark: SparkSession, folder: str) -> DataFrame:
 def common_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Friends shared by every two-way pair of the adjacency files."""
     index = _text_index(Tables(spark, folder))
-    return common.common_friend_lists(graph.friend_pairs(index.edges), index)
+    return common.common_friend_lists(index.friends, index)
 
 
 def top_pairs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` pairs of the adjacency files that share the most friends."""
     index = _text_index(Tables(spark, folder))
-    counts = common.common_friend_counts_for(graph.friend_pairs(index.edges), index)
+    counts = common.common_friend_counts_for(index.friends, index)
     return common.top_pairs(counts, k)
 
 
@@ -142,13 +142,13 @@ def one_way_edges(spark: SparkSession, folder: str) -> DataFrame:
 def edge_common_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Friends both users list, for every two-way pair of the feed."""
     index = _feed_index(Tables(spark, folder))
-    return common.common_friend_lists(graph.friend_pairs(index.edges), index)
+    return common.common_friend_lists(index.friends, index)
 
 
 def edge_common_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many friends both users list, for every two-way pair of the feed."""
     index = _feed_index(Tables(spark, folder))
-    return common.common_friend_counts_for(graph.friend_pairs(index.edges), index)
+    return common.common_friend_counts_for(index.friends, index)
 
 
 def edge_top_pairs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -218,13 +218,7 @@ def incremental_common_friends(
     spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Common-friend rows that are new or changed since ``cutoff``."""
-    feed = Tables(spark, folder).feed()
-    before = feed.where(F.col("loaded_at") < F.lit(cutoff))
-    idx_all = common.index_edges(feed_src.distinct_edges(feed))
-    idx_old = common.index_edges(feed_src.distinct_edges(before))
-    now = common.common_friend_lists(graph.friend_pairs(idx_all.edges), idx_all)
-    old = common.common_friend_lists(graph.friend_pairs(idx_old.edges), idx_old)
-    return common.changed_rows(now, old)
+    return common.changed_common_friends(feed_src.edge_set(Tables(spark, folder).feed()), cutoff)
 
 
 # Profiles and quality ---------------------------------------------------------

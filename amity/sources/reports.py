@@ -75,7 +75,7 @@ def write_report(
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("value string").text(path)
+    return spark.read.schema("value string").option("lineSep", "\n").text(path)
 
 
 def _ids(text: Column, sep: str) -> Column:

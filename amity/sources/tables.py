@@ -37,44 +37,36 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema, spread
-    over the cluster when its files are fewer than the cores."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that is narrower than the cluster over all cores.
-
-    A large table arrives in many files and splits, and is returned as is.
-    A table held in a few unsplittable files would otherwise run all parsing
-    and partial aggregation in a few tasks; it is redistributed round-robin
-    (a cheap shuffle of the raw rows) before the heavy per-row work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read table ``name`` from ``folder`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id, file_name, line_no, loaded_at, line`` rows.
 
-    A file's lines are ordered by the offset of the split that holds them,
-    then by their position within the split, and numbered from 1 per file
-    (one window per file, so a file is numbered by one task). ``loaded_at``
-    is the file's modification time; ``line_id`` is a hash of file and line
+    Lines end at ``\\n`` only; a carriage return stays part of its line. A
+    large file is read in splits by different tasks. Each split counts its
+    lines, and a line's number is the count of the file's earlier splits plus
+    its place in its own, so no task handles a whole file. ``loaded_at`` is
+    the file's modification time; ``line_id`` is a hash of file and line
     number.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    numbered = raw.withColumn(
-        "line_no",
-        F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_pos")).cast("long"),
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["file_name", "_block"]).withColumn(
+        "line_no", F.col("_before") + F.col("_pos") - F.col("_first") + 1
     )
     return numbered.select(
         F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "loaded_at", "line"

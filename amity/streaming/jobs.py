@@ -8,10 +8,10 @@ Two kinds of stored table are used:
 
 * append-only tables written by Spark's file sink, which records committed
   batches in its own log (exactly once);
-* ``KeyedTable``: an upsert table stored as one folder per micro-batch
-  (``batch_id=N``). A replayed batch overwrites its own folder with the same
-  rows, and readers resolve the current row of each key with a combinable
-  ``max`` over the key's versions, so no batch rewrites the whole table.
+* ``BatchTable``: one folder per micro-batch and a snapshot of all rows now
+  and then. A replayed batch overwrites its own folder with the same rows,
+  and readers combine a key's rows with a combinable aggregate, so no batch
+  rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -34,31 +34,84 @@ def table_files(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-@dataclass
-class KeyedTable:
-    """An upsert table keyed by ``keys``, one folder per micro-batch.
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or nothing if it was never written. Any other
+    trouble with it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
 
-    ``order`` names the columns that decide which version of a key is
-    current (the greatest wins); ``batch_id`` breaks ties, so later batches
-    replace earlier ones.
+@dataclass
+class BatchTable:
+    """A table kept as one folder of rows per micro-batch, and snapshots.
+
+    Readers combine the rows of all batches to one row per key. After every
+    ``snapshot_every`` batches the combined rows are stored as a snapshot,
+    and readers start from the latest one, so they never read more than that
+    many batches besides it. Older folders are not read any more and may be
+    removed by whoever owns the storage.
     """
 
     path: str
     keys: list[str]
-    order: list[str] | None = None
+    snapshot_every: int = 20
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Store a batch; a replayed one replaces its own folder."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
+        if (batch_id + 1) % self.snapshot_every == 0:
+            rows = self._rows(batch.sparkSession, batch_id)
+            self.combined(rows).write.mode("overwrite").parquet(f"{self.path}/snapshots/through={batch_id}")
+
+    def _rows(self, spark: SparkSession, before_snapshot: int | None = None) -> DataFrame:
+        batches, snapshots = spark.read.parquet(f"{self.path}/batches"), stored(spark, f"{self.path}/snapshots")
+        if snapshots is not None and before_snapshot is not None:
+            snapshots = snapshots.where(F.col("through") < before_snapshot)
+        # Reads folder names only.
+        through = None if snapshots is None else snapshots.select("through").distinct().agg(F.max("through")).first()[0]
+        if through is None:
+            return batches
+        latest = snapshots.where(F.col("through") == through).withColumnRenamed("through", "batch_id")
+        return latest.unionByName(batches.where(F.col("batch_id") > through))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.parquet(self.path)
-        payload = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
+        return self.combined(self._rows(spark))
+
+
+@dataclass
+class KeyedTable(BatchTable):
+    """An upsert table: of each key's rows the latest counts.
+
+    ``order`` names the columns that decide which row that is (the greatest
+    wins); later batches win ties.
+    """
+
+    order: list[str] | None = None
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        payload = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         rank = [*(self.order or []), "batch_id"]
         value = F.struct(*[F.col(c) for c in rank], *[F.col(c).alias(f"_v_{c}") for c in payload])
-        latest = versions.groupBy(*self.keys).agg(F.max(value).alias("_v"))
+        latest = rows.groupBy(*self.keys).agg(F.max(value).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v._v_{c}").alias(c) for c in payload])
 
 
+@dataclass
+class CounterTable(BatchTable):
+    """A table of counters: each key's rows are added up."""
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        counters = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in counters])
+
+
 def _start(stream, checkpoint: str, once: bool) -> StreamingQuery:
     writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -169,12 +222,11 @@ def track_degrees(
     new_edges = usable_rows(reader.parquet(source)).select("src", "dst").dropDuplicates(["src", "dst"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("src", "dst")
-        try:
-            earlier = spark.read.parquet(edges_path).where(F.col("batch_id") < batch_id).select("src", "dst")
-        except AnalysisException:
-            # No batch has been stored yet.
-            earlier = spark.createDataFrame([], "src bigint, dst bigint")
+        # Stored first, so that its source is read and deduplicated once.
+        batch.select("src", "dst").write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
+        edges = spark.read.parquet(edges_path)
+        earlier = edges.where(F.col("batch_id") < batch_id).select("src", "dst")
+        batch = edges.where(F.col("batch_id") == batch_id).select("src", "dst")
         completes_old = batch.alias("b").join(
             earlier.alias("r"), (F.col("b.src") == F.col("r.dst")) & (F.col("b.dst") == F.col("r.src")), "left_semi"
         )
@@ -192,27 +244,14 @@ def track_degrees(
             .unionByName(pairs.select(F.explode(F.array("src", "dst")).alias("user_id"), zero.alias("out_degree"), zero.alias("in_degree"), ones.alias("friend_count")))
             .groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("out_degree", "in_degree", "friend_count")])
         )
-        batch.write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
-        deltas.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
+        CounterTable(deltas_path, ["user_id"]).write_batch(deltas, batch_id)
 
     return _start(new_edges.writeStream.foreachBatch(apply), checkpoint, once)
 
 
 def read_degrees(spark: SparkSession, deltas_path: str) -> DataFrame:
     """The degree table: the sum of all batches' deltas per user."""
-    return spark.read.parquet(deltas_path).groupBy("user_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("out_degree", "in_degree", "friend_count")]
-    )
-
-
-def _pairs_of(edges: DataFrame) -> DataFrame:
-    """Two-way pairs ``user_a < user_b`` of a distinct edge set."""
-    e = edges.select("src", "dst")
-    return e.alias("f").join(
-        e.alias("r"), (F.col("f.src") == F.col("r.dst")) & (F.col("f.dst") == F.col("r.src"))
-    ).where(F.col("f.src") < F.col("f.dst")).select(
-        F.col("f.src").alias("user_a"), F.col("f.dst").alias("user_b")
-    )
+    return CounterTable(deltas_path, ["user_id"]).read(spark)
 
 
 def track_common_counts(
@@ -224,69 +263,78 @@ def track_common_counts(
 
     Streaming state drops repeated edges, so a batch holds only new edges.
     For a pair that was already two-way, each new shared friend ``w`` adds
-    one: a new edge ``s -> w`` credits every partner ``x`` of ``s`` that lists
-    ``w`` (once, when both ``s -> w`` and ``x -> w`` are new). A pair that
-    becomes two-way in the batch gets its whole count, expanded from the
-    user with the shorter list. Counts are the sums of the stored deltas.
+    one: a new edge ``s -> w`` credits every partner of ``s`` that lists
+    ``w`` (once, when both edges to ``w`` are new). These are found from the
+    shorter side, the partners of ``s`` or the users who list ``w``, so a hub
+    on one side costs nothing. A pair that becomes two-way in the batch gets
+    its whole count, expanded from the user with the shorter list.
     """
     reader = spark.readStream.schema(FRIEND_EDGES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     new_edges = usable_rows(reader.parquet(source)).select("src", "dst").dropDuplicates(["src", "dst"])
+    named = lambda df, a, b: df.select(F.col("src").alias(a), F.col("dst").alias(b))
+    size = lambda df, key, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select("src", "dst")
-        try:
-            old = spark.read.parquet(edges_path).where(F.col("batch_id") < batch_id).select("src", "dst")
-        except AnalysisException:
-            # No batch has been stored yet.
-            old = spark.createDataFrame([], "src bigint, dst bigint")
-        now = old.unionByName(b)
-        old_pairs = _pairs_of(old)
-        partners = old_pairs.select(F.col("user_a").alias("s"), F.col("user_b").alias("x")).unionByName(
-            old_pairs.select(F.col("user_b").alias("s"), F.col("user_a").alias("x"))
+        # Stored first, so that its source is read and deduplicated once.
+        batch.select("src", "dst").write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
+        edges = spark.read.parquet(edges_path).where(F.col("batch_id") <= batch_id)
+        now = edges.select("src", "dst")
+        old = edges.where(F.col("batch_id") < batch_id).select("src", "dst")
+        b = edges.where(F.col("batch_id") == batch_id).select("src", "dst")
+
+        # Earlier partners of the users with new edges, and who lists the
+        # users these edges lead to.
+        new = named(b, "s", "w")
+        partners = (
+            named(old, "s", "x")
+            .join(new.select("s").distinct(), "s", "left_semi")
+            .join(old.select(F.col("dst").alias("s"), F.col("src").alias("x")), ["s", "x"], "left_semi")
         )
-        # New shared friends of pairs that were already two-way.
-        cand = b.select(F.col("src").alias("s"), F.col("dst").alias("w")).join(partners, "s")
-        listed = cand.join(now.select(F.col("src").alias("x"), F.col("dst").alias("w")), ["x", "w"], "left_semi")
-        both_new = listed.join(
-            b.select(F.col("src").alias("x"), F.col("dst").alias("w"), F.lit(True).alias("x_new")), ["x", "w"], "left"
+        listers = named(now, "x", "w").join(new.select("w").distinct(), "w", "left_semi")
+        sized = new.join(size(partners, "s", "n_partners"), "s").join(size(listers, "w", "n_listers"), "w")
+        from_s = F.col("n_partners") <= F.col("n_listers")
+        shared = (
+            sized.where(from_s).select("s", "w").join(partners, "s").join(listers, ["x", "w"], "left_semi")
+            .unionByName(sized.where(~from_s).select("s", "w").join(listers, "w").join(partners, ["s", "x"], "left_semi"))
         )
+        both_new = shared.join(named(b, "x", "w").withColumn("x_new", F.lit(True)), ["x", "w"], "left")
         credited = both_new.where(F.col("x_new").isNull() | (F.col("s") < F.col("x"))).select(
             F.least("s", "x").alias("user_a"), F.greatest("s", "x").alias("user_b"), F.lit(1).cast("long").alias("n")
         )
+
         # Pairs that became two-way in this batch: their whole count.
-        fresh = _pairs_of(now).join(old_pairs, ["user_a", "user_b"], "left_anti")
+        fresh = (
+            b.join(named(now, "dst", "src"), ["src", "dst"], "left_semi")
+            .select(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
+            .distinct()
+        )
         ends = fresh.select(F.explode(F.array("user_a", "user_b")).alias("src")).distinct()
-        outs = now.join(ends, "src", "left_semi").groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+        outs = size(now.join(ends, "src", "left_semi"), "src", "d")
         o = (
-            fresh.join(outs.select(F.col("src").alias("user_a"), F.col("d").alias("da")), "user_a", "left")
-            .join(outs.select(F.col("src").alias("user_b"), F.col("d").alias("db")), "user_b", "left")
+            fresh.join(outs.select(F.col("src").alias("user_a"), F.col("d").alias("da")), "user_a")
+            .join(outs.select(F.col("src").alias("user_b"), F.col("d").alias("db")), "user_b")
         )
-        a_low = F.coalesce("da", F.lit(0)) <= F.coalesce("db", F.lit(0))
+        a_low = F.col("da") <= F.col("db")
         oriented = o.select(
             "user_a", "user_b",
             F.when(a_low, F.col("user_a")).otherwise(F.col("user_b")).alias("x"),
             F.when(a_low, F.col("user_b")).otherwise(F.col("user_a")).alias("y"),
         )
-        members = oriented.join(now.select(F.col("src").alias("x"), F.col("dst").alias("w")), "x").join(
-            now.select(F.col("src").alias("y"), F.col("dst").alias("w")), ["y", "w"], "left_semi"
-        )
+        members = oriented.join(named(now, "x", "w"), "x").join(named(now, "y", "w"), ["y", "w"], "left_semi")
         whole = fresh.select("user_a", "user_b", F.lit(0).cast("long").alias("n")).unionByName(
             members.select("user_a", "user_b", F.lit(1).cast("long").alias("n"))
         )
         deltas = credited.unionByName(whole).groupBy("user_a", "user_b").agg(F.sum("n").alias("n_common"))
-        deltas.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
-        b.write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
+        CounterTable(deltas_path, ["user_a", "user_b"]).write_batch(deltas, batch_id)
 
     return _start(new_edges.writeStream.foreachBatch(apply), checkpoint, once)
 
 
 def read_common_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
     """The count table: the sum of all batches' deltas per pair."""
-    return spark.read.parquet(deltas_path).groupBy("user_a", "user_b").agg(
-        F.sum("n_common").cast("long").alias("n_common")
-    )
+    return CounterTable(deltas_path, ["user_a", "user_b"]).read(spark)
 
 
 def _daily_rows(feed: DataFrame) -> DataFrame:
@@ -351,12 +399,8 @@ def track_daily_friendships(
         closed = state.where(
             (F.unix_date("day").cast("long") + 3) * F.lit(86_400_000_000) <= F.unix_micros(F.lit(clock))
         )
-        try:
-            done = spark.read.parquet(emitted_path).where(F.col("batch_id") < batch_id).select("day")
-            closed = closed.join(done, "day", "left_anti")
-        except AnalysisException:
-            # Nothing emitted yet.
-            pass
+        if (done := stored(spark, emitted_path)) is not None:
+            closed = closed.join(done.where(F.col("batch_id") < batch_id).select("day"), "day", "left_anti")
         closed.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
 
     return _start(feed.writeStream.foreachBatch(apply), checkpoint, once)

@@ -29,8 +29,10 @@ def test_birth_year_imputation_beats_the_median_on_holdout(spark):
     mae = sum(abs(pred[u] - dob[u].year) for u in holdout) / len(holdout)
     base = sum(abs(median - dob[u].year) for u in holdout) / len(holdout)
     assert holdout and mae <= 0.8 * base
-    # Every user with a missing date and a friend is predicted.
-    assert all(u in pred for u, d in dob.items() if d is None and u in pred) and len(pred) > len(holdout)
+    # Every user with a missing date is predicted if a friend's year is known.
+    known = {u for u, d in dob.items() if d is not None and u % 5 != 0}
+    missing = {u for u, d in dob.items() if d is None}
+    assert {u for u, friends in _links(where).items() if u in missing and friends & known} <= set(pred)
 
 
 def _links(where):

@@ -87,11 +87,26 @@ def test_core_numbers(graph_case):
     assert got == core
 
 
-def test_label_propagation_labels_every_user_with_a_member_id(graph_case):
-    index, adj = graph_case
-    got = {r.user_id: r.community_id for r in iterative.label_propagation(index, rounds=5).collect()}
-    assert set(got) == set(adj)
-    assert set(got.values()) <= set(adj)
+def test_label_propagation_recovers_circles_around_a_hub(spark):
+    # Ten circles of eight friends each, one link between neighbouring
+    # circles, and a hub befriended by nine users in ten.
+    circles = [list(range(100 * c + 10, 100 * c + 18)) for c in range(10)]
+    links = {(a, b) for c in circles for a in c for b in c if a < b}
+    links |= {(circles[c][0], circles[c + 1][7]) for c in range(9)}
+    links |= {(1, u) for c in circles for u in c if u % 10 != 3}
+    both = [*links, *((b, a) for a, b in links)]
+    index = common.index_edges(spark.createDataFrame(both, "src long, dst long"), hot_users=4)
+    got = {r.user_id: r.community_id for r in iterative.label_propagation(index).collect()}
+    assert set(got) == {1, *(u for c in circles for u in c)}
+    assert all(len({got[u] for u in c}) == 1 for c in circles)
+    assert len({got[c[0]] for c in circles}) == 10
+
+
+def test_long_chain_is_one_component(spark):
+    chain = [(i, i + 1) for i in range(1, 1500)] + [(i + 1, i) for i in range(1, 1500)]
+    index = common.index_edges(spark.createDataFrame(chain, "src long, dst long"))
+    got = iterative.connected_components(index).collect()
+    assert len(got) == 1500 and {r.component_id for r in got} == {1}
 
 
 def test_edge_trussness(graph_case):

@@ -100,7 +100,8 @@ def test_common_counts_resume_and_match_batch(spark, scratch):
     rng = random.Random(5)
     rows = []
     for i in range(400):
-        a, b = rng.randrange(1, 30), rng.randrange(1, 30)
+        # User 1 is a hub that most others befriend.
+        a, b = (1 if rng.random() < 0.3 else rng.randrange(1, 30)), rng.randrange(1, 60)
         rows.append((a, b, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i + 1)))
         if rng.random() < 0.7:
             rows.append((b, a, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i + 2)))
@@ -143,3 +144,26 @@ def test_daily_friendships_emit_closed_days_once(spark, scratch):
     assert sorted(emitted) == sorted(set(emitted))
     # The last clock is May 10: May 8 closes on May 11 and stays open.
     assert dt.date(2024, 5, 1) in emitted and dt.date(2024, 5, 8) not in emitted
+
+
+def test_snapshots_hold_one_row_per_key_and_change_no_answer(spark, scratch):
+    latest = jobs.KeyedTable(f"{scratch}/latest", ["id"], snapshot_every=2, order=["at"])
+    total = jobs.CounterTable(f"{scratch}/total", ["id"], snapshot_every=2)
+    batches = [[(1, 5), (2, 1)], [(1, 4), (3, 1)], [(2, 1), (3, 9)], [(1, 1)], [(4, 4)]]
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "id long, at long")
+        for table in (latest, total):
+            table.write_batch(batch, i)
+            table.write_batch(batch, i)  # a replay
+    assert rows_of(latest.read(spark)) == [(1, 5), (2, 1), (3, 9), (4, 4)]
+    assert rows_of(total.read(spark)) == [(1, 10), (2, 2), (3, 10), (4, 4)]
+    assert spark.read.parquet(f"{scratch}/total/snapshots/through=3").count() == 3
+
+
+def test_broken_stored_table_is_an_error(spark, scratch):
+    import pytest
+
+    spark.createDataFrame([("x",)], "value string").write.text(f"{scratch}/t")
+    assert jobs.stored(spark, f"{scratch}/none") is None
+    with pytest.raises(Exception):
+        jobs.stored(spark, f"{scratch}/t").collect()
