@@ -96,12 +96,18 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _likely_partners(classes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """``block, id, partners``: pairs that their MinHash values leave likely."""
+    """``block, id, partners``: pairs that their MinHash values leave likely,
+    each under one of the two. The other has a row there too, maybe without
+    partners."""
     width = 4 * ROWS_PER_BAND
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width)))
+    # Most buckets hold one class; signatures follow only to the others.
     bands = classes.select(
         "id", "signature", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    ).withColumn("bucket", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width))))
-    blocks = materialize(paired_blocks(bands, "bucket", "id", PART_ROWS), "bands")
+    ).select("id", "band", bucket.alias("bucket"))
+    blocks = materialize(
+        paired_blocks(bands, "bucket", "id", PART_ROWS).join(classes.select("id", "signature"), "id"), "bands"
+    )
     least = {k: least_matches(k, threshold, tolerance) for k in range(STEP, HASHES + 1, STEP)}
 
     def pruned(table: pa.Table) -> pa.Table:
@@ -131,6 +137,10 @@ def _likely_partners(classes: DataFrame, threshold: float, tolerance: float) ->
                 found[0].append(block[start])
                 found[1].append(ids[i[a]])
                 found[2].append(ids[j[a:b]])
+            for k in np.setdiff1d(j, i):
+                found[0].append(block[start])
+                found[1].append(ids[k])
+                found[2].append(ids[:0])
         return pa.table(
             [pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.list_(pa.int64()))],
             ["block", "id", "partners"],
@@ -142,7 +152,7 @@ def _likely_partners(classes: DataFrame, threshold: float, tolerance: float) ->
 def _verified(docs: DataFrame, classes: DataFrame, likely: DataFrame, n: int, threshold: float) -> DataFrame:
     """``id, other, n_links``: for each block, how many documents a class is
     linked with there, and the smallest class it is connected with."""
-    members = likely.select("block", F.explode(F.array_append("partners", F.col("id"))).alias("id")).distinct()
+    members = likely.select("block", "id").distinct()
 
     def grams(texts: pa.Array) -> pa.Array:
         return pa.array([ngram_set(t.as_py(), n).tobytes() for t in texts], pa.binary())

@@ -61,24 +61,21 @@ def _placed(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column("id"),
-                            batch.column("copies"),
-                            batch.column("vector"),
                             pa.array(np.full(len(x), b, np.int32)),
                             pa.array((cell - (not home)) * blocks + b),
                             pa.array(np.full(len(x), home)),
                         ],
-                        ["id", "copies", "vector", "subspace", "cell", "home"],
+                        ["id", "subspace", "cell", "home"],
                     )
 
-    return vectors.mapInArrow(
-        placed, "id long, copies long, vector array<float>, subspace int, cell long, home boolean"
-    )
+    return vectors.select("id", "vector").mapInArrow(placed, "id long, subspace int, cell long, home boolean")
 
 
-def _links(placed: DataFrame, size: int, threshold: float) -> DataFrame:
+def _links(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
     """``id, other, n_links``: for each block of members, how many vectors
     one is linked with there and the smallest id it is connected with."""
-    blocks = materialize(paired_blocks(placed, "cell", "id", PART_ROWS), "cells")
+    placed = materialize(_placed(vectors, size, threshold), "places")
+    blocks = materialize(paired_blocks(placed, "cell", "id", PART_ROWS).join(vectors, "id"), "cells")
     spans = [slice(s, s + BLOCK_SIZE) for s in range(0, size, BLOCK_SIZE)]
     # A little wider than the exact shares; every pair is verified after.
     shares = [(2 - 2 * threshold) * (min(size, s.stop) - s.start) / size + 1e-5 for s in spans]
@@ -160,7 +157,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     sizes = sorted(r[0] for r in classes.select(F.size("vector")).distinct().collect())
     links = None
     for size in sizes:
-        some = _links(_placed(classes.where(F.size("vector") == size), size, threshold), size, threshold)
+        some = _links(classes.where(F.size("vector") == size), size, threshold)
         links = some if links is None else links.unionByName(some)
     if links is None:
         own = F.col("vec_id")
