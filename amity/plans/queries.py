@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import ages, approx, common, graph, iterative, metrics, quality, reach
+from amity.operators import ages, approx, common, graph, growth, iterative, metrics, quality, reach
 from amity.plans.inputs import Tables
-from amity.session import new_scratch_path
+from amity.session import materialize, new_scratch_path
 from amity.sources import adjacency, feed as feed_src, profiles as prof
 from amity.sources.reports import read_report, write_report
 
@@ -221,6 +221,24 @@ def incremental_common_friends(
     return common.changed_common_friends(feed_src.edge_set(Tables(spark, folder).feed()), cutoff)
 
 
+def triangle_closing_friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """New friendships per month, and how many closed a triangle."""
+    return growth.triangle_closing_friendships(Tables(spark, folder).feed())
+
+
+def city_connectedness(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each two cities are tied by friendships."""
+    t = Tables(spark, folder)
+    index = _feed_index(t)
+    return growth.city_connectedness(index.friends, _current(t), list(index.hot))
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile version with its time span, from a stored history table."""
+    versions = growth.profile_history(prof.parse_profiles(Tables(spark, folder).profile_lines()))
+    return materialize(versions, "profile-history")
+
+
 # Profiles and quality ---------------------------------------------------------
 
 
