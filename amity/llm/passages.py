@@ -115,26 +115,56 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(cut, "value long, id long, centre int, first int, last int")
 
 
-def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id, first, last, grams``: the n-grams of each wanted window."""
-    listed = wanted.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
+def _slices(docs: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
+    """``id, centre, grams``: the n-grams up to ``reach`` places around each
+    wanted place, hashed to 32 bits."""
+    listed = wanted.groupBy("id").agg(F.collect_set("centre").alias("centres"))
 
     def sliced(batches):
         for batch in batches:
-            for doc_id, text, windows in zip(*(batch.column(c) for c in ("id", "text", "windows"))):
-                grams, places = ngram_sequence(text.as_py(), N), windows.as_py()
+            for doc_id, text, centres in zip(*(batch.column(c) for c in ("id", "text", "centres"))):
+                grams, places = (ngram_sequence(text.as_py(), N) >> np.uint64(32)).astype(np.uint32), centres.as_py()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([doc_id.as_py()] * len(places), pa.int64()),
-                        pa.array([p["first"] for p in places], pa.int32()),
-                        pa.array([p["last"] for p in places], pa.int32()),
-                        pa.array([grams[p["first"] : p["last"] + 1].tobytes() for p in places], pa.binary()),
+                        pa.array(places, pa.int32()),
+                        pa.array([grams[max(0, c - reach) : c + reach + 1].tobytes() for c in places], pa.binary()),
                     ],
-                    ["id", "first", "last", "grams"],
+                    ["id", "centre", "grams"],
                 )
 
-    return docs.join(listed, "id").select("id", "text", "windows").mapInArrow(
-        sliced, "id long, first int, last int, grams binary"
+    return docs.join(listed, "id").select("id", "text", "centres").mapInArrow(
+        sliced, "id long, centre int, grams binary"
+    )
+
+
+def _shared_places(windows: DataFrame, least: int) -> DataFrame:
+    """``id, centre, to_id, to_centre``: places where a document may share a
+    passage of ``least`` n-grams with the first document that has the same
+    smallest n-gram."""
+    ends = windows.groupBy("value").agg(F.min("id").alias("to_id"), F.max("id").alias("_most"))
+    shared = materialize(ends.where("_most > to_id").select("value", "to_id"), "shared")
+    hits = materialize(windows.join(sent_if_small(shared), "value"), "hits")
+    first = (
+        hits.where("id = to_id")
+        .groupBy("value")
+        .agg(F.min(F.struct("centre", "first", "last")).alias("to"))
+    )
+    # The stretch around the n-gram that lies in both windows. Insertions in
+    # a nearly equal passage may shorten it a little.
+    common = (
+        F.least(F.col("last") - F.col("centre"), F.col("to.last") - F.col("to.centre"))
+        + F.least(F.col("centre") - F.col("first"), F.col("to.centre") - F.col("to.first"))
+        + 1
+    )
+    # Places close together on the same diagonal see the same passage.
+    return (
+        hits.where("id <> to_id")
+        .join(first, "value")
+        .where(common >= 0.8 * least)
+        .groupBy("id", "to_id", (F.col("centre") - F.col("to.centre")).alias("shift"), F.floor(F.col("centre") / least))
+        .agg(F.min("centre").alias("centre"))
+        .select("id", "centre", "to_id", (F.col("centre") - F.col("shift")).alias("to_centre"))
     )
 
 
@@ -162,40 +192,35 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         sent_if_small(materialize(texts.select("id", "copies"), "copies")), "id"
     )
     windows = materialize(_windows(single, least), "windows")
-    # Each n-gram's windows are compared with that of the smallest id.
-    shared = materialize(
-        windows.where("value is not null")
-        .groupBy("value")
-        .agg(F.min(F.struct("id", "first", "last")).alias("to"), F.max("id").alias("_most"))
-        .where("_most > to.id")
-        .select("value", "to"),
-        "shared",
-    )
-    pairs = materialize(
-        windows.join(sent_if_small(shared), "value").where("id <> to.id").select("id", "first", "last", "to").distinct(),
-        "pairs",
-    )
-    slices = materialize(
-        _slices(single, pairs.select("id", "first", "last").unionByName(pairs.select("to.*")).distinct()), "slices"
+    pairs = materialize(_shared_places(windows.where("value is not null"), least), "pairs")
+    # Passages reaching further are found from several places and merged.
+    reach = 2 * least
+    ends = pairs.select("id", "centre").unionByName(
+        pairs.select(F.col("to_id").alias("id"), F.col("to_centre").alias("centre"))
     )
+    slices = materialize(_slices(single, ends.distinct(), reach), "slices")
 
     def stretches(one: pa.Array, two: pa.Array) -> pa.Array:
-        read = lambda x: np.frombuffer(x.as_py(), np.uint64)
+        read = lambda x: np.frombuffer(x.as_py(), np.uint32)
         return pa.array([common_stretch(read(a), read(b), least, similarity) for a, b in zip(one, two)], pa.list_(pa.int32()))
 
-    there = slices.select(F.struct("id", "first", "last").alias("to"), F.col("grams").alias("other"))
+    there = slices.select(F.col("id").alias("to_id"), F.col("centre").alias("to_centre"), F.col("grams").alias("other"))
+    from_place = lambda c: F.greatest(F.col(c) - reach, F.lit(0))
     matched = (
-        pairs.join(slices, ["id", "first", "last"])
-        .join(there, "to")
-        .select("id", "first", "to", F.arrow_udf(stretches, "array<int>")("grams", "other").alias("m"))
+        pairs.join(slices, ["id", "centre"])
+        .join(there, ["to_id", "to_centre"])
+        .select(
+            "id", "to_id", from_place("centre").alias("at"), from_place("to_centre").alias("to_at"),
+            F.arrow_udf(stretches, "array<int>")("grams", "other").alias("m"),
+        )
         .where("m is not null")
     )
     side = lambda of, base, i: F.struct(
         of.alias("id"), (base + F.col("m")[i]).alias("start"), (base + F.col("m")[i + 1] + N).alias("end"),
-        F.col("to.id").alias("first_id"),
+        F.col("to_id").alias("first_id"),
     )
     found = matched.select(
-        F.explode(F.array(side(F.col("id"), F.col("first"), 0), side(F.col("to.id"), F.col("to.first"), 2))).alias("p")
+        F.explode(F.array(side(F.col("id"), F.col("at"), 0), side(F.col("to_id"), F.col("to_at"), 2))).alias("p")
     ).select("p.*")
     whole = windows.where("value is null").select(
         "id", F.lit(0).alias("start"), (F.col("last") + N).alias("end"), F.col("id").alias("first_id")
