@@ -135,7 +135,7 @@ def same_city_share(index: EdgeIndex, profiles: DataFrame) -> DataFrame:
     with_v = lookup_join(links, "dst", cities.withColumnRenamed("city", "city_v"),
                          "user_id", ["city_v"], hot)
     with_u = lookup_join(with_v, "src", cities.withColumn("has_u", F.lit(True)).withColumnRenamed("city", "city_u"),
-                         "user_id", ["city_u", "has_u"], hot, ["dst"])
+                         "user_id", ["city_u", "has_u"], hot)
     per_user = with_u.where(F.col("has_u")).groupBy(F.col("src").alias("user_id")).agg(
         F.count("city_v").alias("n_profiled_friends"),
         F.count_if(F.col("city_v") == F.col("city_u")).alias("n_same_city"),
