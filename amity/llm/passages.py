@@ -64,13 +64,21 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return centre, first, last
 
 
+def _within(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which ``values`` are among ``others``; quick for short arrays."""
+    ordered = np.sort(others)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def common_stretch(one: np.ndarray, two: np.ndarray, least: int, similarity: float) -> tuple[int, int, int, int] | None:
     """The longest stretch of ``one`` that is similar to a stretch of
     ``two``: first and last place in both, or nothing if either is shorter
     than ``least`` or their Jaccard similarity is below ``similarity``."""
-    shared = np.isin(one, two)
+    shared = _within(one, two)
     # Equally long stretches of this similarity share this part of each.
     part = 2 * similarity / (1 + similarity)
+    if shared.sum() < part * least:
+        return None
     gain = np.concatenate([[0.0], np.cumsum(shared - part)])
     best_after = np.maximum.accumulate(gain[::-1])
     ends = len(gain) - 1 - np.searchsorted(best_after, gain - 1e-9)
@@ -79,7 +87,7 @@ def common_stretch(one: np.ndarray, two: np.ndarray, least: int, similarity: flo
     if not len(inside) or inside[-1] - inside[0] + 1 < least:
         return None
     a, b = int(inside[0]), int(inside[-1])
-    there = np.flatnonzero(np.isin(two, one[a : b + 1]))
+    there = np.flatnonzero(_within(two, one[a : b + 1]))
     c, d = int(there[0]), int(there[-1])
     x, y = np.unique(one[a : b + 1]), np.unique(two[c : d + 1])
     common = len(np.intersect1d(x, y, assume_unique=True))
@@ -206,15 +214,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
 
     there = slices.select(F.col("id").alias("to_id"), F.col("centre").alias("to_centre"), F.col("grams").alias("other"))
     from_place = lambda c: F.greatest(F.col(c) - reach, F.lit(0))
-    matched = (
+    # Stored before it is filtered, or the comparison would run twice.
+    compared = (
         pairs.join(slices, ["id", "centre"])
         .join(there, ["to_id", "to_centre"])
         .select(
             "id", "to_id", from_place("centre").alias("at"), from_place("to_centre").alias("to_at"),
             F.arrow_udf(stretches, "array<int>")("grams", "other").alias("m"),
         )
-        .where("m is not null")
     )
+    matched = materialize(compared, "stretches").where("m is not null")
     side = lambda of, base, i: F.struct(
         of.alias("id"), (base + F.col("m")[i]).alias("start"), (base + F.col("m")[i + 1] + N).alias("end"),
         F.col("to_id").alias("first_id"),
