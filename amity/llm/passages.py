@@ -8,9 +8,9 @@ the sequence's Cartesian tree. Only windows that can hold a passage of the
 wanted length matter; they are the minima of a window of that length sliding
 over the text, a few per cent of all n-grams.
 
-Windows of different documents with the same smallest n-gram are joined, for
+All windows with the same smallest n-gram are compared with each other, for
 several hash functions, and the stretches they have in common are verified
-on the n-grams themselves.
+on the n-grams themselves. Windows with equal surroundings count as one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.llm.blocks import gathered, paired_blocks, runs
 from amity.llm.ngrams import ngram_sequence
 from amity.llm.tables import sent_if_small
 from amity.session import materialize
@@ -29,6 +30,7 @@ N = 5
 _odd = np.random.default_rng(9).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 # N-grams looked at together; their place takes the low bits of a value.
 PLACE_BITS = 24
+PART_ROWS = 2048
 
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,41 +66,176 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return centre, first, last
 
 
-def _within(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which ``values`` are among ``others``; quick for short arrays."""
-    ordered = np.sort(others)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+class StretchHashes:
+    """Hashes of stretches of a sequence, equal wherever their n-grams are."""
 
+    _factor = np.uint64(0x9E3779B97F4A7C15)
+    _inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
-def common_stretch(one: np.ndarray, two: np.ndarray, least: int, similarity: float) -> tuple[int, int, int, int] | None:
-    """The longest stretch of ``one`` that is similar to a stretch of
-    ``two``: first and last place in both, or nothing if either is shorter
-    than ``least`` or their Jaccard similarity is below ``similarity``."""
-    shared = _within(one, two)
+    def __init__(self, grams: np.ndarray):
+        powers = lambda of: np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(len(grams), of)]))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * powers(self._factor)[:-1])])
+        self._back = powers(self._inverse)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of each stretch from ``start`` up to ``end``, exclusive."""
+        return (self._sums[end] - self._sums[start]) * self._back[start]
+
+
+def telling_places(centre: np.ndarray, value: np.ndarray, hashes: StretchHashes, least: int) -> np.ndarray:
+    """Which windows to keep where the same few words are said over and over.
+
+    All places inside such a stretch look alike. Its first and last one, and
+    one in every ``least`` places between, find the same passages.
+    """
+    kept = np.ones(len(centre), bool)
+    if len(centre) > 2:
+        same, step = value[1:] == value[:-1], hashes.of(centre[:-1], centre[1:])
+        inside = same[1:] & same[:-1] & (step[1:] == step[:-1]) & (np.diff(centre, 2) == 0)
+        kept[1:-1] = ~inside | (centre[1:-1] // least != centre[:-2] // least)
+    return kept
+
+
+def common_stretches(one: np.ndarray, two: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int, int]]:
+    """Stretches of ``one`` that are similar to a stretch of ``two``, longest
+    first and apart from each other: first and last place in both.
+
+    Both have ``least`` places or more and a Jaccard similarity of
+    ``similarity`` or more. The sequences are aligned: a shared passage lies
+    at about the same places in both. Negative numbers equal nothing.
+    """
+    places = np.arange(len(one))
+    partner, away = places, np.where((one == two) & (one >= 0), 0, len(one))
+    rest = np.flatnonzero((away > 0) & (one >= 0) & np.isin(one, two))
+    if len(rest):
+        apart = np.where(one[rest, None] == two, np.abs(rest[:, None] - places), len(one))
+        partner = places.copy()
+        partner[rest] = apart.argmin(axis=1)
+        away[rest] = apart.min(axis=1)
     # Equally long stretches of this similarity share this part of each.
     part = 2 * similarity / (1 + similarity)
-    if shared.sum() < part * least:
-        return None
-    gain = np.concatenate([[0.0], np.cumsum(shared - part)])
-    best_after = np.maximum.accumulate(gain[::-1])
-    ends = len(gain) - 1 - np.searchsorted(best_after, gain - 1e-9)
-    start = int(np.argmax(ends - np.arange(len(gain))))
-    inside = np.flatnonzero(shared[start : ends[start]]) + start
-    if not len(inside) or inside[-1] - inside[0] + 1 < least:
-        return None
-    a, b = int(inside[0]), int(inside[-1])
-    there = np.flatnonzero(_within(two, one[a : b + 1]))
-    c, d = int(there[0]), int(there[-1])
-    x, y = np.unique(one[a : b + 1]), np.unique(two[c : d + 1])
-    common = len(np.intersect1d(x, y, assume_unique=True))
-    if d - c + 1 < least or common < similarity * (len(x) + len(y) - common):
-        return None
-    return a, b, c, d
-
-
-def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """``value, id, centre, first, last`` for every window; a document with
-    copies has one more row without ``value``, for its whole text."""
+    found, tried, wander = [], set(), len(one) - 1
+    while True:
+        # An n-gram that recurs outside the passage is a misleading partner.
+        # Such partners drop out as fewer places of wandering are allowed.
+        shared = away <= wander
+        if shared.sum() < part * least:
+            return found
+        gain = np.concatenate([[0.0], np.cumsum(shared - part)])
+        best_after = np.maximum.accumulate(gain[::-1])
+        ends = len(gain) - 1 - np.searchsorted(best_after, gain - 1e-9)
+        last = np.maximum.accumulate(np.where(shared, places, -1))
+        starts = np.flatnonzero(shared)
+        stops = last[np.maximum(ends[starts] - 1, 0)]
+        for k in np.argsort(starts - stops, kind="stable"):
+            a, b = int(starts[k]), int(stops[k])
+            if b - a + 1 < least:
+                break
+            if any(a <= f[1] and f[0] <= b for f in found):
+                continue
+            there = partner[a : b + 1][shared[a : b + 1]]
+            c, d = int(there.min()), int(there.max())
+            if d - c + 1 < least or (a, b, c, d) in tried:
+                continue
+            tried.add((a, b, c, d))
+            x, y = set(one[a : b + 1].tolist()), set(two[c : d + 1].tolist())
+            common = len(x & y)
+            if common >= similarity * (len(x) + len(y) - common):
+                found.append((a, b, c, d))
+        if not wander:
+            return found
+        wander //= 2
+
+
+def stretches_in_group(
+    grams: np.ndarray, low: np.ndarray, high: np.ndarray, part: np.ndarray | None, least: int, similarity: float
+) -> list[tuple[int, int, int, int]]:
+    """``row, first, last, first_id`` of the stretches that rows of ``grams``
+    share with a row of another document.
+
+    Rows are aligned and numbered from 0, with -1 where a document ends.
+    ``low`` and ``high`` are the smallest and largest id of the documents with
+    a row. With ``part``, only rows of different parts are compared. Pairs are
+    left out only if all they can share is known from another pair.
+    """
+    n, size = grams.shape
+    found: list[list[list[int]]] = [[] for _ in range(n)]
+    # The longest known stretch of each row.
+    start, end, first = np.full(n, size), np.full(n, -1), np.full(n, np.iinfo(np.int64).max)
+    needed = 2 * similarity / (1 + similarity) * least
+    present = np.zeros(int(grams.max()) + 2, bool)
+    lowest, highest = np.full(len(present), size), np.full(len(present), -1)
+    order = np.argsort(low, kind="stable")
+
+    def add(row: int, a: int, b: int, of: int) -> None:
+        apart = []
+        for f in found[row]:
+            if f[0] <= b + 1 and a <= f[1] + 1:
+                a, b, of = min(a, f[0]), max(b, f[1]), min(of, f[2])
+            else:
+                apart.append(f)
+        found[row] = [*apart, [a, b, of]]
+        start[row], end[row], first[row] = max(found[row], key=lambda f: f[1] - f[0])
+
+    def known(rows: np.ndarray, left: np.ndarray, right: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """Whether all places from ``left`` to ``right`` lie in a stretch
+        known from a document as early as ``of``."""
+        return (start[rows] <= left) & (right <= end[rows]) & (first[rows] <= of)
+
+    def span(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shared.argmax(axis=1), size - 1 - shared[:, ::-1].argmax(axis=1)
+
+    # Places that any other row shares; a row is done when all are known.
+    once = np.unique(np.stack([np.repeat(np.arange(n), size), grams.ravel()], axis=1), axis=0)[:, 1] if n > 2 else None
+    often = np.bincount(once[once >= 0], minlength=len(present)) > 1 if n > 2 else None
+    anywhere = span(often[grams] & (grams >= 0)) if n > 2 else None
+    done = np.zeros(n, bool)
+    for at, i in enumerate(order[:-1]):
+        others = order[at + 1 :]
+        if n > 2 and done[i]:
+            others = others[~done[others]]
+        if part is not None:
+            others = others[part[others] != part[i]]
+        # Repetitions within one document do not count.
+        others = others[(low[others] != low[i]) | (high[others] != high[i]) | (low[i] != high[i])]
+        if not len(others):
+            continue
+        present[grams[i]] = True
+        present[-1] = False
+        shared = present[grams[others]]
+        present[grams[i]] = False
+        enough = np.count_nonzero(shared, axis=1) >= needed
+        others, shared = others[enough], shared[enough]
+        if not len(others):
+            continue
+        # The same span in row i: where it has the n-grams of each other row.
+        own = np.flatnonzero(grams[i] >= 0)
+        lowest[grams[i, own[::-1]]], highest[grams[i, own]] = own[::-1], own
+        left, right = lowest[grams[others]].min(axis=1), highest[grams[others]].max(axis=1)
+        lowest[grams[i, own]], highest[grams[i, own]] = size, -1
+        there_left, there_right = span(shared)
+        of = np.minimum(low[others], low[i])
+        new = ~(known(others, there_left, there_right, of) & known(i, left, right, of))
+        new &= (right - left + 1 >= least) & (there_right - there_left + 1 >= least)
+        for j, a, b, c, d, f in zip(*(x[new].tolist() for x in (others, left, right, there_left, there_right, of))):
+            # Row i may have learned more from the pairs before.
+            if known(i, a, b, f) and known(j, c, d, f):
+                continue
+            for a, b, c, d in common_stretches(grams[i], grams[j], least, similarity):
+                add(i, a, b, f)
+                add(j, c, d, f)
+        if n > 2:
+            seen = np.append(others, i)
+            done[seen] = known(seen, anywhere[0][seen], anywhere[1][seen], low[order[0]])
+    return [(row, *f) for row, some in enumerate(found) for f in some]
+
+
+def _windows(docs: DataFrame, width: int, reach: int) -> DataFrame:
+    """``value, id, centre, after, content`` for every window: its smallest
+    n-gram and where it is, how many places follow within ``reach``, and a
+    hash of all n-grams within ``reach``. A document with copies has one more
+    row without ``value``, with its last place as ``centre``."""
+    names = ["value", "id", "centre", "after", "content"]
 
     def cut(batches):
         step = (1 << PLACE_BITS) - width
@@ -107,20 +244,31 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 grams = ngram_sequence(text.as_py(), N)
                 if len(grams) < width:
                     continue
-                out = []
+                hashes, out = StretchHashes(grams), []
                 for k, odd in enumerate(_odd):
                     mixed = grams * odd
                     for start in range(0, max(1, len(grams) - width + 1), step):
-                        c, a, b = compact_windows(mixed[start : start + step + width - 1], width)
-                        out.append(((grams[c + start] ^ np.uint64(k)).view(np.int64), c + start, a + start, b + start))
-                value, c, a, b = (np.concatenate(x) for x in zip(*out))
-                columns = [pa.array(value), pa.array(np.full(len(c), doc_id.as_py())), *(pa.array(x.astype(np.int32)) for x in (c, a, b))]
-                yield pa.RecordBatch.from_arrays(columns, ["value", "id", "centre", "first", "last"])
+                        c = compact_windows(mixed[start : start + step + width - 1], width)[0] + start
+                        c = c[telling_places(c, grams[c], hashes, width)]
+                        out.append(((grams[c] ^ np.uint64(k)).view(np.int64), c))
+                value, c = (np.concatenate(x) for x in zip(*out))
+                before, after = np.minimum(c, reach), np.minimum(len(grams) - 1 - c, reach)
+                content = hashes.of(c - before, c + after + 1) + before.astype(np.uint64) * _odd[0]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(value),
+                        pa.array(np.full(len(c), doc_id.as_py())),
+                        pa.array(c.astype(np.int32)),
+                        pa.array(after.astype(np.int32)),
+                        pa.array(content.view(np.int64)),
+                    ],
+                    names,
+                )
                 if copies.as_py() > 1:
-                    whole = [pa.array([x], t) for x, t in ((None, pa.int64()), (doc_id.as_py(), pa.int64()), (0, pa.int32()), (0, pa.int32()), (len(grams) - 1, pa.int32()))]
-                    yield pa.RecordBatch.from_arrays(whole, ["value", "id", "centre", "first", "last"])
+                    whole = (None, pa.int64()), (doc_id.as_py(), pa.int64()), (len(grams) - 1, pa.int32()), (0, pa.int32()), (0, pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in whole], names)
 
-    return docs.mapInArrow(cut, "value long, id long, centre int, first int, last int")
+    return docs.mapInArrow(cut, "value long, id long, centre int, after int, content long")
 
 
 def _slices(docs: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
@@ -146,33 +294,57 @@ def _slices(docs: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _shared_places(windows: DataFrame, least: int) -> DataFrame:
-    """``id, centre, to_id, to_centre``: places where a document may share a
-    passage of ``least`` n-grams with the first document that has the same
-    smallest n-gram."""
-    ends = windows.groupBy("value").agg(F.min("id").alias("to_id"), F.max("id").alias("_most"))
-    shared = materialize(ends.where("_most > to_id").select("value", "to_id"), "shared")
-    hits = materialize(windows.join(sent_if_small(shared), "value"), "hits")
-    first = (
-        hits.where("id = to_id")
-        .groupBy("value")
-        .agg(F.min(F.struct("centre", "first", "last")).alias("to"))
+def _hits(windows: DataFrame, least: int) -> DataFrame:
+    """The windows whose smallest n-gram is that of a window of another
+    document. Where several n-grams close together are shared by the same
+    documents at the same distances, one of them stands for all."""
+    ends = windows.groupBy("value").agg(
+        F.min(F.struct("id", "centre")).alias("to"), F.max("id").alias("_most")
     )
-    # The stretch around the n-gram that lies in both windows. Insertions in
-    # a nearly equal passage may shorten it a little.
-    common = (
-        F.least(F.col("last") - F.col("centre"), F.col("to.last") - F.col("to.centre"))
-        + F.least(F.col("centre") - F.col("first"), F.col("to.centre") - F.col("to.first"))
-        + 1
+    shared = materialize(ends.where("_most > to.id").select("value", "to"), "shared")
+    sides = F.bit_xor(F.xxhash64("id", F.col("centre") - F.col("to.centre")))
+    alike = (
+        windows.join(sent_if_small(shared), "value")
+        .groupBy("value", "to")
+        .agg(sides.alias("sides"), F.count(F.lit(1)).alias("n"))
+        .groupBy("to.id", F.floor(F.col("to.centre") / least), "sides", "n")
+        .agg(F.min("value").alias("value"))
     )
-    # Places close together on the same diagonal see the same passage.
-    return (
-        hits.where("id <> to_id")
-        .join(first, "value")
-        .where(common >= 0.8 * least)
-        .groupBy("id", "to_id", (F.col("centre") - F.col("to.centre")).alias("shift"), F.floor(F.col("centre") / least))
-        .agg(F.min("centre").alias("centre"))
-        .select("id", "centre", "to_id", (F.col("centre") - F.col("shift")).alias("to_centre"))
+    return windows.join(sent_if_small(materialize(alike.select("value"), "values")), "value")
+
+
+def _stretches(single: DataFrame, classes: DataFrame, least: int, reach: int, similarity: float) -> DataFrame:
+    """``value, content, start, end, first_id``: what windows with the same
+    smallest n-gram share, in places from that n-gram."""
+    blocks = materialize(paired_blocks(classes, "value", "content", PART_ROWS), "blocks")
+    slices = _slices(single, blocks.select("id", "centre").distinct(), reach)
+    shipped = materialize(blocks.join(slices, ["id", "centre"]), "slices")
+
+    def compared(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        value, content, low, high, centre, block, part, across = (
+            table.column(c).to_numpy() for c in ("value", "content", "id", "most", "centre", "block", "part", "across")
+        )
+        texts, out = table.column("grams").to_pylist(), []
+        for start, end in runs(block):
+            parts = [np.frombuffer(g, np.uint32) for g in texts[start:end]]
+            numbers = np.unique(np.concatenate(parts), return_inverse=True)[1]
+            grams, at = np.full((end - start, 2 * reach + 1), -1), 0
+            for row, (p, c) in enumerate(zip(parts, centre[start:end])):
+                left = reach - min(int(c), reach)
+                grams[row, left : left + len(p)] = numbers[at : at + len(p)]
+                at += len(p)
+            own = slice(start, end)
+            for row, a, b, first in stretches_in_group(
+                grams, low[own], high[own], part[own] if across[start] else None, least, similarity
+            ):
+                out.append((value[start + row], content[start + row], a - reach, b - reach, first))
+        columns = zip(*out) if out else [()] * 5
+        types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["value", "content", "start", "end", "first_id"])
+
+    return gathered(shipped, shipped.count(), 2 * PART_ROWS).applyInArrow(
+        compared, "value long, content long, start int, end int, first_id long"
     )
 
 
@@ -199,40 +371,26 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     single = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
         sent_if_small(materialize(texts.select("id", "copies"), "copies")), "id"
     )
-    windows = materialize(_windows(single, least), "windows")
-    pairs = materialize(_shared_places(windows.where("value is not null"), least), "pairs")
     # Passages reaching further are found from several places and merged.
     reach = 2 * least
-    ends = pairs.select("id", "centre").unionByName(
-        pairs.select(F.col("to_id").alias("id"), F.col("to_centre").alias("centre"))
+    windows = materialize(_windows(single, least, reach), "windows")
+    hits = materialize(_hits(windows.where("value is not null"), least), "hits")
+    # Windows with equal surroundings are compared once, and share them whole.
+    classes = materialize(
+        hits.groupBy("value", "content")
+        .agg(F.min(F.struct("id", "centre", "after")).alias("first"), F.max("id").alias("most"))
+        .select("value", "content", "first.*", "most"),
+        "classes",
     )
-    slices = materialize(_slices(single, ends.distinct(), reach), "slices")
-
-    def stretches(one: pa.Array, two: pa.Array) -> pa.Array:
-        read = lambda x: np.frombuffer(x.as_py(), np.uint32)
-        return pa.array([common_stretch(read(a), read(b), least, similarity) for a, b in zip(one, two)], pa.list_(pa.int32()))
-
-    there = slices.select(F.col("id").alias("to_id"), F.col("centre").alias("to_centre"), F.col("grams").alias("other"))
-    from_place = lambda c: F.greatest(F.col(c) - reach, F.lit(0))
-    # Stored before it is filtered, or the comparison would run twice.
-    compared = (
-        pairs.join(slices, ["id", "centre"])
-        .join(there, ["to_id", "to_centre"])
-        .select(
-            "id", "to_id", from_place("centre").alias("at"), from_place("to_centre").alias("to_at"),
-            F.arrow_udf(stretches, "array<int>")("grams", "other").alias("m"),
-        )
+    equal = classes.where("most > id").select(
+        "value", "content", (-F.least("centre", F.lit(reach))).alias("start"), F.col("after").alias("end"), F.col("id").alias("first_id")
     )
-    matched = materialize(compared, "stretches").where("m is not null")
-    side = lambda of, base, i: F.struct(
-        of.alias("id"), (base + F.col("m")[i]).alias("start"), (base + F.col("m")[i + 1] + N).alias("end"),
-        F.col("to_id").alias("first_id"),
+    similar = materialize(_stretches(single, classes, least, reach, similarity), "stretches")
+    found = hits.join(equal.unionByName(similar), ["value", "content"]).select(
+        "id", (F.col("centre") + F.col("start")).alias("start"), (F.col("centre") + F.col("end") + N).alias("end"), "first_id"
     )
-    found = matched.select(
-        F.explode(F.array(side(F.col("id"), F.col("at"), 0), side(F.col("to_id"), F.col("to_at"), 2))).alias("p")
-    ).select("p.*")
     whole = windows.where("value is null").select(
-        "id", F.lit(0).alias("start"), (F.col("last") + N).alias("end"), F.col("id").alias("first_id")
+        "id", F.lit(0).alias("start"), (F.col("centre") + N).alias("end"), F.col("id").alias("first_id")
     )
     every = found.unionByName(whole).groupBy("id", "start", "end").agg(F.min("first_id").alias("first_id"))
     order = Window.partitionBy("id").orderBy("start", "end")

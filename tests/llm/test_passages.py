@@ -41,3 +41,19 @@ def test_planted_passages_are_found(spark):
         1: (30, 85, 1), 2: (70, 125, 1), 3: (0, 55, 1), 4: (20, 140, 4), 5: (90, 210, 4), 9: (0, 60, 9), 10: (0, 60, 9),
     }
     assert passages.repeated_passages(df.limit(0)).count() == 0
+
+
+def test_passages_are_found_whatever_the_first_document_shares(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PART_ROWS", 3)  # so that windows are compared in several blocks
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], {}
+    for k in range(0, 60, 6):
+        passage = words(60)
+        # The first document quotes too little of the passage, in two parts.
+        rows.append((k, words(20) + passage[:35] + words(40) + passage[25:] + words(20)))
+        for i in range(k + 1, k + 6):
+            rows.append((i, words(i) + passage + words(30)))
+            want[i] = (i, i + 60, k + 1)
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert {r.doc_id: (r.start, r.end, r.first_id) for r in passages.repeated_passages(df).collect()} == want
