@@ -57,3 +57,16 @@ def test_passages_are_found_whatever_the_first_document_shares(spark, monkeypatc
             want[i] = (i, i + 60, k + 1)
     df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
     assert {r.doc_id: (r.start, r.end, r.first_id) for r in passages.repeated_passages(df).collect()} == want
+
+
+def test_recurring_words_do_not_hide_a_passage(spark):
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    once, twice = words(50), words(50)
+    docs = {
+        1: words(40) + once + words(25) + once[10:15] + words(60), 2: words(30) + once + words(70),
+        3: twice + words(12) + twice, 4: words(80) + twice + words(5), 5: twice + words(90),
+    }
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    got = sorted((r.doc_id, r.start, r.end, r.first_id) for r in passages.repeated_passages(df).collect())
+    assert got == [(1, 40, 90, 1), (2, 30, 80, 1), (3, 0, 50, 3), (3, 62, 112, 3), (4, 80, 130, 3), (5, 0, 50, 3)]
