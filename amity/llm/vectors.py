@@ -102,7 +102,8 @@ def _links(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
             for at in range(0, len(rows), CHUNK):
                 some = rows[at : at + CHUNK]
                 y = turned[some, spans[b]]
-                within = (y * y).sum(axis=1)[:, None] + squares - 2 * (y @ x.T) <= shares[b]
+                # Rounding differs from that of near(), so this is wider.
+                within = (y * y).sum(axis=1)[:, None] + squares - 2 * (y @ x.T) <= shares[b] + 1e-5
                 i, j = np.nonzero(within)
                 i, j = some[i], own[j]
                 # Two vectors at home here are compared once.
@@ -110,6 +111,9 @@ def _links(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
                 if across[start]:
                     kept &= part[i] != part[j]
                 i, j = i[kept], j[kept]
+                # The same test decides here and in the later blocks.
+                here = near(i, j, b)
+                i, j = i[here], j[here]
                 # Pairs within the share of an earlier block belong there.
                 for earlier in range(b):
                     new = ~near(i, j, earlier)

@@ -49,3 +49,22 @@ def test_repeated_rows_and_empty_tables(spark):
     got = sorted((tuple(r) for r in vectors.near_duplicate_vectors(df).collect()), key=repr)
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (None, 0, None, False)]
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_pairs_at_the_limit_of_a_block_count_once(spark):
+    rng = np.random.default_rng(2)
+
+    def halves(distance):
+        """Two vectors of squared length 0.5 at a squared distance."""
+        q = np.linalg.qr(rng.standard_normal((8, 2)))[0].T * np.sqrt(0.5)
+        return q[0], (1 - distance) * q[0] + np.sqrt(1 - (1 - distance) ** 2) * q[1]
+
+    rows = []
+    for _ in range(300):
+        # The first block is as far apart as it may be, up to rounding.
+        for x in zip(halves(0.1 + 1e-5), halves(0.0995)):
+            x = np.float32(np.concatenate(x) @ vectors.rotation(16).T)
+            rows.append((len(rows), [float(a) for a in x]))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicate_vectors(df).collect()}
+    assert got == plain(rows)
