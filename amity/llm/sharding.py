@@ -2,8 +2,9 @@
 
 Balanced label propagation: every document starts in a shard chosen by its
 hash. In each round, the members of a group of linked documents count the
-shards they are in, and the minority moves to the shard most of them share,
-as long as that shard has room for more linked documents. Documents without
+shards they are in, and all move to the one that most of them share among
+those with room for the whole group. This ends when no group that is still
+apart fits into any shard. Documents without
 links then fill what is left, and a last pass over the shards in order cuts
 them to exactly even counts, at places where documents without links lie.
 """
@@ -14,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.ordering import with_position
-from amity.session import StoredRounds
+from amity.session import StoredRounds, materialize
+
+# Units with more than this part of a shard's documents are placed one by one.
+LARGE = 64
+# Lots per shard in which the other units move.
+LOTS = 1024
 
 
 def _share(*of: Column | str) -> Column:
@@ -22,8 +28,72 @@ def _share(*of: Column | str) -> Column:
     return F.pmod(F.xxhash64(*of), F.lit(1 << 20)) / (1 << 20)
 
 
-def _by_shard(values: list[float], shard: Column) -> Column:
-    return F.element_at(F.array(*(F.lit(float(v)) for v in values)), shard + 1)
+def _placed_units(members: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """``_of, _to``: the shard of each unit (``_unit``) of linked documents,
+    null for those that no shard has room for."""
+    rounds = StoredRounds(members.sparkSession, "units")
+    votes = F.array(*(F.count_if(F.col("_shard") == s) for s in range(shards)))
+    units = rounds.store(
+        members.groupBy(F.col("_unit").alias("_of")).agg(
+            F.count(F.lit(1)).alias("_n"), votes.alias("_votes"), F.lit(None).cast("int").alias("_to")
+        )
+    )
+    room = [capacity] * shards
+    # Large units, of which there are few, come first, or small ones would
+    # leave no shard with room for them.
+    chosen = []
+    for r in sorted(units.where(F.col("_n") * LARGE > capacity).collect(), key=lambda r: (-r["_n"], r["_of"])):
+        fits = [s for s in range(shards) if room[s] >= r["_n"]]
+        if fits:
+            to = max(fits, key=lambda s: (r["_votes"][s], room[s]))
+            room[to] -= r["_n"]
+            chosen.append((r["_of"], to))
+    if chosen:
+        large = members.sparkSession.createDataFrame(chosen, "_of long, _new int")
+        units = rounds.store(
+            units.join(F.broadcast(large), "_of", "left").select("_of", "_n", "_votes", F.col("_new").alias("_to"))
+        )
+    turn = 0
+    while True:
+        offers = F.array_max(
+            F.array(
+                *(
+                    F.struct(
+                        F.when(F.col("_n") <= r, F.col("_votes")[s]).alias("votes"),
+                        F.xxhash64("_of", F.lit(s)).alias("tie"),
+                        F.lit(s).alias("to"),
+                    )
+                    for s, r in enumerate(room)
+                )
+            )
+        )
+        wish = F.when(F.col("_to").isNull() & offers["votes"].isNotNull(), offers["to"])
+        asked = units.withColumn("_wish", wish).withColumn("_lot", F.pmod(F.xxhash64("_of", F.lit(turn)), F.lit(LOTS)))
+        # A row per shard and lot: whole lots move in while there is room,
+        # then single units.
+        lots = (
+            asked.where("_wish is not null")
+            .groupBy("_wish", "_lot")
+            .agg(F.sum("_n").alias("n"), F.min(F.struct("_n", "_of")).alias("least"))
+            .collect()
+        )
+        if not lots:
+            return units.select("_of", "_to")
+        moving = []
+        for r in sorted(lots, key=lambda r: (r["_wish"], r["_lot"])):
+            n, only = (r["n"], None) if r["n"] <= room[r["_wish"]] else r["least"]
+            if n <= room[r["_wish"]]:
+                room[r["_wish"]] -= n
+                moving.append((r["_wish"], r["_lot"], only))
+        let_in = members.sparkSession.createDataFrame(moving, "_wish int, _lot long, _only long")
+        moves = F.col("_in.to").isNotNull() & F.coalesce(F.col("_in.only") == F.col("_of"), F.lit(True))
+        let_in = let_in.select("_wish", "_lot", F.struct(F.col("_wish").alias("to"), F.col("_only").alias("only")).alias("_in"))
+        units = rounds.store(
+            asked.join(F.broadcast(let_in), ["_wish", "_lot"], "left").select(
+                "_of", "_n", "_votes", F.when(moves, F.col("_in.to")).otherwise(F.col("_to")).alias("_to")
+            )
+        )
+        turn += 1
 
 
 def even_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -51,31 +121,11 @@ def even_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.when(F.col("_members") > 1, F.xxhash64("link", part)).alias("_unit"),
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("_shard"),
     )
-    rounds = StoredRounds(docs.sparkSession, "shards")
-    now, before, turn = rounds.store(start), None, 0
-    while True:
-        votes = (
-            now.where(F.col("_unit").isNotNull())
-            .groupBy(F.col("_unit").alias("_of"), F.col("_shard").alias("_from"))
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        best = votes.groupBy("_of").agg(F.max(F.struct("_n", F.xxhash64("_of", "_from"), "_from"))["_from"].alias("_to"))
-        # A row per pair of shards: how many documents stay or want to move.
-        flows = votes.join(best, "_of").groupBy("_from", "_to").agg(F.sum("_n").alias("n")).collect()
-        staying, coming = [0] * shards, [0] * shards
-        for r in flows:
-            (staying if r["_from"] == r["_to"] else coming)[r["_to"]] += r["n"]
-        wanted = sum(coming)
-        if not wanted or (before is not None and wanted >= before):
-            break
-        before, turn = wanted, turn + 1
-        open_to = [min(1.0, max(0, capacity - s) / c) if c else 1.0 for s, c in zip(staying, coming)]
-        moves = _share("_of", F.lit(turn)) < _by_shard(open_to, F.col("_to"))
-        now = rounds.store(
-            now.join(best, F.col("_unit") == F.col("_of"), "left").select(
-                *docs.columns, "_unit", F.when(moves, F.col("_to")).otherwise(F.col("_shard")).alias("_shard")
-            )
-        )
+    start = materialize(start, "shards")
+    placed = _placed_units(start.where(F.col("_unit").isNotNull()), shards, capacity)
+    now = start.join(placed, F.col("_unit") == F.col("_of"), "left").select(
+        *docs.columns, "_unit", F.coalesce("_to", "_shard").alias("_shard")
+    )
     linked = {r["_shard"]: r["n"] for r in now.where("_unit is not null").groupBy("_shard").agg(F.count("*").alias("n")).collect()}
     room = [max(0, capacity - linked.get(s, 0)) for s in range(shards)]
     # Documents without links are dealt to the shards in proportion to room.

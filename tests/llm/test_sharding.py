@@ -32,6 +32,16 @@ def test_copies_share_a_shard_and_large_groups_split_little(spark):
     assert sum(len(groups[k]) > 1 for k in range(40)) <= 4
 
 
+def test_groups_go_where_there_is_room(spark):
+    # Eleven large groups, of which no three fit into one shard.
+    rows = [(i, i % 11) for i in range(11 * 300)] + [(10_000 + i, None) for i in range(2700)]
+    df = spark.createDataFrame(rows, "doc_id long, link long")
+    groups = defaultdict(set)
+    for r in even_shards(df).where("link is not null").collect():
+        groups[r.link].add(r.shard)
+    assert all(len(shards) == 1 for shards in groups.values())
+
+
 def test_tables_smaller_than_the_shards(spark):
     assert sharded(spark, []) == {}
     assert len(sharded(spark, [(1, 7), (2, 7), (3, None)])) == 3
