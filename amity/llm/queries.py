@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import bpe, decontamination, lengths, ngrams, passages, personal, quality, sharding, toxicity, vectors
+from amity.llm import (
+    bpe, collocations, decontamination, lengths, ngrams, passages, personal, quality, sharding, toxicity, vectors, warc,
+)
 from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table
-from amity.session import materialize
+from amity.session import materialize, new_scratch_path
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +133,23 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that other documents repeat."""
     return passages.repeated_passages(read_corpus_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in a new folder beside the checkpoints, read the
+    archives back, and say how each page was stored."""
+    path = new_scratch_path(spark, "archives")
+    warc.write_archives(warc.page_records(read_corpus_table(spark, folder, "pages")), path)
+    page = lambda record_id: F.expr(f"try_cast(substring_index({record_id}, ':', -1) as bigint)")
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most strongly bound phrases."""
+    return collocations.collocations(read_corpus_table(spark, folder, "documents"))
