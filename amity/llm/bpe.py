@@ -82,6 +82,11 @@ def certain_cuts(tokens: list[bytes]) -> str:
 # How a byte-level vocabulary of this kind splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space long enough to be cut out. It is a token of the split above but
+# for its last character, if something follows, and the split, which goes back
+# a character at a time to find out, can do so about a million times at most.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
+
 
 def merge_ranks(spec: dict, tokens: list[bytes]) -> dict[bytes, int]:
     """Each ordinary token's id, which must also be its place in the order
@@ -103,13 +108,23 @@ class FragmentEncoder:
         spec = json.loads(tokenizer_json)
         tokens = token_bytes(spec)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        encoding = tiktoken.Encoding(
-            "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(spec, tokens), special_tokens=special
+        ranks = merge_ranks(spec, tokens)
+        coder = lambda split: tiktoken.Encoding(
+            "vocabulary", pat_str=split, mergeable_ranks=ranks, special_tokens=special
         )
-        self.ids = partial(encoding.encode, allowed_special="all")
+        self.split_ids = partial(coder(SPLIT_PATTERN).encode, allowed_special="all")
+        self.unsplit_ids = coder("(?s:.+)").encode_ordinary
         self.fragments = re.compile(certain_cuts(tokens)).findall
         self.known: dict[str, bytes] = {}
 
+    def ids(self, part: str) -> list[int]:
+        found, start = [], 0
+        for run in LONG_BLANKS.finditer(part):
+            end = run.end() - (run.end() < len(part))
+            found += self.split_ids(part[start : run.start()]) + self.unsplit_ids(part[run.start() : end])
+            start = end
+        return found + self.split_ids(part[start:])
+
     def pieces(self, text: str) -> list[bytes]:
         """Each fragment's ids as 32-bit integers."""
         parts = self.fragments(text)

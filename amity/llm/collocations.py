@@ -33,7 +33,7 @@ from amity.session import materialize
 MAX_WORDS = 4
 
 # Words counted at a time; more at a time means fewer rows to shuffle.
-WORDS_AT_A_TIME = 2_000_000
+WORDS_AT_A_TIME = 1_000_000
 
 # Text turned into words at a time, in bytes.
 BYTES_AT_A_TIME = 1 << 22
@@ -139,27 +139,30 @@ def _phrases(batches, lengths: range, flags=None):
             place = _flag_places(sums[ids[at - 1]], sums[ids[at]])
             joined[at] = (flags.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1
         words, langs = pa.array(stretch.words, pa.binary()), pa.array(stretch.langs)
-        # ends: where phrases of the present length end; which: the column of
-        # ``table``, a phrase's word numbers, that each of them equals.
+        del stretch.parts
+        # ends: where phrases of the present length end; which: the number of
+        # the distinct phrase that ends there; last: where each of these
+        # occurs for the first time.
         ends = np.flatnonzero(ids)
-        table, which = np.arange(size)[None, :], ids[ends]
+        which = ids[ends]
         for n_words in range(1, lengths.stop):
             if n_words > 1:
                 more = joined[ends + 1]
                 ends = ends[more] + 1
-                keys, which = np.unique(which[more] * size + ids[ends], return_inverse=True)
-                table = np.vstack([table[:, keys // size], keys % size])
+                which = which[more] * size + ids[ends]
+            _, last, which = np.unique(which, return_index=True, return_inverse=True)
             if n_words not in lengths:
                 continue
-            counts = np.bincount(which[ends >= stretch.known], minlength=table.shape[1])
+            last = ends[last]
+            counts = np.bincount(which[ends >= stretch.known], minlength=len(last))
             used = np.flatnonzero(counts)
             for start in range(0, len(used), ROWS_AT_A_TIME):
                 some = used[start : start + ROWS_AT_A_TIME]
-                parts = [words.take(pa.array(row[some])) for row in table]
+                parts = [words.take(pa.array(ids[last[some] - back])) for back in reversed(range(n_words))]
                 phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        langs.take(pa.array(table[0][some])),
+                        langs.take(pa.array(ids[last[some]])),
                         phrase.cast(pa.string()),
                         pa.array(np.full(len(some), n_words, np.int32)),
                         pa.array(counts[some].astype(np.int64)),

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from amity.llm.tables import sent_if_small
 from amity.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -59,6 +58,9 @@ GAZETTEER = {
     "phone": r"^(?:\+|00)(?:1|7|33|34|39|44|49|52|55|57)|555",
 }
 
+# Spans to mask that are sent to every task; more are joined by a shuffle.
+MASKS_SENT = 1_000_000
+
 
 @dataclass
 class SpanModel:
@@ -248,10 +250,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         else F.lit(0.0)
     )
     sure = F.col("strict") & F.col("valid")
-    # A loose span counts only where it overlaps no strict one.
-    ordered = Window.partitionBy("row").orderBy("start", "end")
-    reached = F.max(F.when(sure, F.col("end"))).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    next_one = F.min(F.when(sure, F.col("start"))).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    # A loose span counts only where it overlaps no strict one. Both windows
+    # grow by a row at a time; of equal spans the first one sees the strict.
+    in_order = Window.partitionBy("row").orderBy("start", "end", F.desc("strict"))
+    in_reverse = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), "strict")
+    reached = F.max(F.when(sure, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    next_one = F.min(F.when(sure, F.col("start"))).over(in_reverse.rowsBetween(Window.unboundedPreceding, 0))
     free = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(next_one, F.col("end")) >= F.col("end"))
     kept = spans.withColumn(
         "kept", F.when(sure, True).when(F.col("strict"), False).otherwise(F.col("valid") & (score > 0) & free)
@@ -270,24 +274,40 @@ def masked(docs: DataFrame) -> DataFrame:
     Columns and rows stay; null texts stay null. Where spans overlap, the
     first one's kind stands for both.
     """
-    spans = find_personal_data(docs).where(F.size("spans") > 0).select("doc", "spans").dropDuplicates(["doc"])
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind_no"])))
-    # Spans that begin inside an earlier one only lengthen what is left out.
-    reach = F.transform(
-        F.col("_spans"), lambda x, i: F.array_max(F.transform(F.slice("_spans", 1, i + 1), lambda y: y["end"]))
+    spans = (
+        find_personal_data(docs)
+        .where(F.size("spans") > 0)
+        .dropDuplicates(["doc", "doc_id"])
+        .select("doc", "doc_id", F.explode("spans").alias("s"))
+        .select("doc", "doc_id", "s.start", "s.end", "s.kind_no")
     )
+    earlier = Window.partitionBy("doc", "doc_id").orderBy("start", "end", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        spans.withColumn("kept_from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy(F.col("doc").alias("_doc"), F.col("doc_id").alias("_doc_id"))
+        .agg(
+            # Spans that begin inside an earlier one only lengthen what is left out.
+            F.array_sort(
+                F.collect_list(F.when(F.col("start") >= F.col("kept_from"), F.struct("kept_from", "start", "kind_no")))
+            ).alias("_cuts"),
+            F.max("end").alias("_reach"),
+        )
+    )
+    ready = materialize(cuts, "masks")
+    if (ready.agg(F.sum(F.size("_cuts"))).first()[0] or 0) <= MASKS_SENT:
+        ready = F.broadcast(ready)
+
+    same = (F.xxhash64("doc_id", "text") == F.col("_doc")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    # Characters are told apart once per text, as finding a place in a text
+    # means reading it up to there.
+    characters = F.when(F.col("_cuts").isNotNull(), F.split("text", ""))
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    text = F.col("text")
-    before = lambda i: F.when(i == 0, 0).otherwise(F.col("_reach")[F.greatest(i - 1, F.lit(0))])
+    kept = lambda start, n: F.array_join(F.slice("_characters", start + 1, n), "")
     pieces = F.transform(
-        F.col("_spans"),
-        lambda x, i: F.when(x["start"] < before(i), "").otherwise(
-            F.concat(F.substring(text, before(i) + 1, x["start"] - before(i)), names[x["kind_no"]])
-        ),
+        "_cuts", lambda c: F.concat(kept(c["kept_from"], c["start"] - c["kept_from"]), names[c["kind_no"]])
     )
-    rest = F.substring(text, F.element_at("_reach", -1) + 1, F.length(text))
-    ready = materialize(spans.select("doc", by_start.alias("_spans")).select(F.col("doc").alias("_doc"), "_spans", reach.alias("_reach")), "masks")
-    new_text = F.when(F.col("_spans").isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return docs.join(sent_if_small(ready, 200_000), F.xxhash64("doc_id", "text") == F.col("_doc"), "left").select(
+    rest = kept(F.col("_reach"), F.size("_characters"))
+    new_text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    return docs.join(ready, same, "left").withColumn("_characters", characters).select(
         *(new_text.alias("text") if c == "text" else docs[c] for c in docs.columns)
     )

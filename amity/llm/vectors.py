@@ -40,11 +40,25 @@ def _units(rows: pa.ListArray | pa.ChunkedArray, size: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def _spans(size: int) -> list[slice]:
+    """The blocks' coordinates."""
+    return [slice(s, min(s + BLOCK_SIZE, size)) for s in range(0, size, BLOCK_SIZE)]
+
+
+def _shares(size: int, threshold: float) -> list[float]:
+    """The squared distance within which a pair belongs to each block: a
+    little more than its part of what the threshold allows, for rounding."""
+    return [(2 - 2 * threshold) * (s.stop - s.start) / size + 1e-5 for s in _spans(size)]
+
+
 def _placed(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
     """Each vector once per block and cell of the block's first coordinate
     where it may have a partner: its own (``home``) and the next lower one
     if it lies within reach."""
-    blocks = -(-size // BLOCK_SIZE)
+    # A cell is as wide as any pair of its block can be apart, and a little
+    # wider, as the distance is taken from rounded coordinates.
+    reaches = [np.sqrt(share) + 1e-6 for share in _shares(size, threshold)]
+    blocks = len(reaches)
 
     def placed(batches):
         turn = rotation(size)
@@ -52,9 +66,7 @@ def _placed(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
             if not batch.num_rows:
                 continue
             x = _units(batch.column("vector"), size) @ turn
-            for b in range(blocks):
-                width = min(BLOCK_SIZE, size - b * BLOCK_SIZE)
-                reach = np.sqrt((2 - 2 * threshold) * width / size) + 1e-9
+            for b, reach in enumerate(reaches):
                 first = x[:, b * BLOCK_SIZE]
                 cell = np.floor(first / reach).astype(np.int64)
                 for home in (True, False):
@@ -76,9 +88,7 @@ def _links(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
     one is linked with there and the smallest id it is connected with."""
     placed = materialize(_placed(vectors, size, threshold), "places")
     blocks = materialize(paired_blocks(placed, "cell", "id", PART_ROWS).join(vectors, "id"), "cells")
-    spans = [slice(s, s + BLOCK_SIZE) for s in range(0, size, BLOCK_SIZE)]
-    # A little wider than the exact shares; every pair is verified after.
-    shares = [(2 - 2 * threshold) * (min(size, s.stop) - s.start) / size + 1e-5 for s in spans]
+    spans, shares = _spans(size), _shares(size, threshold)
 
     def compared(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -150,7 +160,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     that is not finite have no links, nor do vectors without an id; vectors
     of different length are never linked. Other columns are ignored.
     """
-    v = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    numbers = F.col("embedding") if single else F.col("embedding").cast("array<double>")
+    v = vectors.select("vec_id", numbers.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     # Equal vectors are compared once.

@@ -62,6 +62,13 @@ def test_random_strings_encode_as_the_whole_text(plain):
         assert got == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("blanks", [" " * 2_000_000, "\n" * 2_000_000, " \n\t\u3000\r\n" * 200_000])
+def test_very_long_white_space(plain, blanks):
+    enc = FragmentEncoder(bpe.read_tokenizer())
+    for text in (blanks, f"one{blanks}two", f"one {blanks}'s {blanks}\x1c"):
+        assert memoryview(enc.encode(text)).cast("i").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_incomplete_bytes_decode_as_the_tokenizer_does(spark, plain):
     ids = plain.encode("中\U0001f600", add_special_tokens=False).ids
     df = spark.createDataFrame([(ids[:1],), (ids[1:],), ([],), (None,)], "token_ids array<int>")

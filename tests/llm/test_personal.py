@@ -65,6 +65,15 @@ def test_masking_keeps_the_rest(spark):
     assert personal.masked(df.limit(0)).count() == 0
 
 
+def test_a_text_with_very_many_findings(spark):
+    mails = [f"a{i}@b.example" for i in range(30_000)]
+    texts = [" é\U0001f600 ".join(mails), "; ".join(mails) + " end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal.masked(df).collect()}
+    assert found[0] == " é\U0001f600 ".join(["[EMAIL]"] * 30_000)
+    assert found[1] == "; ".join(["[EMAIL]"] * 30_000) + " end"
+
+
 def test_reliable_labelers_weigh_more():
     right, chance = personal.weigh_labelers([((1, 1, 0), 80), ((-1, -1, 0), 80), ((1, 1, -1), 5), ((-1, -1, 1), 5)])
     assert right[0] > right[2]

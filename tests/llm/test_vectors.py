@@ -7,7 +7,7 @@ from amity.llm import vectors
 
 def plain(rows, threshold=0.9):
     good = {
-        i: np.array(v, np.float32).astype(float)
+        i: np.array(v, float)
         for i, v in rows
         if i is not None and v and None not in v and np.isfinite(v).all() and any(v)
     }
@@ -68,3 +68,22 @@ def test_pairs_at_the_limit_of_a_block_count_once(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicate_vectors(df).collect()}
     assert got == plain(rows)
+
+
+def test_pairs_at_the_edges_of_a_cell(spark):
+    """The first coordinates of a pair lie as far apart as a block allows, a
+    little more or a little less, around the ends of its cells."""
+    rng = np.random.default_rng(4)
+    share, rows = 0.1, []
+    for _ in range(400):
+        apart = np.sqrt(share + rng.choice([-2e-5, 2e-6, 5e-6, 9e-6, 2e-5]))
+        first = (np.sqrt(share) + 1e-9) * rng.choice([-1, 0, 1]) - rng.choice([1e-9, 1e-6, 3e-6, 0])
+        rest = rng.standard_normal(15)
+        rest /= np.linalg.norm(rest)
+        for x in (first, first + apart):
+            x = np.concatenate([[x], rest * np.sqrt(1 - x * x)]) @ vectors.rotation(16).T
+            rows.append((len(rows), x.tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicate_vectors(df).collect()}
+    assert sum(n for n, _, _ in got.values()) >= 600
+    assert got == plain(rows)
