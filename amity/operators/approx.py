@@ -1,7 +1,7 @@
 """Estimates from compact or sampled summaries of the friendship graph.
 
-* Triangles: a hash picks a fixed share of the links, and the triangles on
-  these are counted and scaled.
+* Triangles: a hash picks a fixed share of the candidates for a triangle's
+  third user, and those that close one are counted and scaled.
 * Pair overlap: each user's friend list is summarized by a bottom-k
   sketch, the ``k`` least hashes of its friends.
 * Two-hop reach: each user's list plus the user is summarized by a
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from amity.operators.common import (
     EdgeIndex,
+    check_candidates,
     index_edges,
-    shared_members,
+    wedge_candidates,
 )
 from amity.operators.metrics import link_edges
 from amity.operators.ordering import top_k_per_group
@@ -25,17 +26,20 @@ from amity.operators.skew import lookup_join
 _HASH_RANGE = 1 << 30
 
 
-def approx_triangle_count(index: EdgeIndex, rate: float = 0.25) -> DataFrame:
+def approx_triangle_count(index: EdgeIndex, rate: float = 0.5) -> DataFrame:
     """``n_triangles_estimate``: triangles of the link graph, estimated from
-    the share ``rate`` of its links.
+    the share ``rate`` of the places where one may close.
 
-    Every triangle is found once from each of its three sides. Only the
-    triangles on the links that a hash picks are looked for, so the work
-    shrinks by ``rate``.
+    Every triangle can be found from each of its three sides. A hash picks
+    which of a link's candidates for the third user are looked up, each on
+    its own, so links that lie in many triangles weigh no more than others.
+    With ``n`` triangles the standard error is ``sqrt((1 / rate - 1) / 3n)``:
+    1.5% of 1,500 triangles, less of more.
     """
     links = index_edges(link_edges(index.friends), hot_users=len(index.hot) or 256)
-    picked = F.pmod(F.xxhash64("user_a", "user_b"), F.lit(_HASH_RANGE)) < F.lit(int(rate * _HASH_RANGE))
-    found = shared_members(index.friends.where(picked), links)
+    candidates = wedge_candidates(index.friends, links)
+    picked = F.pmod(F.xxhash64("x", "y", "w"), F.lit(_HASH_RANGE)) < F.lit(int(rate * _HASH_RANGE))
+    found = check_candidates(candidates.where(picked), links)
     return found.agg((F.count(F.lit(1)) / F.lit(rate) / 3).alias("n_triangles_estimate"))
 
 

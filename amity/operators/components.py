@@ -10,7 +10,7 @@ the smallest id it can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.session import StoredRounds
@@ -26,6 +26,7 @@ def link_components(links: DataFrame) -> DataFrame:
     one, other = (F.col(c) for c in links.columns[:2])
     clean = links.where(one.isNotNull() & other.isNotNull())
     rounds = StoredRounds(links.sparkSession, "components")
+    lifts = StoredRounds(links.sparkSession, "lifted")
     tree = rounds.store(
         clean.select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")).distinct()
     )
@@ -41,11 +42,15 @@ def link_components(links: DataFrame) -> DataFrame:
             .groupBy("child", "parent")
             .agg(F.max(F.coalesce("moved", F.lit(False))).alias("moved"))
         )
-        root = F.min("parent").over(Window.partitionBy("child"))
-        tied = lifted.select(
-            F.when(F.col("parent") == root, F.col("child")).otherwise(F.col("parent")).alias("child"),
-            root.alias("parent"),
-            (F.col("moved") | (F.col("parent") != root)).alias("moved"),
+        # The smallest parent is found by an aggregate and joined back: a child
+        # with very many parents is combined before the shuffle, and its rows
+        # in the join can be split.
+        lifted = lifts.store(lifted)
+        root = lifted.groupBy("child").agg(F.min("parent").alias("root"))
+        tied = lifted.join(root, "child").select(
+            F.when(F.col("parent") == F.col("root"), F.col("child")).otherwise(F.col("parent")).alias("child"),
+            F.col("root").alias("parent"),
+            (F.col("moved") | (F.col("parent") != F.col("root"))).alias("moved"),
         )
         tree, moved = rounds.store(
             tied.groupBy("child", "parent").agg(F.max("moved").alias("moved")),
@@ -53,6 +58,7 @@ def link_components(links: DataFrame) -> DataFrame:
         )
         tree = tree.select("child", "parent")
         if not moved:
+            lifts.drop()
             break
     # A child with itself as parent comes from a self-link; it matters only
     # where the id has no other row.

@@ -18,14 +18,16 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def adjacency_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Adjacency lines from text files or a Parquet table of lines."""
-    return read_adjacency_table(spark, path) if _is_table(path) else read_adjacency_text(spark, path)
+def adjacency_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Adjacency lines from text files or a Parquet table of lines. Text
+    lines are counted only if asked for, as that takes a second reading."""
+    return read_adjacency_table(spark, path) if _is_table(path) else read_adjacency_text(spark, path, numbered)
 
 
-def profile_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Profile lines from text files or a Parquet table of lines."""
-    return read_profile_table(spark, path) if _is_table(path) else read_profile_text(spark, path)
+def profile_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Profile lines from text files or a Parquet table of lines, text lines
+    counted only if asked for."""
+    return read_profile_table(spark, path) if _is_table(path) else read_profile_text(spark, path, numbered)
 
 
 class Tables:

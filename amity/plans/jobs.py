@@ -11,14 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import ages, common
+from amity.operators import ages, common, erasure
 from amity.operators.graph import to_adjacency
 from amity.plans.inputs import adjacency_lines, profile_lines
 from amity.sources.adjacency import adjacency_edges, adjacency_rejects
 from amity.sources.feed import distinct_edges, edge_set
 from amity.sources.profiles import current_profiles, profile_rejects
 from amity.sources.reports import read_report, write_report
-from amity.sources.tables import FRIEND_EDGES
+from amity.sources.tables import FRIEND_EDGES, table_path
 
 
 def pair_order() -> list:
@@ -138,14 +138,14 @@ def run_adjacency_to_edges(spark: SparkSession, adjacency_path: str, out_path: s
 
 def run_adjacency_quarantine(spark: SparkSession, adjacency_path: str, out_path: str) -> DataFrame:
     """Store the adjacency lines that yield no friend, with their reason."""
-    rejects = adjacency_rejects(adjacency_lines(spark, adjacency_path))
+    rejects = adjacency_rejects(adjacency_lines(spark, adjacency_path, numbered=True))
     write_table(rejects, out_path)
     return rejects
 
 
 def run_profile_quarantine(spark: SparkSession, profile_path: str, out_path: str) -> DataFrame:
     """Store the profile lines that are not valid profiles, with their reason."""
-    rejects = profile_rejects(profile_lines(spark, profile_path))
+    rejects = profile_rejects(profile_lines(spark, profile_path, numbered=True))
     write_table(rejects, out_path)
     return rejects
 
@@ -196,3 +196,25 @@ def read_common_friends_table(spark: SparkSession, table_path: str) -> DataFrame
         F.max(F.struct(F.col("version").cast("string").alias("v"), "common")).alias("r")
     )
     return latest.select("user_a", "user_b", F.col("r.common").alias("common"))
+
+
+def run_erase_users(spark: SparkSession, folder: str, out_path: str, users: tuple[int, ...]) -> DataFrame:
+    """Write the tables of ``folder`` without ``users`` to ``out_path``.
+
+    Their own lines and rows go, and so does every friend-list entry, feed row
+    and look-up that names them; all else is copied. The input is left as it
+    is. Returns the deleted and changed lines: ``source, line_id, line``.
+    """
+    read = lambda name: spark.read.parquet(table_path(folder, name))
+    lines = {
+        "adjacency_lines": erasure.erased_adjacency_lines(read("adjacency_lines"), users),
+        "profile_lines": erasure.erased_profile_lines(read("profile_lines"), users),
+    }
+    copies = {name: erasure.cleaned(df) for name, df in lines.items()} | {
+        "friend_edges": erasure.without_rows_of(read("friend_edges"), ["src", "dst"], users),
+        "pair_lookups": erasure.without_rows_of(read("pair_lookups"), ["user_a", "user_b"], users),
+    }
+    for name, df in copies.items():
+        df.write.parquet(table_path(out_path, name))
+    adjacency, profiles = (erasure.changes(df, name) for name, df in lines.items())
+    return adjacency.unionByName(profiles)

@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import ages, approx, common, graph, growth, iterative, metrics, quality, reach
+from amity.operators import (
+    ages, approx, asof, common, coverage, graph, growth, iterative, metrics, quality, reach, suggestions,
+)
+from amity.plans import jobs
 from amity.plans.inputs import Tables
 from amity.session import materialize, new_scratch_path
 from amity.sources import adjacency, feed as feed_src, profiles as prof
@@ -325,7 +328,7 @@ def edge_trussness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Communities found by ten rounds of label propagation."""
+    """Communities found by label propagation until no label changes."""
     return iterative.label_propagation(_feed_index(Tables(spark, folder)))
 
 
@@ -367,3 +370,49 @@ def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
 def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of users within two links of every linked user."""
     return reach.two_hop_reach(_feed_index(Tables(spark, folder)))
+
+
+# Suggestions, campaigns and the graph at a moment ------------------------------
+
+
+def friend_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each user the ``k`` non-friends who share the most friends with them."""
+    return suggestions.friend_suggestions(_feed_index(Tables(spark, folder)), k)
+
+
+def friend_suggestions_without_hubs(
+    spark: SparkSession, folder: str, k: int = 10, hub_share: float = 0.5
+) -> DataFrame:
+    """The same, not counting accounts that more than ``hub_share`` of all users list."""
+    index = _feed_index(Tables(spark, folder))
+    return suggestions.friend_suggestions(index, k, suggestions.hub_users(index.edges, hub_share))
+
+
+def campaign_seed_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``k`` users who together reach many, chosen one after another."""
+    return coverage.campaign_seed_users(_feed_index(Tables(spark, folder)), k)
+
+
+def lookups_as_asked(spark: SparkSession, folder: str) -> DataFrame:
+    """Friendship and shared friends of every look-up, as of when it was asked."""
+    t = Tables(spark, folder)
+    return asof.lookups_as_asked(t.pair_lookups(), t.feed())
+
+
+NEWS_START = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def news_arrival(
+    spark: SparkSession, folder: str, source: int = 3, start: dt.datetime = NEWS_START,
+    delay: dt.timedelta = dt.timedelta(hours=24),
+) -> DataFrame:
+    """When news that ``source`` has at ``start`` reaches each user."""
+    t = Tables(spark, folder)
+    return asof.news_arrival(t.feed(), source, start, delay, list(_feed_index(t).hot))
+
+
+def erase_users(spark: SparkSession, folder: str, users: tuple[int, ...] = (3, 5), target: str | None = None) -> DataFrame:
+    """Write copies of all four tables without ``users`` to the folder
+    ``target`` (a new one under the checkpoint folder by default), and list
+    the text lines that were deleted or changed."""
+    return jobs.run_erase_users(spark, folder, target or new_scratch_path(spark, "erased"), users)

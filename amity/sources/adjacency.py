@@ -18,16 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.text import is_blank, parse_id
-from amity.sources.tables import ADJACENCY_LINES, numbered_text_lines
+from amity.sources.tables import ADJACENCY_LINES, numbered_text_lines, text_lines
 
 
-def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
+def read_adjacency_text(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read adjacency-list text files into ``line_id, file_name, line_no,
     line`` rows (see ``numbered_text_lines``).
 
     ``path`` may be a file, a folder or a glob. Lines keep a trailing CR.
+    Without ``numbered`` there is only the ``line``, which is all that the
+    edges need, and the files are read once.
     """
-    return numbered_text_lines(spark, path).drop("loaded_at")
+    return numbered_text_lines(spark, path).drop("loaded_at") if numbered else text_lines(spark, path).select("line")
 
 
 def read_adjacency_table(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.text import is_blank, parse_id, parse_mdy_date
-from amity.sources.tables import PROFILE_LINES, numbered_text_lines
+from amity.sources.tables import PROFILE_LINES, numbered_text_lines, text_lines
 
 # Names of the ten comma-separated fields, in file order.
 PROFILE_FIELDS = [
@@ -26,14 +26,16 @@ def read_profile_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROFILE_LINES).parquet(path)
 
 
-def read_profile_text(spark: SparkSession, path: str) -> DataFrame:
+def read_profile_text(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read profile text files into ``line_id, file_name, line_no,
     loaded_at, line`` rows (see ``numbered_text_lines``).
 
     ``loaded_at`` is the file's modification time, so later delta files win
-    when profiles are merged.
+    when profiles are merged. Without ``numbered`` the files are read once and
+    ``line_no`` only orders the lines (see ``text_lines``), which is all that
+    merging needs.
     """
-    return numbered_text_lines(spark, path)
+    return numbered_text_lines(spark, path) if numbered else text_lines(spark, path)
 
 
 def _parts():

@@ -41,6 +41,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def _raw_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``file_name, loaded_at, line_no, line`` rows, in one scan.
+
+    ``line_no`` orders the lines of a file by where they were read, and is no
+    number; ``numbered_text_lines`` counts them. Otherwise as there.
+    """
+    return _raw_text_lines(spark, path).select(
+        "file_name", "loaded_at", F.struct("_block", "_pos").alias("line_no"), "line"
+    )
+
+
 def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id, file_name, line_no, loaded_at, line`` rows.
 
@@ -51,13 +72,7 @@ def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
     the file's modification time; ``line_id`` is a hash of file and line
     number.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
+    raw = _raw_text_lines(spark, path)
     splits = raw.groupBy("file_name", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

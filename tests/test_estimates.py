@@ -2,6 +2,8 @@
 
 import statistics
 
+import pytest
+
 from amity.plans import queries
 from conftest import folder
 
@@ -50,8 +52,9 @@ def _links(where):
     return adj
 
 
-def test_triangle_estimate_within_five_percent(spark):
-    where = folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_triangle_estimate_within_five_percent(spark, scale):
+    where = folder(scale)
     exact = queries.graph_summary(spark, where).collect()[0].n_triangles
     est = queries.approx_triangle_count(spark, where).collect()[0].n_triangles_estimate
     assert abs(est - exact) <= 0.05 * exact

@@ -41,3 +41,17 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark):
     pushed = plan[plan.index("PushedFilters: ["):].split("]")[0]
     assert "IsNotNull(dst)" in pushed
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
+
+
+def test_text_input_is_read_once_unless_lines_are_counted(spark, scratch):
+    from amity.plans import inputs
+    from amity.sources import adjacency, profiles
+
+    with open(f"{scratch}/lines.txt", "w") as f:
+        f.write("1\t2,3\n2\t1\n")
+    plans = [
+        _plan(adjacency.adjacency_edges(inputs.adjacency_lines(spark, scratch))),
+        _plan(profiles.current_profiles(inputs.profile_lines(spark, scratch))),
+    ]
+    assert all(p.count("FileScan text") == 1 and "Join" not in p for p in plans)
+
