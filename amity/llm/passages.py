@@ -5,12 +5,17 @@ every passage is represented by its n-gram with the smallest value, and all
 passages that a given n-gram represents lie between the nearest smaller
 values to its left and right: a compact window. The windows are the nodes of
 the sequence's Cartesian tree. Only windows that can hold a passage of the
-wanted length matter; they are the minima of a window of that length sliding
-over the text, a few per cent of all n-grams.
-
-All windows with the same smallest n-gram are compared with each other, for
-several hash functions, and the stretches they have in common are verified
-on the n-grams themselves. Windows with equal surroundings count as one.
+wanted length matter; they are a few per cent of all n-grams.
+
+A phrase that many texts use is enough for two documents to have a smallest
+n-gram in common, so one hash function says little. The windows of two
+functions are therefore joined where their intervals overlap in a passage,
+and only passages that agree under both are compared, for several pairs of
+functions. Two passages with a similarity of 0.8 agree under one function
+with that chance, and under some pair with a chance of 0.92; equal ones always
+do, and longer ones in more than one place. The stretches that joined windows
+have in common are verified on the n-grams themselves. Windows with equal
+surroundings count as one.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from amity.llm.tables import sent_if_small
 from amity.session import materialize
 
 HASHES = 4
+# The functions under which a passage must agree, two at a time.
+JOINED = [(k, (k + 1) % HASHES) for k in range(HASHES)]
 N = 5
 _odd = np.random.default_rng(9).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 # N-grams looked at together; their place takes the low bits of a value.
@@ -66,6 +73,26 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return centre, first, last
 
 
+def joined_windows(
+    one: tuple[np.ndarray, np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray, np.ndarray], width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of two hash functions that hold a passage of ``width``
+    places in common, with the smallest values of both: which of ``one`` and
+    which of ``two``, in order.
+
+    Windows are ``compact_windows``. Each represents the passages that start
+    in an interval, and the intervals of either function follow one another.
+    """
+    starts = lambda w: np.maximum(np.maximum(w[1], w[0] - width + 1), 0)
+    ends = lambda w: np.minimum(w[0], w[2] - width + 1)
+    # At the start of an interval of one function, some interval of the other
+    # holds the same passage.
+    place = np.unique(np.concatenate([starts(one), starts(two)]))
+    which = [np.searchsorted(starts(w), place, side="right") - 1 for w in (one, two)]
+    held = (place <= ends(one)[which[0]]) & (place <= ends(two)[which[1]])
+    return which[0][held], which[1][held]
+
+
 class StretchHashes:
     """Hashes of stretches of a sequence, equal wherever their n-grams are."""
 
@@ -115,11 +142,13 @@ def common_stretches(one: np.ndarray, two: np.ndarray, least: int, similarity: f
     # Equally long stretches of this similarity share this part of each.
     part = 2 * similarity / (1 + similarity)
     found, tried, wander = [], set(), len(one) - 1
+    free = np.ones(len(one), bool)
     while True:
         # An n-gram that recurs outside the passage is a misleading partner.
         # Such partners drop out as fewer places of wandering are allowed.
         shared = away <= wander
-        if shared.sum() < part * least:
+        # Another stretch lies wholly outside those found.
+        if np.count_nonzero(shared & free) < part * least:
             return found
         gain = np.concatenate([[0.0], np.cumsum(shared - part)])
         best_after = np.maximum.accumulate(gain[::-1])
@@ -127,11 +156,12 @@ def common_stretches(one: np.ndarray, two: np.ndarray, least: int, similarity: f
         last = np.maximum.accumulate(np.where(shared, places, -1))
         starts = np.flatnonzero(shared)
         stops = last[np.maximum(ends[starts] - 1, 0)]
-        for k in np.argsort(starts - stops, kind="stable"):
+        long = np.flatnonzero((stops - starts + 1 >= least) & free[starts] & free[stops])
+        if not len(long) and not found:
+            return found  # fewer partners make no longer stretch
+        for k in long[np.argsort((starts - stops)[long], kind="stable")]:
             a, b = int(starts[k]), int(stops[k])
-            if b - a + 1 < least:
-                break
-            if any(a <= f[1] and f[0] <= b for f in found):
+            if not free[a : b + 1].all():
                 continue
             there = partner[a : b + 1][shared[a : b + 1]]
             c, d = int(there.min()), int(there.max())
@@ -142,6 +172,9 @@ def common_stretches(one: np.ndarray, two: np.ndarray, least: int, similarity: f
             common = len(x & y)
             if common >= similarity * (len(x) + len(y) - common):
                 found.append((a, b, c, d))
+                free[a : b + 1] = False
+                if np.count_nonzero(shared & free) < part * least:
+                    return found
         if not wander:
             return found
         wander //= 2
@@ -231,9 +264,9 @@ def stretches_in_group(
 
 
 def _windows(docs: DataFrame, width: int, reach: int) -> DataFrame:
-    """``value, id, centre, after, content`` for every window: its smallest
-    n-gram and where it is, how many places follow within ``reach``, and a
-    hash of all n-grams within ``reach``. A document with copies has one more
+    """``value, id, centre, after, content`` for every two joined windows: a
+    hash of their smallest n-grams and where the first one is, how many places
+    follow within ``reach``, and a hash of all n-grams within ``reach``. A document with copies has one more
     row without ``value``, with its last place as ``centre``."""
     names = ["value", "id", "centre", "after", "content"]
 
@@ -245,12 +278,15 @@ def _windows(docs: DataFrame, width: int, reach: int) -> DataFrame:
                 if len(grams) < width:
                     continue
                 hashes, out = StretchHashes(grams), []
-                for k, odd in enumerate(_odd):
-                    mixed = grams * odd
-                    for start in range(0, max(1, len(grams) - width + 1), step):
-                        c = compact_windows(mixed[start : start + step + width - 1], width)[0] + start
-                        c = c[telling_places(c, grams[c], hashes, width)]
-                        out.append(((grams[c] ^ np.uint64(k)).view(np.int64), c))
+                for start in range(0, max(1, len(grams) - width + 1), step):
+                    stop = start + step + width - 1
+                    found = [compact_windows(grams[start:stop] * odd, width) for odd in _odd]
+                    for i, j in JOINED:
+                        one, two = joined_windows(found[i], found[j], width)
+                        c, other = found[i][0][one] + start, found[j][0][two] + start
+                        both = (grams[c] ^ np.uint64(i)) * _odd[i] + grams[other]
+                        kept = telling_places(c, both, hashes, width)
+                        out.append((both[kept].view(np.int64), c[kept]))
                 value, c = (np.concatenate(x) for x in zip(*out))
                 before, after = np.minimum(c, reach), np.minimum(len(grams) - 1 - c, reach)
                 content = hashes.of(c - before, c + after + 1) + before.astype(np.uint64) * _odd[0]
@@ -295,9 +331,9 @@ def _slices(docs: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
 
 
 def _hits(windows: DataFrame, least: int) -> DataFrame:
-    """The windows whose smallest n-gram is that of a window of another
-    document. Where several n-grams close together are shared by the same
-    documents at the same distances, one of them stands for all."""
+    """The windows whose ``value`` a window of another document has. Where
+    several values close together are shared by the same documents at the same
+    distances, one of them stands for all."""
     ends = windows.groupBy("value").agg(
         F.min(F.struct("id", "centre")).alias("to"), F.max("id").alias("_most")
     )
