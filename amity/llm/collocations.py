@@ -33,13 +33,13 @@ from amity.session import materialize
 MAX_WORDS = 4
 
 # Words counted at a time; more at a time means fewer rows to shuffle.
-WORDS_AT_A_TIME = 1_000_000
+WORDS_AT_A_TIME = 500_000
 
 # Text turned into words at a time, in bytes.
-BYTES_AT_A_TIME = 1 << 22
+BYTES_AT_A_TIME = 1 << 20
 
 # Phrases written at a time.
-ROWS_AT_A_TIME = 100_000
+ROWS_AT_A_TIME = 20_000
 
 # The table of flags has two to this power of them (8 MB).
 FLAG_BITS = 26
@@ -75,7 +75,7 @@ class _Stretch:
         self.words, self.langs, self._of = [END], [""], {}
         # Phrases that end within the first places were counted before.
         self.known = len(known)
-        self.parts = [np.array([self.numbers(lang)[word] for lang, word in known], np.int64)]
+        self.parts = [np.array([self.numbers(lang)[word] for lang, word in known], np.int32)]
         self.size = self.known
 
     def numbers(self, lang: str) -> _Numbers:
@@ -85,7 +85,7 @@ class _Stretch:
 
     def add(self, lang: str, text: bytes) -> None:
         words = text.lower().translate(_TO_ENDS).replace(END, b" \xff ").split()
-        self.parts.append(np.fromiter(map(self.numbers(lang).__getitem__, words), np.int64, len(words)))
+        self.parts.append(np.fromiter(map(self.numbers(lang).__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
     def tail(self) -> list[tuple[str, bytes]]:
