@@ -17,8 +17,9 @@ Two kinds of stored table are used:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -34,11 +35,11 @@ def table_files(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``path``, or nothing if it was never written. Any other
     trouble with it is an error."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -60,18 +61,28 @@ class BatchTable:
     keys: list[str]
     snapshot_every: int = 20
 
+    def _schema(self, folder_column: str) -> str | None:
+        """The columns to read, where files alone may not tell them."""
+        return None
+
     def combined(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch; a replayed one replaces its own folder."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
+        self._write(batch, f"{self.path}/batches/batch_id={batch_id}")
         if (batch_id + 1) % self.snapshot_every == 0:
-            rows = self._rows(batch.sparkSession, batch_id)
-            self.combined(rows).write.mode("overwrite").parquet(f"{self.path}/snapshots/through={batch_id}")
-
-    def _rows(self, spark: SparkSession, before_snapshot: int | None = None) -> DataFrame:
-        batches, snapshots = spark.read.parquet(f"{self.path}/batches"), stored(spark, f"{self.path}/snapshots")
+            rows = self.rows(batch.sparkSession, batch_id)
+            self._write(self.combined(rows), f"{self.path}/snapshots/through={batch_id}")
+
+    def rows(self, spark: SparkSession, before_snapshot: int | None = None) -> DataFrame:
+        """The latest snapshot (of those before batch ``before_snapshot``)
+        and the rows of all batches after it, not combined."""
+        batches = stored(spark, f"{self.path}/batches", self._schema("batch_id"))
+        snapshots = stored(spark, f"{self.path}/snapshots", self._schema("through"))
         if snapshots is not None and before_snapshot is not None:
             snapshots = snapshots.where(F.col("through") < before_snapshot)
         # Reads folder names only.
@@ -82,7 +93,7 @@ class BatchTable:
         return latest.unionByName(batches.where(F.col("batch_id") > through))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.combined(self._rows(spark))
+        return self.combined(self.rows(spark))
 
 
 @dataclass
@@ -112,6 +123,57 @@ class CounterTable(BatchTable):
         return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in counters])
 
 
+@dataclass
+class EdgeStore:
+    """All edges of a stream, looked up by one of their users.
+
+    ``by`` (``src`` or ``dst``) is the user that edges are stored by. They lie
+    in buckets of users, so that a batch reads the buckets of its own users
+    only. Like a ``BatchTable`` it has a folder per batch and snapshots that
+    join them.
+    """
+
+    path: str
+    by: str
+    buckets: int = 64
+    snapshot_every: int = 20
+
+    def _table(self) -> BatchTable:
+        return _EdgeBuckets(f"{self.path}/by_{self.by}", [self.by], self.snapshot_every)
+
+    def _bucket(self, user: Column) -> Column:
+        return F.pmod(F.xxhash64(user), F.lit(self.buckets)).cast("int")
+
+    def write_batch(self, edges: DataFrame, batch_id: int) -> None:
+        """Store ``src, dst`` of a batch; a replayed one replaces itself."""
+        self._table().write_batch(edges.select("src", "dst", self._bucket(F.col(self.by)).alias("bucket")), batch_id)
+
+    def of(self, users: DataFrame, batch_id: int) -> DataFrame:
+        """``src, dst, batch_id`` of the edges up to ``batch_id`` in the
+        buckets of ``users`` (one column). Edges in a snapshot carry its last
+        batch."""
+        # At most one number per bucket.
+        touched = [r[0] for r in users.select(self._bucket(F.col(users.columns[0]))).distinct().collect()]
+        rows = self._table().rows(users.sparkSession, batch_id)
+        return rows.where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)).select("src", "dst", "batch_id")
+
+
+@dataclass
+class _EdgeBuckets(BatchTable):
+    """Distinct edges with a folder per ``bucket``."""
+
+    def _schema(self, folder_column: str) -> str:
+        # A batch without edges leaves no file to read the columns from.
+        return f"src long, dst long, bucket int, {folder_column} int"
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("batch_id")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # One file per bucket, or several where a hub makes it large.
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
 def _start(stream, checkpoint: str, once: bool) -> StreamingQuery:
     writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -203,6 +265,13 @@ def read_profile_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return table.read(spark).select("user_id", "name", "street", "city", "state", "dob", "updated_at")
 
 
+def _stored_batch(batch: DataFrame, edges_path: str, batch_id: int) -> DataFrame:
+    """``src, dst`` of a batch, stored and read back."""
+    path = f"{edges_path}/arrived/batch_id={batch_id}"
+    batch.select("src", "dst").write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.parquet(path)
+
+
 def track_degrees(
     spark: SparkSession, source: str, edges_path: str, deltas_path: str, checkpoint: str,
     once: bool = True, files_per_batch: int | None = None,
@@ -211,7 +280,7 @@ def track_degrees(
     arrive.
 
     Streaming state drops repeated edges, so each batch sees only edges that
-    are new. The batch appends them to an edge table and writes degree
+    are new. The batch adds them to an ``EdgeStore`` and writes degree
     deltas: +1 out for the source, +1 in for the target, and +1 two-way for
     both users when the reverse edge is already stored or arrives in the
     same batch (counted once). The degree table is the sum of the deltas.
@@ -223,10 +292,10 @@ def track_degrees(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Stored first, so that its source is read and deduplicated once.
-        batch.select("src", "dst").write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
-        edges = spark.read.parquet(edges_path)
-        earlier = edges.where(F.col("batch_id") < batch_id).select("src", "dst")
-        batch = edges.where(F.col("batch_id") == batch_id).select("src", "dst")
+        batch = _stored_batch(batch, edges_path, batch_id)
+        edges = EdgeStore(edges_path, "src")
+        edges.write_batch(batch, batch_id)
+        earlier = edges.of(batch.select("dst"), batch_id).where(F.col("batch_id") < batch_id)
         completes_old = batch.alias("b").join(
             earlier.alias("r"), (F.col("b.src") == F.col("r.dst")) & (F.col("b.dst") == F.col("r.src")), "left_semi"
         )
@@ -278,21 +347,24 @@ def track_common_counts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Stored first, so that its source is read and deduplicated once.
-        batch.select("src", "dst").write.mode("overwrite").parquet(f"{edges_path}/batch_id={batch_id}")
-        edges = spark.read.parquet(edges_path).where(F.col("batch_id") <= batch_id)
-        now = edges.select("src", "dst")
-        old = edges.where(F.col("batch_id") < batch_id).select("src", "dst")
-        b = edges.where(F.col("batch_id") == batch_id).select("src", "dst")
+        b = _stored_batch(batch, edges_path, batch_id)
+        users = b.select(F.explode(F.array("src", "dst")).alias("user")).distinct()
+        by_src, by_dst = EdgeStore(edges_path, "src"), EdgeStore(edges_path, "dst")
+        for edges in (by_src, by_dst):
+            edges.write_batch(b, batch_id)
+        # Every look-up below starts from a user of the batch.
+        lists, listed = by_src.of(users, batch_id), by_dst.of(users, batch_id)
+        is_old = F.col("batch_id") < batch_id
 
         # Earlier partners of the users with new edges, and who lists the
         # users these edges lead to.
         new = named(b, "s", "w")
         partners = (
-            named(old, "s", "x")
+            named(lists.where(is_old), "s", "x")
             .join(new.select("s").distinct(), "s", "left_semi")
-            .join(old.select(F.col("dst").alias("s"), F.col("src").alias("x")), ["s", "x"], "left_semi")
+            .join(named(listed.where(is_old), "x", "s"), ["s", "x"], "left_semi")
         )
-        listers = named(now, "x", "w").join(new.select("w").distinct(), "w", "left_semi")
+        listers = named(listed, "x", "w").join(new.select("w").distinct(), "w", "left_semi")
         sized = new.join(size(partners, "s", "n_partners"), "s").join(size(listers, "w", "n_listers"), "w")
         from_s = F.col("n_partners") <= F.col("n_listers")
         shared = (
@@ -306,12 +378,12 @@ def track_common_counts(
 
         # Pairs that became two-way in this batch: their whole count.
         fresh = (
-            b.join(named(now, "dst", "src"), ["src", "dst"], "left_semi")
+            b.join(named(listed, "dst", "src"), ["src", "dst"], "left_semi")
             .select(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
             .distinct()
         )
         ends = fresh.select(F.explode(F.array("user_a", "user_b")).alias("src")).distinct()
-        outs = size(now.join(ends, "src", "left_semi"), "src", "d")
+        outs = size(lists.join(ends, "src", "left_semi"), "src", "d")
         o = (
             fresh.join(outs.select(F.col("src").alias("user_a"), F.col("d").alias("da")), "user_a")
             .join(outs.select(F.col("src").alias("user_b"), F.col("d").alias("db")), "user_b")
@@ -322,7 +394,7 @@ def track_common_counts(
             F.when(a_low, F.col("user_a")).otherwise(F.col("user_b")).alias("x"),
             F.when(a_low, F.col("user_b")).otherwise(F.col("user_a")).alias("y"),
         )
-        members = oriented.join(named(now, "x", "w"), "x").join(named(now, "y", "w"), ["y", "w"], "left_semi")
+        members = oriented.join(named(lists, "x", "w"), "x").join(named(lists, "y", "w"), ["y", "w"], "left_semi")
         whole = fresh.select("user_a", "user_b", F.lit(0).cast("long").alias("n")).unionByName(
             members.select("user_a", "user_b", F.lit(1).cast("long").alias("n"))
         )
@@ -347,19 +419,27 @@ def _daily_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def read_daily_state(spark: SparkSession, state_path: str, before_batch: int | None = None) -> DataFrame:
-    """``day, new_pairs, late_rows`` from the stored state (all batches, or
-    those before ``before_batch``)."""
+def read_daily_state(
+    spark: SparkSession, state_path: str, through: int | None = None, days: list[date] | None = None
+) -> DataFrame:
+    """``day, new_pairs, late_rows`` from the stored state: all of it, or
+    that of the batches up to ``through`` for some ``days``."""
     def part(name: str) -> DataFrame:
         df = spark.read.parquet(f"{state_path}/{name}")
-        return df if before_batch is None else df.where(F.col("batch_id") <= before_batch)
-
-    firsts = part("firsts").groupBy("lo", "hi").agg(F.min("first").alias("first"))
+        return df if through is None else df.where(F.col("batch_id") <= through)
+
+    firsts, seen = part("firsts"), part("days")
+    if days is not None:
+        # Later times can't be a pair's first on one of these days.
+        last = (max(days) - date(1970, 1, 1)).days + 1
+        firsts = firsts.where(F.col("first") < F.timestamp_micros(F.lit(last * 86_400_000_000)))
+        seen = seen.where(F.col("day").isin(days))
+    firsts = firsts.groupBy("lo", "hi").agg(F.min("first").alias("first"))
     new = firsts.groupBy(
         F.date_from_unix_date(F.floor(F.unix_micros("first") / F.lit(86_400_000_000)).cast("int")).alias("day")
     ).agg(F.count(F.lit(1)).alias("new_pairs"))
-    days = part("days").groupBy("day").agg(F.sum("late_rows").cast("long").alias("late_rows"))
-    return days.join(new, "day", "left").select(
+    late = seen.groupBy("day").agg(F.sum("late_rows").cast("long").alias("late_rows"))
+    return late.join(new, "day", "left").select(
         "day", F.coalesce("new_pairs", F.lit(0)).alias("new_pairs"), "late_rows"
     )
 
@@ -395,12 +475,18 @@ def track_daily_friendships(
             .agg(F.max("clock")).first()[0]
         if clock is None:
             return
-        state = read_daily_state(spark, state_path, batch_id)
-        closed = state.where(
-            (F.unix_date("day").cast("long") + 3) * F.lit(86_400_000_000) <= F.unix_micros(F.lit(clock))
+        closed = (
+            spark.read.parquet(f"{state_path}/days")
+            .where(F.col("batch_id") <= batch_id)
+            .where((F.unix_date("day").cast("long") + 3) * F.lit(86_400_000_000) <= F.unix_micros(F.lit(clock)))
+            .select("day")
+            .distinct()
         )
         if (done := stored(spark, emitted_path)) is not None:
             closed = closed.join(done.where(F.col("batch_id") < batch_id).select("day"), "day", "left_anti")
-        closed.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
+        # Most batches close no day, and then nothing else is read.
+        if days := [r.day for r in closed.collect()]:
+            state = read_daily_state(spark, state_path, batch_id, days)
+            state.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
 
     return _start(feed.writeStream.foreachBatch(apply), checkpoint, once)

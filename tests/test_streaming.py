@@ -160,6 +160,19 @@ def test_snapshots_hold_one_row_per_key_and_change_no_answer(spark, scratch):
     assert spark.read.parquet(f"{scratch}/total/snapshots/through=3").count() == 3
 
 
+def test_edge_store_reads_the_buckets_of_given_users_only(spark, scratch):
+    store = jobs.EdgeStore(f"{scratch}/store", "src", buckets=8, snapshot_every=2)
+    batches = [[], [(i, 0) for i in range(50)], [(i, 1) for i in range(50)], [(3, 7)], [(3, 8)]]
+    users = spark.createDataFrame([(3,)], "u long")
+    for i, edges in enumerate(batches):
+        for _ in range(2):  # the second one is a replay
+            store.write_batch(spark.createDataFrame(edges, "src long, dst long"), i)
+        got = store.of(users, i).where("src = 3")
+        assert rows_of(got.select("dst")) == sorted((d,) for b in batches[:i + 1] for s, d in b if s == 3)
+    assert rows_of(got.where("batch_id = 4").select("dst")) == [(8,)]
+    assert store.of(users, 4).select("src").distinct().count() < 25
+
+
 def test_broken_stored_table_is_an_error(spark, scratch):
     import pytest
 
