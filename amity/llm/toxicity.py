@@ -5,6 +5,10 @@ two words, each counted as present or absent. Follow-the-regularised-leader
 with proximal steps gives every feature its own learning rate and an exact
 zero unless it earns its place, so the fitted model is a short list of
 weights that is sent to every task.
+
+Toxic words that few examples hold keep small weights, so raw scores are too
+low. The scale and shift that make them probabilities are learnt from
+examples that the scoring model did not see.
 """
 
 from __future__ import annotations
@@ -46,14 +50,17 @@ class SparseWeights:
     values: np.ndarray
     intercept: float
 
+    def scaled(self, scale: float, shift: float) -> SparseWeights:
+        return SparseWeights(self.ids, self.values * scale, self.intercept * scale + shift)
+
     def __post_init__(self):
         # Most features have no weight; a small table of the ids' first bits
         # tells so without searching.
         self.first_bits = np.zeros(1 << 20, bool)
         self.first_bits[self.ids >> 12] = True
 
-    def logit(self, text: str | None) -> float:
-        ids = feature_ids(text)
+    def logit(self, ids: np.ndarray) -> float:
+        """The logit of a text with the features ``ids``."""
         ids = np.unique(ids[self.first_bits[ids >> 12]])
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         return self.intercept + float(self.values[at][self.ids[at] == ids].sum()) if len(ids) else self.intercept
@@ -78,14 +85,14 @@ def fit(
     known, seen = np.unique(every, return_counts=True)
     known = known[seen >= least_documents]
     size = len(known) + 1  # the last place is the intercept
-    z, n = np.zeros(size), np.zeros(size)
+    z, root = np.zeros(size), np.zeros(size)  # root: of the summed squared gradients
     free = np.full(size, l1)
     free[-1] = 0.0
 
     def weights(at) -> np.ndarray:
         zi = z[at]
         shrunk = np.sign(zi) * np.maximum(np.abs(zi) - free[at], 0.0)
-        return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
+        return -shrunk / ((beta + root[at]) / alpha + l2)
 
     rows = []
     for ids, y in examples:
@@ -96,14 +103,63 @@ def fit(
         for at, y in rows:
             w = weights(at)
             g = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -35, 35))) - y
-            grown = np.sqrt(n[at] + g * g)
-            z[at] += g - (grown - np.sqrt(n[at])) / alpha * w
-            n[at] += g * g
+            before = root[at]
+            grown = np.sqrt(before * before + g * g)
+            z[at] += g - (grown - before) / alpha * w
+            root[at] = grown
     w = weights(slice(None))
     kept = np.flatnonzero(w[:-1])
     return SparseWeights(known[kept], w[kept], float(w[-1]))
 
 
+def probability_scale(logits: np.ndarray, labels: np.ndarray, steps: int = 100) -> tuple[float, float]:
+    """``scale, shift`` that turn ``logits`` into those of a probability,
+    by Newton steps on the log loss.
+
+    Labels are drawn towards each other as if one more example of either
+    kind had been seen, so the answer stays finite where a threshold
+    separates all examples.
+    """
+    positive = labels.sum()
+    due = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
+    x = np.stack([logits, np.ones(len(logits))])
+
+    def loss(at: np.ndarray) -> float:
+        z = at @ x
+        return float((np.logaddexp(0, z) - due * z).sum())
+
+    now = np.array([1.0, 0.0])
+    for _ in range(steps):
+        p = 1.0 / (1.0 + np.exp(-np.clip(now @ x, -35, 35)))
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-6 * np.eye(2), x @ (p - due))
+        # A full step can overshoot where most examples are certain.
+        while loss(now - step) > loss(now) and np.abs(step).max() > 1e-9:
+            step /= 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        now = now - step
+    return float(now[0]), float(now[1])
+
+
+def fit_calibrated(examples: list[tuple[np.ndarray, int]], folds: int = 3) -> SparseWeights:
+    """``fit`` on all ``examples``, scaled so that scores are probabilities.
+
+    Each fold is scored by a model of the others. With fewer than ten
+    examples of either label, or scores that do not rise with the label, the
+    weights stay as they are.
+    """
+    weights = fit(examples)
+    labels = np.array([y for _, y in examples], np.int64)
+    if min(labels.sum(), len(labels) - labels.sum()) < 10:
+        return weights
+    logits = np.empty(len(examples))
+    for fold in range(folds):
+        others = fit([e for i, e in enumerate(examples) if i % folds != fold])
+        logits[fold::folds] = [others.logit(ids) for ids, _ in examples[fold::folds]]
+    scale, shift = probability_scale(logits, labels)
+    return weights.scaled(scale, shift) if scale > 0 else weights
+
+
 def train(
     docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "toxic", max_examples: int = 5000
 ) -> SparseWeights:
@@ -117,7 +173,7 @@ def train(
     rows = labelled_features(
         docs, labels, label, F.arrow_udf(present, "binary")(F.col("text")), held_out, max_examples
     )
-    return fit([(np.frombuffer(f, np.uint32), y) for f, y in rows])
+    return fit_calibrated([(np.frombuffer(f, np.uint32), y) for f, y in rows])
 
 
 def score(spark: SparkSession, text: Column, weights: SparseWeights) -> Column:
@@ -127,7 +183,7 @@ def score(spark: SparkSession, text: Column, weights: SparseWeights) -> Column:
 
     def probability(texts: pa.Array) -> pa.Array:
         logit = shared.value.logit
-        x = np.array([logit(t) for t in texts.to_pylist()], np.float64)
+        x = np.array([logit(feature_ids(t)) for t in texts.to_pylist()], np.float64)
         return pa.array(1.0 / (1.0 + np.exp(-np.clip(x, -35, 35))))
 
     return F.arrow_udf(probability, "double")(text)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ def test_toxic_words_are_learned(spark, tables):
     assert got[1000] == got[1001] < 0.7 <= got[1002]
 
 
+def test_logits_are_scaled_to_probabilities():
+    rng = np.random.default_rng(7)
+    x = rng.normal(0, 3, 20_000)
+    y = (rng.random(len(x)) < 1 / (1 + np.exp(-(0.5 * x - 1)))).astype(int)
+    assert toxicity.probability_scale(x, y) == pytest.approx((0.5, -1), abs=0.05)
+    # Fully separated scores still get a finite scale, with the cut between them.
+    scale, shift = toxicity.probability_scale(np.repeat([-8.0, -2.0], 100), np.repeat([0, 1], 100))
+    assert 0 < scale < 100 and -8 < -shift / scale < -2
+
+
 def test_quality_tells_the_classes_apart(spark, tables):
     docs, labels = tables
     good = labels.select("doc_id", (1 - F.col("toxic")).alias("quality"))
