@@ -46,7 +46,13 @@ class ItemWindows:
 
 def item_windows(items: DataFrame, width: int = 10) -> ItemWindows:
     """Every run of ``width`` consecutive words of an item; an item with
-    fewer words is one window, one without words has none."""
+    fewer words is one window, one without words has none.
+
+    ``width`` is at most 64: the places found of a window are bits of one
+    number.
+    """
+    if not 1 <= width <= 64:
+        raise ValueError(f"a window has 1 to 64 words, not {width}")
     listed = items.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - width + 1, F.lit(1)))
     runs = listed.select("item_id", "w", F.explode(starts).alias("s")).select(
@@ -136,24 +142,29 @@ def phrase_matches(index: PositionalIndex, windows: ItemWindows) -> DataFrame:
     )
 
 
-def proximity_matches(index: PositionalIndex, items: DataFrame, distance: int, terms: int = 3) -> DataFrame:
+def proximity_matches(index: PositionalIndex, items: DataFrame, distance: int, terms: int = 4) -> DataFrame:
     """``doc, item_id, pos``: places of an item's rarest word with the next
     rarest ones, ``terms`` in all, at most ``distance`` words away.
 
-    It finds passages that were reworded or reordered. Items with fewer
-    different words need all of them.
+    It finds passages that were reworded or reordered. Words that the corpus
+    lacks are passed over. Items with fewer different words than ``terms``
+    need all of them; items with too few words in the corpus match nothing.
+    Items without an id can't be named and are left out.
     """
     found = index.postings.groupBy("term").agg(F.count(F.lit(1)).alias("times"))
     by_item = Window.partitionBy("item_id")
     rare = (
-        items.select("item_id", F.explode(words(F.col("text"))).alias("word"))
+        items.where("item_id is not null")
+        .select("item_id", F.explode(words(F.col("text"))).alias("word"))
         .select("item_id", F.xxhash64("word").alias("term"))
         .distinct()
-        .join(found, "term", "left")
-        .withColumn("rank", F.row_number().over(by_item.orderBy(F.coalesce("times", F.lit(0)), "term")))
+        .withColumn("due", F.least(F.count(F.lit(1)).over(by_item), F.lit(terms)))
+        .join(found, "term")
+        .withColumn("rank", F.row_number().over(by_item.orderBy("times", "term")).cast("int"))
         .where(F.col("rank") <= terms)
-        .withColumn("due", F.count(F.lit(1)).over(by_item))
+        .select("item_id", "term", "rank", "due")
     )
+    rare = materialize(rare, "rare-terms")
     # Two places at most ``distance`` apart lie in the same or in adjoining
     # stretches of that length.
     stretch = F.floor(F.col("pos") / max(distance, 1))
@@ -166,19 +177,23 @@ def proximity_matches(index: PositionalIndex, items: DataFrame, distance: int, t
         rarest.join(others, ["doc", "item_id", "part"])
         .where(F.abs(F.col("pos") - F.col("at")) <= distance)
         .groupBy("doc", "item_id", "due", "at")
-        .agg(F.count_distinct("rank").alias("near"))
-        .where("near = due")
+        .agg(F.bit_or(F.expr("shiftleft(1L, rank)")).alias("near"))
+        .where(F.bit_count("near") == F.col("due"))
         .select("doc", "item_id", F.col("at").alias("pos"))
     )
 
 
-def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, width: int = 10, distance: int | None = None) -> DataFrame:
     """One row per document with the words that windows of ``items`` cover.
 
     Returns ``doc_id, n_words, n_hit`` (covered words) and ``item_ids``, the
     items found, sorted as text. Null and empty texts have no words; items
     without an id count for ``n_hit`` only. ``docs`` has ``doc_id, text``,
     ``items`` has ``item_id, text``; other columns are ignored.
+
+    With ``distance``, ``near_item_ids`` names the items whose rarest words
+    lie at most that many words apart somewhere in the document, in any
+    order. They hint at reworded passages and don't count for ``n_hit``.
     """
     windows = item_windows(items, width)
     index = build_index(docs, windows.terms)
@@ -199,12 +214,18 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFra
         .groupBy("doc")
         .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     )
-    return (
-        index.sizes.join(covered.join(named, "doc"), "doc", "left")
-        .select(
-            "doc_id",
-            F.col("n_words").cast("long").alias("n_words"),
-            F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-            F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    ids = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
+    out = index.sizes.join(covered.join(named, "doc"), "doc", "left")
+    columns = [
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        ids("item_ids"),
+    ]
+    if distance is not None:
+        near = proximity_matches(index, items, distance).groupBy("doc").agg(
+            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_item_ids")
         )
-    )
+        out = out.join(near, "doc", "left")
+        columns.append(ids("near_item_ids"))
+    return out.select(*columns)

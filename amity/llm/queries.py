@@ -41,6 +41,8 @@ def token_length_totals(spark: SparkSession, folder: str) -> DataFrame:
 # A document scores as toxic from here on, and as good from here on.
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+# Words between an item's rarest terms where they count as close together.
+NEAR = 20
 
 
 def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
@@ -68,9 +70,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's words that ten-word runs of benchmark items cover."""
+    """Every document's words that ten-word runs of benchmark items cover,
+    and the items whose rarest words it holds close together."""
     found = decontamination.contamination(
-        read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark")
+        read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"), distance=NEAR
     )
     return found.select(
         "doc_id",
@@ -79,6 +82,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near_item_ids",
     )
 
 

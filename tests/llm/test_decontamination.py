@@ -3,7 +3,9 @@
 import os
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from amity.llm import decontamination as d
@@ -63,6 +65,48 @@ def test_whole_table(spark):
     assert got == want and any(r[2] for r in got)
 
 
+def plain_near(docs, items, distance, terms=4):
+    """Document ids with the items near in them, from plain word lists."""
+    known = {w for _, t in items for w in plain_words(t)}
+    times = Counter(w for _, t in docs for w in plain_words(t) if w in known)
+    out = []
+    for i, t in docs:
+        w, near = plain_words(t), set()
+        for item, text in items:
+            distinct = set(plain_words(text))
+            rare = sorted((x for x in distinct if times[x]), key=times.get)[:terms]
+            if rare and len(rare) == min(terms, len(distinct)):
+                if any(x == rare[0] and set(rare) <= set(w[max(0, p - distance) : p + distance + 1]) for p, x in enumerate(w)):
+                    near.add(str(item))
+        out.append((i, sorted(near)))
+    return sorted(out)
+
+
+def test_near_items_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    # Word k occurs 10 + k times, so that no two words are equally rare.
+    bag = [f"w{k}" for k in range(24) for _ in range(10 + k)]
+    rng.shuffle(bag)
+    docs = [(i, " ".join(bag[i * 30 : i * 30 + 30])) for i in range(len(bag) // 30 + 1)] + [(98, None), (99, "")]
+    items = [(i, " ".join(f"w{k}" for k in rng.sample(range(24), rng.choice([1, 2, 3, 5, 8])))) for i in range(40)]
+    items += [(50, "w3 missing w5 w9 w11 w13"), (51, "missing w4"), (52, None), (53, "absent")]
+    got = d.contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([*items, (None, "w1")], "item_id long, text string"),
+        distance=6,
+    )
+    want = plain_near(docs, items, 6)
+    assert sorted((r.doc_id, r.near_item_ids) for r in got.collect()) == want
+    assert any("50" in near for _, near in want)
+
+
+def test_widths_beyond_a_number_of_bits_are_refused(spark):
+    items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    for width in (0, 65):
+        with pytest.raises(ValueError):
+            d.item_windows(items, width)
+
+
 def test_reworded_passages_are_near(spark):
     docs = spark.createDataFrame(
         [(1, "x zebra y quartz the fjord x"), (2, "zebra " + "the " * 50 + "quartz fjord"), (3, "the the")],
