@@ -10,6 +10,9 @@ the library.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +57,31 @@ def new_scratch_path(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/amity-{prefix}-{uuid.uuid4().hex}"
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+# The intermediate tables written since the innermost temporary_tables began.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, on leaving, the intermediate tables that jobs wrote inside.
+
+    Results are lazy and may read such tables, so store them before leaving.
+    Without it the tables stay in the checkpoint folder.
+    """
+    outer = _written.set([])
+    try:
+        yield
+    finally:
+        for spark, path in _written.get():
+            _delete(spark, path)
+        _written.reset(outer)
+
+
 def materialize(df, prefix: str, metric=None):
     """Write ``df`` as a Parquet table under the checkpoint folder and read
     it back.
@@ -67,6 +95,8 @@ def materialize(df, prefix: str, metric=None):
     from pyspark.sql import Observation
 
     path = new_scratch_path(df.sparkSession, prefix)
+    if (written := _written.get()) is not None:
+        written.append((df.sparkSession, path))
     if metric is None:
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
@@ -87,6 +117,8 @@ class StoredRounds:
         self.spark = spark
         self.prefix = prefix
         self._path: str | None = None
+        # Tables belong to where this object was made, not to where it stores.
+        self._written = _written.get()
 
     def store(self, df, metric=None):
         """Write ``df``, drop the previous table, and return the stored one
@@ -94,6 +126,8 @@ class StoredRounds:
         from pyspark.sql import Observation
 
         path = new_scratch_path(self.spark, self.prefix)
+        if self._written is not None:
+            self._written.append((self.spark, path))
         seen = None
         if metric is not None:
             seen = Observation(self.prefix)
@@ -107,7 +141,5 @@ class StoredRounds:
     def drop(self) -> None:
         """Delete the table held now; frames reading it become invalid."""
         if self._path is not None:
-            jvm = self.spark.sparkContext._jvm
-            where = jvm.org.apache.hadoop.fs.Path(self._path)
-            where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+            _delete(self.spark, self._path)
             self._path = None
