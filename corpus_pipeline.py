@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from amity.llm import bpe, decontamination, ngrams, personal, toxicity
 from amity.llm.examples import in_fold
 from amity.llm.tables import read_corpus_table, sent_if_small
-from amity.session import materialize
+from amity.session import StoredRounds, materialize, temporary_tables
 
 TOXIC_FROM = 0.7
 
@@ -78,8 +78,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``. Each stage's result
-    is stored before the next one reads it."""
+    is stored before the next one reads it; only the last one stays."""
     docs = read_corpus_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    kept = StoredRounds(spark, "pipeline")
+    for _, stage in STAGES:
+        with temporary_tables():
+            docs = kept.store(stage(spark, docs, folder))
     return docs
