@@ -112,26 +112,25 @@ def fit(
     return SparseWeights(known[kept], w[kept], float(w[-1]))
 
 
-def probability_scale(logits: np.ndarray, labels: np.ndarray, steps: int = 100) -> tuple[float, float]:
+def probability_scale(logits: np.ndarray, labels: np.ndarray, prior: float = 0.1, steps: int = 100) -> tuple[float, float]:
     """``scale, shift`` that turn ``logits`` into those of a probability,
     by Newton steps on the log loss.
 
-    Labels are drawn towards each other as if one more example of either
-    kind had been seen, so the answer stays finite where a threshold
-    separates all examples.
+    A weak ``prior`` draws them to 1 and 0, so the answer stays finite where
+    a threshold separates all examples.
     """
-    positive = labels.sum()
-    due = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
     x = np.stack([logits, np.ones(len(logits))])
+    start = np.array([1.0, 0.0])
 
     def loss(at: np.ndarray) -> float:
         z = at @ x
-        return float((np.logaddexp(0, z) - due * z).sum())
+        return float((np.logaddexp(0, z) - labels * z).sum() + prior / 2 * ((at - start) ** 2).sum())
 
-    now = np.array([1.0, 0.0])
+    now = start
     for _ in range(steps):
         p = 1.0 / (1.0 + np.exp(-np.clip(now @ x, -35, 35)))
-        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-6 * np.eye(2), x @ (p - due))
+        slope = x @ (p - labels) + prior * (now - start)
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + prior * np.eye(2), slope)
         # A full step can overshoot where most examples are certain.
         while loss(now - step) > loss(now) and np.abs(step).max() > 1e-9:
             step /= 2

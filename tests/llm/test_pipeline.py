@@ -4,6 +4,7 @@ import os
 
 import corpus_pipeline
 from amity.llm import queries
+from amity.session import checkpoint_folder
 
 
 def test_decisions_take_effect(spark, tmp_path):
@@ -30,7 +31,10 @@ def test_decisions_take_effect(spark, tmp_path):
     assert 500 in left[1] and 501 not in left[1] and 502 in left[1]
     assert 502 not in left[2] and 500 in left[2]
     assert left[3][503] == "mail [EMAIL] today" and left[3][504] is None
+    tables = lambda: {p for p in os.listdir(checkpoint_folder(spark).removeprefix("file:")) if p.startswith("amity-")}
+    before = tables()
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(tables() - before) == 1
     assert sorted(r.doc_id for r in rows) == sorted(left[3]) and all(r.lossless for r in rows)
 
 
