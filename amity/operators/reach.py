@@ -9,9 +9,10 @@ degree (at most 16) and the rest:
   users in their closed neighbourhood overlaps ``S``. Users are counted per
   mask (at most 2**16 rows), and one subset-sum transform on that bounded
   table gives the size for every ``S``;
-* the cold friends' neighbourhoods are enumerated, deduplicated keyed by
-  (user, member), and a member counts only if it lies outside the hot union,
-  which is a test of two masks.
+* the cold friends' neighbourhoods are enumerated, and a member counts only
+  if it lies outside the hot union, which is a test of two masks. Both masks
+  are known on the links, so members inside the hot union are dropped in the
+  join and never shuffled; the rest are deduplicated keyed by (user, member).
 
 Enumeration costs the sum of squared cold degrees; hub users appear only as
 bits, and their rows are looked up map-side.
@@ -19,6 +20,8 @@ bits, and their rows are looked up map-side.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +29,29 @@ from pyspark.sql import functions as F
 from amity.operators.common import EdgeIndex, index_edges
 from amity.operators.metrics import link_edges
 from amity.operators.skew import lookup_join
+from amity.session import materialize
 
 MAX_HOT_BITS = 16
 
 
-def two_hop_reach(index: EdgeIndex, hot_bits: int = MAX_HOT_BITS) -> DataFrame:
-    """``user_id, n_friends, n_reach`` for every user with a two-way friend."""
+@dataclass
+class SplitReach:
+    """Reach split into what hot friends cover and what cold ones may add.
+
+    ``users`` has ``user_id, n_friends, hot_union``: the size of the union of
+    the hot friends' closed neighbourhoods. ``ways`` has ``v, user_id, s``:
+    each user's cold friends ``v`` and the user's mask of hot friends.
+    ``members`` has ``v, w, t``: the closed neighbourhood of each cold user
+    ``v``; ``w`` lies in the hot union of a user if ``t`` overlaps their ``s``.
+    """
+
+    users: DataFrame
+    ways: DataFrame
+    members: DataFrame
+
+
+def split_reach(index: EdgeIndex, hot_bits: int = MAX_HOT_BITS) -> SplitReach:
+    """Find the masks of hot users and the sizes of their unions."""
     if not 0 <= hot_bits <= MAX_HOT_BITS:
         raise ValueError(f"hot_bits must be between 0 and {MAX_HOT_BITS}")
     links = index_edges(link_edges(index.friends), hot_users=hot_bits)
@@ -71,25 +91,26 @@ def two_hop_reach(index: EdgeIndex, hot_bits: int = MAX_HOT_BITS) -> DataFrame:
     union = [(m, total - int(disjoint[full ^ m])) for m in range(size)]
     union_df = spark.createDataFrame(union, "s long, hot_union long")
 
-    # Members reached through cold friends: N[v] for every cold friend v.
-    cold_links = e.where(~links.is_hot("dst")).select(F.col("src").alias("user_id"), F.col("dst").alias("v"))
+    # A link's far end serves as the user who has the cold friend, and as the
+    # member reached through it.
+    tagged = materialize(
+        lookup_join(e.where(~links.is_hot("src")), "dst", masks, "user_id", ["s", "t"], hot), "tagged"
+    )
+    itself = masks.where(~links.is_hot("user_id")).select(F.col("user_id").alias("v"), F.col("user_id").alias("w"), "t")
+    return SplitReach(
+        # Bounded by 2**16 rows, so safe to broadcast.
+        masks.join(F.broadcast(union_df), "s").select("user_id", "n_friends", "hot_union"),
+        tagged.select(F.col("src").alias("v"), F.col("dst").alias("user_id"), "s"),
+        tagged.select(F.col("src").alias("v"), F.col("dst").alias("w"), "t").unionByName(itself),
+    )
+
+
+def two_hop_reach(index: EdgeIndex, hot_bits: int = MAX_HOT_BITS) -> DataFrame:
+    """``user_id, n_friends, n_reach`` for every user with a two-way friend."""
+    split = split_reach(index, hot_bits)
     # v is cold, so no key of this join repeats more than a cold degree.
-    via = cold_links.join(e.select(F.col("src").alias("v"), F.col("dst").alias("w")), "v")
-    members = via.select("user_id", "w").unionByName(cold_links.select("user_id", F.col("v").alias("w")))
-    distinct = members.groupBy("user_id", "w").agg(F.lit(1).alias("_one")).drop("_one")
-    t_of = masks.select(F.col("user_id").alias("w_id"), F.col("t").alias("t_w"))
-    s_of = masks.select(F.col("user_id").alias("u_id"), F.col("s").alias("s_u"))
-    tagged = lookup_join(distinct, "w", t_of, "w_id", ["t_w"], hot)
-    tagged = lookup_join(tagged, "user_id", s_of, "u_id", ["s_u"], hot)
-    outside = tagged.where(F.coalesce("t_w", F.lit(0)).bitwiseAND(F.col("s_u")) == 0)
-    cold_part = outside.groupBy("user_id").agg(F.count(F.lit(1)).alias("b"))
-
-    # Bounded by 2**16 rows, so safe to broadcast.
-    return (
-        masks.join(F.broadcast(union_df), "s")
-        .join(cold_part, "user_id", "left")
-        .select(
-            "user_id", "n_friends",
-            (F.col("hot_union") + F.coalesce("b", F.lit(0)) - 1).alias("n_reach"),
-        )
+    outside = split.ways.join(split.members, "v").where(F.col("s").bitwiseAND(F.col("t")) == 0)
+    cold_part = outside.select("user_id", "w").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("b"))
+    return split.users.join(cold_part, "user_id", "left").select(
+        "user_id", "n_friends", (F.col("hot_union") + F.coalesce("b", F.lit(0)) - 1).alias("n_reach")
     )

@@ -55,3 +55,8 @@ def test_text_input_is_read_once_unless_lines_are_counted(spark, scratch):
     ]
     assert all(p.count("FileScan text") == 1 and "Join" not in p for p in plans)
 
+
+
+def test_members_that_hubs_cover_are_dropped_in_the_join(spark):
+    plan = _plan(queries.two_hop_reach(spark, folder("sf0.001")))
+    assert any("Join" in line and " & " in line for line in plan.splitlines())
