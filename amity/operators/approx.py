@@ -5,7 +5,8 @@
 * Pair overlap: each user's friend list is summarized by a bottom-k
   sketch, the ``k`` least hashes of its friends.
 * Two-hop reach: each user's list plus the user is summarized by a
-  HyperLogLog sketch; a user's reach is the union of its friends' sketches.
+  HyperLogLog sketch; a user's reach is the union of its friends' sketches
+  and of the lists of hub friends, whose union is counted.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from amity.operators.common import (
 )
 from amity.operators.metrics import link_edges
 from amity.operators.ordering import top_k_per_group
+from amity.operators.reach import split_reach
 from amity.operators.skew import lookup_join
 
 _HASH_RANGE = 1 << 30
@@ -87,17 +89,21 @@ def approx_pair_jaccard(index: EdgeIndex, k: int = 256) -> DataFrame:
 def approx_two_hop_reach(index: EdgeIndex, lg_k: int = 14) -> DataFrame:
     """``user_id, n_reach_estimate``: distinct users within two links.
 
-    The sketch of ``v`` covers its friends and ``v`` itself; the union over
-    a user's friends covers friends and friends of friends, and always the
-    user, who is then subtracted. Sketch building and union are mergeable
-    aggregates, so a hub's rows are pre-merged in every map task.
+    What a user's hot friends cover is counted (see ``amity.operators.reach``).
+    The sketch of a cold friend ``v`` covers its friends and ``v`` itself, less
+    those whom the hot friends cover already, so there is one for each set of
+    hot friends among the friends of ``v``. Most sketches are then a few
+    values long, and their union over a user's cold friends is estimated.
     """
-    links = link_edges(index.friends)
-    members = links.select(F.col("src").alias("v"), F.col("dst").alias("m")).unionByName(
-        links.select(F.col("src").alias("v"), F.col("src").alias("m")).distinct()
+    split = split_reach(index)
+    sets = split.ways.select("v", "s").distinct()
+    sketches = (
+        sets.join(split.members, "v").where(F.col("s").bitwiseAND(F.col("t")) == 0)
+        .groupBy("v", "s").agg(F.hll_sketch_agg("w", lg_k).alias("sk"))
+    )
+    cold_part = split.ways.join(sketches, ["v", "s"]).groupBy("user_id").agg(F.hll_union_agg("sk").alias("sk"))
+    return split.users.join(cold_part, "user_id", "left").select(
+        "user_id",
+        (F.col("hot_union") + F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)) - 1)
+        .cast("double").alias("n_reach_estimate"),
     )
-    sketches = members.groupBy("v").agg(F.hll_sketch_agg("m", lg_k).alias("sk"))
-    per_link = lookup_join(links, "dst", sketches.withColumnRenamed("v", "user_id"), "user_id", ["sk"],
-                           list(index.hot))
-    reach = per_link.groupBy(F.col("src").alias("user_id")).agg(F.hll_union_agg("sk").alias("sk"))
-    return reach.select("user_id", (F.hll_sketch_estimate("sk") - 1).cast("double").alias("n_reach_estimate"))

@@ -4,6 +4,9 @@ import statistics
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from amity.operators import approx, common
 from amity.plans import queries
 from conftest import folder
 
@@ -84,3 +87,14 @@ def test_two_hop_reach_estimates_close(spark):
     est = {r.user_id: r.n_reach_estimate for r in queries.approx_two_hop_reach(spark, where).collect()}
     assert set(est) == set(exact)
     assert max(abs(est[u] - exact[u]) / exact[u] for u in exact) <= 0.05
+
+
+def test_reach_through_a_hub_is_counted_not_estimated(spark):
+    """Everyone reaches everyone through one hub; no sketch has to hold them."""
+    n = 3000
+    edges = spark.range(2, n + 2).select(F.explode(F.array(
+        F.struct(F.lit(1).cast("long").alias("src"), F.col("id").alias("dst")),
+        F.struct(F.col("id").alias("src"), F.lit(1).cast("long").alias("dst")),
+    )).alias("e")).select("e.*")
+    got = approx.approx_two_hop_reach(common.index_edges(edges))
+    assert [tuple(r) for r in got.groupBy("n_reach_estimate").count().collect()] == [(float(n), n + 1)]
