@@ -126,3 +126,31 @@ def test_edge_trussness(graph_case):
         alive.remove(weakest)
     got = {(r.user_a, r.user_b): r.truss for r in iterative.edge_trussness(index).collect()}
     assert got == truss
+
+
+def test_rounds_join_the_links_without_shuffling_them(spark, graph_case):
+    index, _ = graph_case
+    links = iterative._links(index)
+    values = spark.range(300).withColumnRenamed("id", "src").hint("shuffle_merge")
+    plan = links.join(values, "src")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, links.collect())) == sorted((a, b) for a, near in graph_case[1].items() for b in near)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("amity_")]
+
+
+def test_pagerank_takes_few_rounds(spark, monkeypatch):
+    """A ring settles slowly: plain steps shrink the error by 0.85 each."""
+    stored = []
+    store = iterative.StoredRounds.store
+    monkeypatch.setattr(iterative.StoredRounds, "store", lambda self, *a: stored.append(1) or store(self, *a))
+    n = 40
+    edges = {(i, (i + 1) % n) for i in range(n)} | {(0, 20), (0, 10)}
+    edges |= {(b, a) for a, b in edges}
+    index = common.index_edges(feed_df(spark, sorted(edges)).select("src", "dst"), hot_users=3)
+    got = {r.user_id: r.rank for r in iterative.pagerank(index).collect()}
+    near = {a: [b for x, b in edges if x == a] for a in range(n)}
+    want = dict.fromkeys(near, 1 / n)
+    for _ in range(300):
+        want = {a: 0.15 / n + 0.85 * sum(want[b] / len(near[b]) for b in near[a]) for a in near}
+    assert got == pytest.approx(want, rel=1e-5)
+    assert len(stored) < 35
