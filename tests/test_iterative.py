@@ -154,3 +154,23 @@ def test_pagerank_takes_few_rounds(spark, monkeypatch):
         want = {a: 0.15 / n + 0.85 * sum(want[b] / len(near[b]) for b in near[a]) for a in near}
     assert got == pytest.approx(want, rel=1e-5)
     assert len(stored) < 35
+
+
+def test_core_rounds_ask_only_users_whose_friends_fell(spark, monkeypatch):
+    """A clique keeps its values while a chain tied to it falls link by link."""
+    asked = []
+    store = iterative.StoredRounds.store
+
+    def counted(self, df, *metric):
+        out = store(self, df, *metric)
+        if self.prefix == "touched":
+            asked.append({r.user_id for r in out.collect()})
+        return out
+
+    monkeypatch.setattr(iterative.StoredRounds, "store", counted)
+    edges = {(a, b) for a in range(6) for b in range(6) if a != b}
+    edges |= {(5 + i, 6 + i) for i in range(4)} | {(6 + i, 5 + i) for i in range(4)}
+    index = common.index_edges(feed_df(spark, sorted(edges)).select("src", "dst"), hot_users=2)
+    got = {r.user_id: r.core for r in iterative.core_numbers(index).collect()}
+    assert got == {u: 5 if u < 6 else 1 for u in range(10)}
+    assert asked and not any(users & set(range(5)) for users in asked)
