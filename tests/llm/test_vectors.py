@@ -29,6 +29,7 @@ def plain(rows, threshold=0.9):
 
 
 def test_links_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_SIZE", 8)
     monkeypatch.setattr(vectors, "PART_ROWS", 40)  # so that cells are compared in several blocks
     rng = np.random.default_rng(5)
     rows = []
@@ -51,7 +52,8 @@ def test_repeated_rows_and_empty_tables(spark):
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
-def test_pairs_at_the_limit_of_a_block_count_once(spark):
+def test_pairs_at_the_limit_of_a_block_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_SIZE", 8)
     rng = np.random.default_rng(2)
 
     def halves(distance):
@@ -70,9 +72,10 @@ def test_pairs_at_the_limit_of_a_block_count_once(spark):
     assert got == plain(rows)
 
 
-def test_pairs_at_the_edges_of_a_cell(spark):
+def test_pairs_at_the_edges_of_a_cell(spark, monkeypatch):
     """The first coordinates of a pair lie as far apart as a block allows, a
     little more or a little less, around the ends of its cells."""
+    monkeypatch.setattr(vectors, "BLOCK_SIZE", 8)
     rng = np.random.default_rng(4)
     share, rows = 0.1, []
     for _ in range(400):
@@ -87,3 +90,10 @@ def test_pairs_at_the_edges_of_a_cell(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicate_vectors(df).collect()}
     assert sum(n for n, _, _ in got.values()) >= 600
     assert got == plain(rows)
+
+
+def test_vectors_are_placed_a_few_times_each(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.standard_normal(64).tolist()) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    assert vectors._placed(df, 64, 0.9).count() <= 4 * len(rows)
