@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from amity.operators.common import index_edges, shared_members
 from amity.operators.graph import friend_pairs_since
 from amity.operators.skew import lookup_join
-from amity.session import StoredRounds, materialize
+from amity.session import StoredRounds, materialize, materialize_buckets
 from amity.sources.feed import edge_set
 
 
@@ -83,11 +83,12 @@ def news_arrival(
     Whoever gets it passes it to each friend, who has it one ``delay`` after
     the later of two times: when the sender got it and when their friendship
     began. Nobody gets it if the source has no friends. Each round passes on
-    only what got better in the last one and ends when nothing does.
+    only what got better in the last one and ends when nothing does. The
+    friendships lie in buckets of the sender, so that no round shuffles them.
     """
     pairs = friend_pairs_since(feed)
     turned = pairs.select(F.col("user_b").alias("src"), F.col("user_a").alias("dst"), "since")
-    links = materialize(pairs.toDF("src", "dst", "since").unionByName(turned), "links")
+    links = materialize_buckets(pairs.toDF("src", "dst", "since").unionByName(turned), "links", "src", list(hot_ids))
     rounds = StoredRounds(feed.sparkSession, "arrivals")
     reached, n = rounds.store(
         links.where(F.col("src") == source).limit(1).select(

@@ -41,6 +41,25 @@ def test_news_arrives_as_in_a_plain_search(spark):
         assert {r.user_id: r.arrived_at for r in got} == arrived and len(got) == len(arrived)
 
 
+def test_news_rounds_do_not_shuffle_the_friendships(spark, monkeypatch):
+    plans, store = [], asof.StoredRounds.store
+
+    def noted(rounds, df, metric=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(rounds, df, metric)
+
+    monkeypatch.setattr(asof.StoredRounds, "store", noted)
+    feed, _ = _timed_feed(spark, random_graph(5, n=30, p=0.1), random.Random(3))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        asof.news_arrival(feed, 1, START, dt.timedelta(hours=24), hot_ids=[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) > 2
+    assert all("hashpartitioning(src" not in p and "hashpartitioning(user_id" in p for p in plans[1:])
+
+
 def test_lookups_count_what_existed_when_they_were_asked(spark):
     rnd = random.Random(4)
     edges = random_graph(6, n=30, p=0.15, hub_share=0.6)
