@@ -8,6 +8,10 @@ lower degree (``x``) and every candidate ``w`` of ``x`` is checked against
 the other endpoint (``y``) with an equi-join on ``(y, w)``. The work is the
 sum over pairs of the smaller degree, the usual bound for triangle listing.
 
+Pairs of two users with short lists (at most ``SHORT_LIST`` friends), which
+most pairs are, need no rows per candidate: the list of one user travels to
+that of the other, and the two are intersected.
+
 Hot users: the ``hot_users`` accounts of highest degree are found with a
 bounded top-k and travel inside the plan as a literal map (at most that many
 entries). They are handled map-side, so no shuffle key ever belongs to a
@@ -40,6 +44,9 @@ from amity.session import checkpoint_folder, materialize
 
 DEFAULT_HOT_USERS = 256
 
+# Lists up to this length are sent whole to the other user of a pair.
+SHORT_LIST = 128
+
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``user_id, degree``: edges touching the user in either direction."""
@@ -66,6 +73,20 @@ class EdgeIndex:
         """The two-way pairs ``user_a < user_b``, grouped and stored once."""
         return materialize(friend_pairs(self.edges), "pairs")
 
+    @property
+    def rest_is_short(self) -> bool:
+        """Whether every user who is not hot is known to have a short list:
+        none has more edges than the last hot user."""
+        return bool(self.hot) and min(self.hot.values()) <= SHORT_LIST
+
+    def cold_lists(self) -> DataFrame:
+        """``user_id, friends``: whom every user who is not hot lists."""
+        return (
+            self.edges.where(~self.is_hot("src"))
+            .groupBy(F.col("src").alias("user_id"))
+            .agg(F.collect_list("dst").alias("friends"))
+        )
+
     def hot_degree(self, c: Column | str) -> Column:
         """The degree of a hot user, null for every other user."""
         if not self.hot:
@@ -93,19 +114,22 @@ def index_edges(edges: DataFrame, hot_users: int = DEFAULT_HOT_USERS) -> EdgeInd
     return EdgeIndex(e, degs, {r["user_id"]: r["degree"] for r in top})
 
 
-def orient_pairs(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+def orient_pairs(pairs: DataFrame, index: EdgeIndex, long_only: bool = False) -> DataFrame:
     """Give each pair ``user_a, user_b`` that is not made of two hot users
-    its expansion end ``x`` (lower in the (degree, id) order) and other end
-    ``y``. A cold user is below every hot user, so a pair with one hot user
-    expands from the cold one without a lookup; only pairs of two cold users
-    look their degrees up, through shuffled joins on cold keys."""
+    its expansion end ``x`` (the one with the shorter list, the smaller id on
+    a tie) and other end ``y``. A pair with one hot user expands from the cold
+    one without a lookup; only pairs of two cold users look the lengths of
+    their lists up, through shuffled joins on cold keys. With ``long_only``
+    pairs of two short lists are left out."""
     hot_a = index.is_hot("user_a")
     hot_b = index.is_hot("user_b")
     one_hot = pairs.where(hot_a != hot_b).select(
         F.when(hot_a, F.col("user_b")).otherwise(F.col("user_a")).alias("x"),
         F.when(hot_a, F.col("user_a")).otherwise(F.col("user_b")).alias("y"),
     )
-    d = index.degrees
+    if long_only and index.rest_is_short:
+        return one_hot
+    d = index.cold_lists().select("user_id", F.size("friends").alias("degree"))
     cold = (
         pairs.where(~hot_a & ~hot_b)
         .join(d.select(F.col("user_id").alias("user_a"), F.col("degree").alias("da")), "user_a", "left")
@@ -114,6 +138,8 @@ def orient_pairs(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     da = F.coalesce("da", F.lit(0))
     db = F.coalesce("db", F.lit(0))
     a_low = (da < db) | ((da == db) & (F.col("user_a") < F.col("user_b")))
+    if long_only:
+        cold = cold.where(F.greatest(da, db) > SHORT_LIST)
     two_cold = cold.select(
         F.when(a_low, F.col("user_a")).otherwise(F.col("user_b")).alias("x"),
         F.when(a_low, F.col("user_b")).otherwise(F.col("user_a")).alias("y"),
@@ -136,13 +162,18 @@ def orient_hot_pairs(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     )
 
 
-def wedge_candidates(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+def wedge_candidates(pairs: DataFrame, index: EdgeIndex, long_only: bool = False) -> DataFrame:
     """``x, y, w``: every friend ``w`` of each pair's expansion end ``x``,
-    to be checked against the other end ``y``."""
+    to be checked against the other end ``y``; with ``long_only`` not for
+    pairs of two short lists."""
     as_xw = index.edges.select(F.col("src").alias("x"), F.col("dst").alias("w"))
     # Expansion from a cold x: its edges are never those of a hot user, so
     # no key of this shuffled join repeats more than a cold degree.
-    cand_cold = orient_pairs(pairs, index).join(as_xw.where(~index.is_hot("x")), "x")
+    cand_cold = (
+        orient_pairs(pairs, index, long_only)
+        .join(index.cold_lists().withColumnRenamed("user_id", "x"), "x")
+        .select("x", "y", F.explode("friends").alias("w"))
+    )
     # Expansion from a hot x (both users hot): broadcast the bounded pairs
     # and stream the hot users' edges past them.
     cand_hot = as_xw.where(index.is_hot("x")).join(
@@ -151,16 +182,17 @@ def wedge_candidates(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     return cand_cold.unionByName(cand_hot)
 
 
-def check_candidates(candidates: DataFrame, index: EdgeIndex) -> DataFrame:
+def check_candidates(candidates: DataFrame, index: EdgeIndex, hot_only: bool = False) -> DataFrame:
     """Keep the candidates whose ``y`` lists ``w``, as ``user_a, user_b, member``.
 
     A semi-join on (y, w); each key holds one edge. A key repeats once per
     candidate x, at most min(deg y, deg w) times; when both are hub accounts
     adaptive execution splits that partition of the streamed side across
-    tasks.
+    tasks. With ``hot_only`` every ``y`` is hot and only their edges are read.
     """
+    edges = index.edges.where(index.is_hot("src")) if hot_only else index.edges
     checked = candidates.join(
-        index.edges.select(F.col("src").alias("y"), F.col("dst").alias("w")), ["y", "w"], "left_semi"
+        edges.select(F.col("src").alias("y"), F.col("dst").alias("w")), ["y", "w"], "left_semi"
     )
     return checked.select(
         F.least("x", "y").alias("user_a"),
@@ -169,28 +201,53 @@ def check_candidates(candidates: DataFrame, index: EdgeIndex) -> DataFrame:
     )
 
 
+def _short_pairs(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+    """``user_a, user_b, common`` (in no order) for the pairs of two users
+    with short lists, none of them hot. One list travels per pair."""
+    lists = index.cold_lists()
+    is_long = F.size("friends") > SHORT_LIST
+    for user, name in (("user_a", "list_a"), ("user_b", "list_b")):
+        side = lists.select(
+            F.col("user_id").alias(user), F.when(~is_long, F.col("friends")).alias(name), is_long.alias(f"{name}_long")
+        )
+        pairs = (
+            pairs.where(~index.is_hot(user)).join(side, user, "left")
+            .where(~F.coalesce(f"{name}_long", F.lit(False))).drop(f"{name}_long")
+        )
+    none = F.array().cast("array<bigint>")
+    return pairs.select("user_a", "user_b", F.coalesce(F.array_intersect("list_a", "list_b"), none).alias("common"))
+
+
+def _long_members(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+    """``user_a, user_b, member`` for all other pairs, found by candidates."""
+    candidates = wedge_candidates(pairs, index, long_only=True)
+    return check_candidates(candidates, index, hot_only=index.rest_is_short)
+
+
+def _long_members_or_null(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
+    """The same with one more row per pair, whose member is null, so that
+    grouping keeps pairs that share nobody without a second join."""
+    ends = orient_pairs(pairs, index, long_only=True).unionByName(orient_hot_pairs(pairs, index))
+    empty = ends.select(
+        F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b"), F.lit(None).cast("bigint").alias("member")
+    )
+    return _long_members(pairs, index).unionByName(empty)
+
+
 def shared_members(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     """``user_a, user_b, member``: one row per ``w`` that both users list.
 
     ``pairs`` holds ``user_a < user_b`` (any pairs, friends or not, each
     once). Pairs sharing nobody produce no row.
     """
-    return check_candidates(wedge_candidates(pairs, index), index)
+    short = _short_pairs(pairs, index).select("user_a", "user_b", F.explode("common").alias("member"))
+    return short.unionByName(_long_members(pairs, index))
 
 
 def common_friend_lists(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
-    """``user_a, user_b, common``: ascending shared ids, ``[]`` when none.
-
-    Every pair contributes a row with a null member, so the grouping keeps
-    pairs that share nobody without a second join.
-    """
-    members = shared_members(pairs, index)
-    empty = pairs.select("user_a", "user_b", F.lit(None).cast("bigint").alias("member"))
-    return (
-        members.unionByName(empty)
-        .groupBy("user_a", "user_b")
-        .agg(F.array_sort(F.collect_list("member")).alias("common"))
-    )
+    """``user_a, user_b, common``: ascending shared ids, ``[]`` when none."""
+    long = _long_members_or_null(pairs, index).groupBy("user_a", "user_b").agg(F.collect_list("member").alias("common"))
+    return _short_pairs(pairs, index).unionByName(long).withColumn("common", F.array_sort("common"))
 
 
 def common_friend_counts_for(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
@@ -199,13 +256,9 @@ def common_friend_counts_for(pairs: DataFrame, index: EdgeIndex) -> DataFrame:
     ``count`` of non-null members is combinable, so a pair shared by a hub's
     whole list is pre-counted in each map task.
     """
-    members = shared_members(pairs, index)
-    empty = pairs.select("user_a", "user_b", F.lit(None).cast("bigint").alias("member"))
-    return (
-        members.unionByName(empty)
-        .groupBy("user_a", "user_b")
-        .agg(F.count("member").alias("n_common"))
-    )
+    long = _long_members_or_null(pairs, index).groupBy("user_a", "user_b").agg(F.count("member").alias("n_common"))
+    short = _short_pairs(pairs, index).select("user_a", "user_b", F.size("common").cast("bigint").alias("n_common"))
+    return short.unionByName(long)
 
 
 def common_friends(edges: DataFrame, hot_users: int = DEFAULT_HOT_USERS) -> DataFrame:

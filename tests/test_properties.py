@@ -84,3 +84,29 @@ def test_two_hop_reach_equals_brute_force(spark, hot_bits):
     index = common.index_edges(feed_df(spark, sorted(edges)).select("src", "dst"))
     got = {r.user_id: (r.n_friends, r.n_reach) for r in two_hop_reach(index, hot_bits).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("hot_users", [0, 2, 50])
+def test_short_and_long_lists_share_the_same_friends(spark, monkeypatch, hot_users):
+    monkeypatch.setattr(common, "SHORT_LIST", 5)
+    edges = random_graph(11, n=40, p=0.15, hub_share=0.7)
+    index = common.index_edges(feed_df(spark, edges), hot_users)
+    listed = {u: {b for a, b in edges if a == u} for u in range(60)}
+    assert any(len(listed[a]) <= 5 for a, _ in edges) and sum(len(v) > 5 for v in listed.values()) > 2
+    want = {(a, b): sorted(listed[a] & listed[b]) for a in range(1, 50) for b in range(a + 1, 50)}
+    pairs = spark.createDataFrame(list(want), "user_a bigint, user_b bigint")
+    lists = common.common_friend_lists(pairs, index).collect()
+    assert len(lists) == len(want) and {(r.user_a, r.user_b): r.common for r in lists} == want
+    counts = common.common_friend_counts_for(pairs, index).collect()
+    assert sorted(map(tuple, counts)) == sorted((*k, len(v)) for k, v in want.items())
+    members = common.shared_members(pairs, index).collect()
+    assert sorted(map(tuple, members)) == sorted((*k, w) for k, v in want.items() for w in v)
+
+
+def test_short_lists_travel_whole(spark):
+    """Pairs of users with short lists make no row per candidate."""
+    edges = [(a, b) for a in range(1, 9) for b in range(1, 9) if a != b]
+    index = common.index_edges(feed_df(spark, edges), hot_users=1)
+    hot = next(iter(index.hot))
+    rows = common.wedge_candidates(index.friends, index, long_only=True).collect()
+    assert len(rows) == 7 * 7 and {r.y for r in rows} == {hot}
