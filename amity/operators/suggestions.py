@@ -31,6 +31,9 @@ from amity.session import materialize
 
 MAX_HOT_BITS = 10
 
+# Tasks that share the candidates of one hot user.
+HOT_SLICES = 64
+
 # Length of the list of each mask.
 LISTED = 128
 
@@ -111,16 +114,21 @@ def friend_suggestions(
     side = lambda user, mask: cold.select("dst", F.col("src").alias(user), F.col("mask").alias(mask))
     met = (
         side("user_a", "mask_a").join(side("user_b", "mask_b"), "dst").where("user_a < user_b")
-        .groupBy("user_a", "user_b", "mask_a", "mask_b").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("n_shared", F.col("n") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+        .select("user_a", "user_b", F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).alias("n_hot"))
+        .groupBy("user_a", "user_b").agg((F.count(F.lit(1)) + F.max("n_hot")).alias("n_shared"))
         .join(known, ["user_a", "user_b"], "left_anti")
     )
     found = both_ways(met, "n_shared")
     if hot:
         found = found.unionByName(_sharing_hot_friends(masks, both_ways(known), len(hot), k, listed))
-    # A pair found both ways counts with all that it shares.
-    best = found.groupBy("user_id", "suggested_id").agg(F.max("n_shared").alias("n_shared"))
-    ranked = top_k_per_group(best, "user_id", [F.desc("n_shared"), F.asc("suggested_id")], k, spread_by="suggested_id")
+    # A pair found both ways counts with all that it shares. Candidates are
+    # shuffled once, to their user; only those of hot users are cut in slices.
+    part = F.when(index.is_hot("user_id"), F.pmod(F.xxhash64("suggested_id"), F.lit(HOT_SLICES))).otherwise(F.lit(0))
+    best = (
+        found.withColumn("part", part).repartition("user_id", "part")
+        .groupBy("user_id", "part", "suggested_id").agg(F.max("n_shared").alias("n_shared"))
+    )
+    ranked = top_k_per_group(best, "user_id", [F.desc("n_shared"), F.asc("suggested_id")], k, slices="part")
     return ranked.select("user_id", "rank", "suggested_id", F.col("n_shared").cast("bigint").alias("n_shared"))
 
 

@@ -1,5 +1,7 @@
 """Suggestions against a comparison of every two users."""
 
+import re
+
 import pytest
 
 from amity.operators import common, suggestions
@@ -38,3 +40,10 @@ def test_no_friendships_give_no_suggestions(spark):
     index = common.index_edges(feed_df(spark, [(1, 2), (2, 3)]).select("src", "dst"))
     assert suggestions.friend_suggestions(index).count() == 0
     assert suggestions.friend_suggestions(common.index_edges(index.edges.limit(0))).count() == 0
+
+
+def test_candidates_are_shuffled_once_to_their_user(spark):
+    index = common.index_edges(feed_df(spark, random_graph(4, n=20, p=0.2)), 2)
+    plan = suggestions.friend_suggestions(index, 3, hot_bits=0)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, suggested_id", plan)
