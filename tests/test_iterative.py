@@ -102,6 +102,20 @@ def test_label_propagation_recovers_circles_around_a_hub(spark):
     assert len({got[c[0]] for c in circles}) == 10
 
 
+def test_labels_settle_in_few_rounds(spark, monkeypatch):
+    """Two friends without others want each other's label; one of them moves."""
+    stored = []
+    store = iterative.StoredRounds.store
+    monkeypatch.setattr(
+        iterative.StoredRounds, "store", lambda self, *a: stored.append(self.prefix) or store(self, *a)
+    )
+    pairs = [(2 * i, 2 * i + 1) for i in range(3000)]
+    index = common.index_edges(spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src long, dst long"))
+    got = {r.user_id: r.community_id for r in iterative.label_propagation(index).collect()}
+    assert len(got) == 6000 and all(got[a] == got[b] and got[a] in (a, b) for a, b in pairs)
+    assert stored.count("communities") <= 6
+
+
 def test_long_chain_is_one_component(spark):
     chain = [(i, i + 1) for i in range(1, 1500)] + [(i + 1, i) for i in range(1, 1500)]
     index = common.index_edges(spark.createDataFrame(chain, "src long, dst long"))
