@@ -97,6 +97,25 @@ def test_campaigns_choose_as_the_plain_rule(spark):
     assert coverage.campaign_seed_users(nobody).count() == 0
 
 
+def test_campaign_rounds_do_not_shuffle_who_reaches_whom(spark, monkeypatch):
+    plans, store = [], coverage.StoredRounds.store
+
+    def noted(rounds, df, metric=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(rounds, df, metric)
+
+    monkeypatch.setattr(coverage.StoredRounds, "store", noted)
+    index = common.index_edges(feed_df(spark, sorted(random_graph(5, n=30, p=0.2))).select("src", "dst"), hot_users=2)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coverage.campaign_seed_users(index, 3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 3
+    assert not any("hashpartitioning(dst" in p for p in plans[1:])
+
+
 def test_erased_lines(spark):
     adjacency = {
         "3\t1,2": None, " 003\r": None, "13\t3,5": "13\t", "1\t2,03, 5 ,7,3": "1\t2,7", "1\t2,,x3": "1\t2,,x3",
