@@ -56,9 +56,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` and ``lossless``, whether the ids
-    decode to the very text."""
+    decode to the very text.
+
+    The ids are stored before they are decoded: a task that did both at once
+    would run two Python processes side by side, each with a vocabulary."""
     tokenizer = bpe.read_tokenizer()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    ids = materialize(bpe.encode(docs.select("doc_id", "text"), tokenizer), "token-ids")
+    coded = bpe.decode(ids, tokenizer)
     return coded.select(
         "doc_id",
         F.size("token_ids").alias("n_tokens"),

@@ -38,6 +38,13 @@ def test_decisions_take_effect(spark, tmp_path):
     assert sorted(r.doc_id for r in rows) == sorted(left[3]) and all(r.lossless for r in rows)
 
 
+def test_encoding_runs_one_python_process_per_task(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    coded = corpus_pipeline.encode(spark, docs, "")
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert all(r.lossless for r in coded.collect()) and coded.count() == 2
+
+
 def test_queries_return_every_document(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").count()
