@@ -188,3 +188,24 @@ def test_core_rounds_ask_only_users_whose_friends_fell(spark, monkeypatch):
     got = {r.user_id: r.core for r in iterative.core_numbers(index).collect()}
     assert got == {u: 5 if u < 6 else 1 for u in range(10)}
     assert asked and not any(users & set(range(5)) for users in asked)
+
+
+def test_truss_rounds_look_only_at_links_beside_fallen_ones(spark, monkeypatch):
+    """A strip of overlapping circles unravels from its ends, next to a settled clique."""
+    asked = []
+    store = iterative.StoredRounds.store
+
+    def counted(self, df, *more):
+        stored = store(self, df, *more)
+        if self.prefix == "touched":
+            asked.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(iterative.StoredRounds, "store", counted)
+    strip = [(i, i + d) for i in range(14) for d in (1, 2, 3) if i + d < 14]
+    clique = [(a, b) for a in range(20, 27) for b in range(a + 1, 27)]
+    links = strip + clique
+    index = common.index_edges(spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long"), hot_users=2)
+    got = {(r.user_a, r.user_b): r.truss for r in iterative.edge_trussness(index).collect()}
+    assert got == {link: 4 for link in strip} | {link: 7 for link in clique}
+    assert asked and max(asked) < len(strip)
