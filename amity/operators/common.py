@@ -37,10 +37,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.graph import friend_pairs
+from amity.operators.graph import pair_flags
 from amity.operators.ordering import top_k
 from amity.operators.skew import lookup_join
-from amity.session import checkpoint_folder, materialize
+from amity.session import materialize
 
 DEFAULT_HOT_USERS = 256
 
@@ -48,30 +48,31 @@ DEFAULT_HOT_USERS = 256
 SHORT_LIST = 128
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """``user_id, degree``: edges touching the user in either direction."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("user_id"))
-    return ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-
-
 @dataclass
 class EdgeIndex:
     """A distinct edge set prepared for pair expansion.
 
-    ``edges`` and ``degrees`` are checkpointed to the shared checkpoint
-    folder, because every expansion reads them several times; ``hot`` maps
-    the ``hot_users`` ids first by (degree desc, id desc) to their degree.
-    It is a bounded top-k, so it travels inside the plan as a literal map.
+    ``pairs`` holds every two users of whom one lists the other, with both
+    directions as flags (see ``pair_flags``). It and ``degrees`` are stored in
+    the shared checkpoint folder, because every expansion reads them several
+    times; ``hot`` maps the ``hot_users`` ids first by (degree desc, id desc)
+    to their degree. It is a bounded top-k, so it travels inside the plan as a
+    literal map.
     """
 
-    edges: DataFrame
+    pairs: DataFrame
     degrees: DataFrame
     hot: dict[int, int]
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The distinct edges ``src, dst``."""
+        return _edges_of(self.pairs)
+
     @cached_property
     def friends(self) -> DataFrame:
-        """The two-way pairs ``user_a < user_b``, grouped and stored once."""
-        return materialize(friend_pairs(self.edges), "pairs")
+        """The two-way pairs ``user_a < user_b``."""
+        return self.pairs.where("ab and ba").select("user_a", "user_b")
 
     @property
     def rest_is_short(self) -> bool:
@@ -104,14 +105,24 @@ class EdgeIndex:
         return col.isin(list(self.hot))
 
 
+def _edges_of(pairs: DataFrame) -> DataFrame:
+    edge = lambda listed, src, dst: F.when(F.col(listed), F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")))
+    both = F.array(edge("ab", "user_a", "user_b"), edge("ba", "user_b", "user_a"))
+    return pairs.select(F.explode(both).alias("e")).where("e is not null").select("e.*")
+
+
 def index_edges(edges: DataFrame, hot_users: int = DEFAULT_HOT_USERS) -> EdgeIndex:
-    """Materialize a distinct edge set ``src, dst`` and its degrees, and
-    find the hot users. Runs the jobs that write the checkpoints."""
-    checkpoint_folder(edges.sparkSession)
-    e = edges.select("src", "dst").checkpoint()
-    degs = degrees(e).checkpoint()
+    """Store the edges ``src, dst`` by pair, with how many edges touch each
+    user in either direction, and find the hot users. Edges may repeat:
+    grouping them by pair, their only shuffle, keeps each once."""
+    pairs = materialize(pair_flags(edges), "pairs")
+    n = F.col("ab").cast("long") + F.col("ba").cast("long")
+    ends = F.array(*(F.struct(F.col(user).alias("user_id"), n.alias("n")) for user in ("user_a", "user_b")))
+    degs = materialize(
+        pairs.select(F.explode(ends).alias("e")).groupBy("e.user_id").agg(F.sum("e.n").alias("degree")), "degrees"
+    )
     top = degs.orderBy(F.desc("degree"), F.desc("user_id")).limit(hot_users).collect()
-    return EdgeIndex(e, degs, {r["user_id"]: r["degree"] for r in top})
+    return EdgeIndex(pairs, degs, {r["user_id"]: r["degree"] for r in top})
 
 
 def orient_pairs(pairs: DataFrame, index: EdgeIndex, long_only: bool = False) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.common import EdgeIndex
-from amity.operators.graph import pair_flags
 from amity.operators.metrics import link_edges
 from amity.operators.ordering import top_k_per_group
 from amity.operators.skew import lookup_join
@@ -99,7 +98,7 @@ def friend_suggestions(
     for i, user in enumerate(hot):
         bit = F.when(F.col("dst") == user, 1 << i).otherwise(bit)
     masks = materialize(links.groupBy(F.col("src").alias("user_id")).agg(F.bit_or(bit).alias("mask")), "masks")
-    known = materialize(pair_flags(index.edges).select("user_a", "user_b"), "known")
+    known = index.pairs.select("user_a", "user_b")
 
     both_ways = lambda pairs, *more: pairs.select(
         F.explode(F.array(

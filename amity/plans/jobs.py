@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from amity.operators import ages, common, erasure
 from amity.operators.graph import to_adjacency
 from amity.plans.inputs import adjacency_lines, profile_lines
-from amity.sources.adjacency import adjacency_edges, adjacency_rejects
-from amity.sources.feed import distinct_edges, edge_set
+from amity.sources.adjacency import adjacency_edges, adjacency_rejects, listed_edges
+from amity.sources.feed import edge_set
 from amity.sources.profiles import current_profiles, profile_rejects
 from amity.sources.reports import read_report, write_report
 from amity.sources.tables import FRIEND_EDGES, table_path
@@ -27,7 +27,7 @@ def pair_order() -> list:
 
 def text_edge_index(spark: SparkSession, adjacency_path: str) -> common.EdgeIndex:
     """Parse adjacency lines into a materialized edge index."""
-    return common.index_edges(adjacency_edges(adjacency_lines(spark, adjacency_path)))
+    return common.index_edges(listed_edges(adjacency_lines(spark, adjacency_path)))
 
 
 def run_common_friends(spark: SparkSession, adjacency_path: str, out_path: str) -> DataFrame:
@@ -166,7 +166,7 @@ def run_edge_set(spark: SparkSession, feed_path: str, out_path: str) -> DataFram
 
 def run_edge_common_friend_counts(spark: SparkSession, feed_path: str, out_path: str) -> DataFrame:
     """Store the shared-friend count of every two-way pair of the feed."""
-    index = common.index_edges(distinct_edges(feed_rows(spark, feed_path)))
+    index = common.index_edges(feed_rows(spark, feed_path))
     counts = common.common_friend_counts_for(index.friends, index)
     write_table(counts, out_path, keys=["user_a"])
     return counts

@@ -27,11 +27,11 @@ DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _feed_index(t: Tables) -> common.EdgeIndex:
-    return common.index_edges(feed_src.distinct_edges(t.feed()))
+    return common.index_edges(t.feed())
 
 
 def _text_index(t: Tables) -> common.EdgeIndex:
-    return common.index_edges(adjacency.adjacency_edges(t.adjacency_lines()))
+    return common.index_edges(adjacency.listed_edges(t.adjacency_lines()))
 
 
 def _current(t: Tables) -> DataFrame:

@@ -52,10 +52,16 @@ def _entries(line: Column) -> Column:
 
 
 def adjacency_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The clean set of directed edges ``src, dst`` of adjacency lines.
+    """The clean set of directed edges ``src, dst`` of adjacency lines: those
+    of ``listed_edges``, each once however many lines or files list it."""
+    return listed_edges(lines, strict).distinct()
 
-    ``lines`` needs a ``line`` column. Each edge appears once however many
-    lines or files list it; self-loops are dropped; one-way edges are kept.
+
+def listed_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The directed edges ``src, dst`` of adjacency lines, as often as listed.
+
+    ``lines`` needs a ``line`` column. Self-loops are dropped; one-way edges
+    are kept.
     With ``strict`` the job fails on the first line with extra tab fields or
     a bad user, and on any entry that is not an id; blank and friendless
     lines are still skipped.
@@ -66,10 +72,9 @@ def adjacency_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
         F.col("src").isNotNull()
     )
     entries = users.select("src", F.explode(_entries(F.col("line"))).alias("entry"))
-    edges = entries.select("src", parse_id(F.col("entry")).alias("dst")).where(
+    return entries.select("src", parse_id(F.col("entry")).alias("dst")).where(
         F.col("dst").isNotNull() & (F.col("dst") != F.col("src"))
     )
-    return edges.distinct()
 
 
 def _strict_check(line: Column) -> Column:

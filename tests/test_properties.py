@@ -110,3 +110,13 @@ def test_short_lists_travel_whole(spark):
     hot = next(iter(index.hot))
     rows = common.wedge_candidates(index.friends, index, long_only=True).collect()
     assert len(rows) == 7 * 7 and {r.y for r in rows} == {hot}
+
+
+def test_repeated_edges_are_indexed_once(spark):
+    """An index groups its edges by pair, so they need no grouping before."""
+    edges = [(1, 2), (2, 1), (1, 2), (3, 1), (3, 1), (1, 3), (2, 3), (4, 1)]
+    index = common.index_edges(feed_df(spark, edges).repartition(5), hot_users=2)
+    assert sorted(tuple(r) for r in index.edges.collect()) == sorted(set(edges))
+    assert index.hot == {1: 5, 3: 3}
+    counts = common.common_friend_counts_for(index.friends, index)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2, 1), (1, 3, 0)]
