@@ -209,3 +209,16 @@ def test_truss_rounds_look_only_at_links_beside_fallen_ones(spark, monkeypatch):
     got = {(r.user_a, r.user_b): r.truss for r in iterative.edge_trussness(index).collect()}
     assert got == {link: 4 for link in strip} | {link: 7 for link in clique}
     assert asked and max(asked) < len(strip)
+
+
+def test_components_look_frequent_ids_up_map_side(spark, monkeypatch):
+    from amity.operators import components
+
+    asked = []
+    join = components.lookup_join
+    monkeypatch.setattr(components, "FREQUENT_LINKS", 20)
+    monkeypatch.setattr(components, "lookup_join", lambda *a: asked.append((a[1], sorted(a[-1]))) or join(*a))
+    links = [(1, i) for i in range(100, 140)] + [(900, i) for i in range(200, 240)] + [(500, 501), (139, 200)]
+    got = {r.id: r.component_id for r in components.link_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 500 if i in (500, 501) else 1 for link in links for i in link}
+    assert ("parent", [1]) in asked and ("child", [900]) in asked
